@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoflow.operators import dedup, forecast, geocoding, ingest, planning, quality, reports, runs, transform
 from meteoflow.plans import landed
 from meteoflow.plans.load import incremental_rows
-from meteoflow.sources.tables import Warehouse
+from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR
+from meteoflow.sinks.tables import scratch_path
+from meteoflow.sources.tables import Warehouse, read_stored_or_empty
+from meteoflow.streaming import jobs
+from meteoflow.streaming.sources import read_keyed_table, run_available
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -246,3 +250,53 @@ def rainy_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.temperature_percentiles(_wh(spark, root).observations())
+
+
+# Streams: each call runs the stream over everything landed under `root`, into fresh
+# sink and checkpoint folders under the session's shared work folder, and returns
+# the table the stream maintains once it has caught up.
+
+
+def _stream_base(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, name)
+
+
+def stream_observations_load(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    base = _stream_base(spark, "stream_observations_load")
+    run_available(
+        jobs.start_forecast_load(
+            spark, wh.path("forecast_responses"), landed.resolved_places(wh), wh.run_specs(),
+            f"{base}/observations", f"{base}/checkpoint",
+        )
+    )
+    return read_stored_or_empty(spark, f"{base}/observations")
+
+
+def stream_raw_transform(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    base = _stream_base(spark, "stream_raw_transform")
+    for query in jobs.start_raw_transform(
+        spark, wh.path("raw_hourly"), wh.run_specs(), f"{base}/observations", f"{base}/quarantine", f"{base}/checkpoint"
+    ):
+        run_available(query)
+    return read_stored_or_empty(spark, f"{base}/observations")
+
+
+def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "stream_daily_summary")
+    run_available(jobs.start_daily_summary(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    return read_keyed_table(spark, f"{base}/table", ["city", "date"], DAILY_DIGEST)
+
+
+def stream_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "stream_duplicate_keys")
+    run_available(jobs.start_duplicate_counts(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    counts = read_keyed_table(spark, f"{base}/table", ["city", "timestamp"], KEY_COUNTS)
+    return counts.where("row_count > 1")
+
+
+def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "stream_latest_observations")
+    run_available(jobs.start_latest_observations(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    return read_keyed_table(spark, f"{base}/table", PLACE_HOUR, OBSERVATIONS)

@@ -13,7 +13,7 @@ from meteoflow.operators.transform import transform_observations
 from meteoflow.schemas import OBSERVATION_COLUMNS, PLACE_HOUR
 
 # Tie order after ingested_at: the remaining stored columns in stored order.
-_TIE_COLUMNS = [c for c in OBSERVATION_COLUMNS if c not in PLACE_HOUR and c != "ingested_at"]
+TIE_COLUMNS = [c for c in OBSERVATION_COLUMNS if c not in PLACE_HOUR and c != "ingested_at"]
 
 
 def latest_observations(observations: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def latest_observations(observations: DataFrame) -> DataFrame:
     by the remaining stored columns, ascending, nulls first. City names compare
     exactly. Rows are combined map-side before the shuffle (see first_per_key).
     """
-    order = [newest_first(F.col("ingested_at"))] + [F.col(c) for c in _TIE_COLUMNS]
+    order = [newest_first(F.col("ingested_at"))] + [F.col(c) for c in TIE_COLUMNS]
     return first_per_key(observations.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
 
 

@@ -108,3 +108,11 @@ TABLES = {
     "observations": OBSERVATIONS,
     "known_locations": KNOWN_LOCATIONS,
 }
+
+# Continuously maintained tables.
+DAILY_DIGEST = _schema(
+    "city STRING, date DATE, avg_temp_c DOUBLE, min_temp_c DOUBLE, max_temp_c DOUBLE, "
+    "avg_feels_like_c DOUBLE, avg_humidity_pct DOUBLE, total_precipitation_mm DOUBLE, "
+    "rainy_hours BIGINT, avg_windspeed_kmh DOUBLE"
+)
+KEY_COUNTS = _schema("city STRING, timestamp TIMESTAMP_NTZ, row_count BIGINT")

@@ -37,6 +37,15 @@ def scan_observations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLES["observations"]).parquet(path).select(*OBSERVATION_COLUMNS)
 
 
+def read_stored_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """The stored observations at `path`, or an empty table with the stored schema if none was written."""
+    from meteoflow.sinks.files import exists
+
+    if exists(spark, path):
+        return scan_observations(spark, path)
+    return spark.createDataFrame([], TABLES["observations"]).select(*OBSERVATION_COLUMNS)
+
+
 class Warehouse:
     """The job's tables under one root folder."""
 
