@@ -26,10 +26,20 @@ def parse_local_timestamp(col: Column) -> Column:
     return F.when(text.rlike(LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+# Characters a plain decimal may contain; the cast then checks their arrangement.
+_DECIMAL_CHARS = "0123456789+-.eE"
+
+
 def parse_reading(col: Column) -> Column:
-    """Trimmed text (or a number) -> DOUBLE, null unless it is a finite plain decimal."""
+    """Trimmed text (or a number) -> DOUBLE, null unless it is a finite plain decimal (DECIMAL_PATTERN).
+
+    A character check stands in for the pattern: once only digits, signs, '.', 'e'
+    and 'E' remain, the cast accepts exactly the plain decimals (it would also take
+    'NaN', 'Infinity', hex floats and 'd'/'f' suffixes, which the check rules out).
+    """
     text = strip_ws(col.cast("string"))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = (F.translate(text, _DECIMAL_CHARS, "") == "") & (F.length(text) > 0)
+    value = F.when(plain, text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
