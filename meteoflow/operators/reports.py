@@ -229,28 +229,30 @@ def city_overview(observations: DataFrame) -> DataFrame:
 def rainy_streaks(observations: DataFrame) -> DataFrame:
     """Per place, the longest run of consecutive rainy hours in the deduplicated series.
 
-    Islands of consecutive rainy hours share (hour number - rank among rainy hours).
-    After the dedup a place holds at most one row per hour, so the per-place window
-    is bounded by the covered time span, not by how often hours were re-loaded.
+    In hour order, a running count of rainy hours grows by one with each rainy hour,
+    so (hour number - running count) is constant along a run of consecutive rainy
+    hours and changes at every gap or dry hour. Dry hours fall in a null island of
+    length 0, which keeps places without rain in the result. The window is
+    partitioned by place and both aggregations reuse that partitioning. After the
+    dedup a place holds at most one row per hour, so a window partition is bounded by
+    the covered time span, not by how often hours were re-loaded.
     """
-    latest = latest_observations(observations)
-    rainy = latest.where(F.col("is_rainy_hour")).select(*PLACE, "timestamp")
-    rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy("timestamp"))
-    islands = rainy.withColumn(
-        "_island", ntz_epoch_micros(F.col("timestamp")) - rank * F.lit(MICROS_PER_HOUR)
-    )
+    latest = latest_observations(observations).select(*PLACE, "timestamp", "is_rainy_hour")
+    upto = Window.partitionBy(*PLACE).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rainy = F.coalesce(F.col("is_rainy_hour"), F.lit(False))
+    running = F.sum(rainy.cast("bigint")).over(upto)
+    islands = latest.withColumn(
+        "_island",
+        F.when(rainy, ntz_epoch_micros(F.col("timestamp")) - running * F.lit(MICROS_PER_HOUR)),
+    ).withColumn("_rainy", rainy)
     streaks = islands.groupBy(*PLACE, "_island").agg(
-        F.count(F.lit(1)).alias("longest_rain_hours"), F.min("timestamp").alias("streak_start")
+        F.count_if("_rainy").alias("longest_rain_hours"),
+        F.min(F.when(F.col("_rainy"), F.col("timestamp"))).alias("streak_start"),
     )
     best = first_per_key(
         streaks.drop("_island"), PLACE, [largest_first(F.col("longest_rain_hours")), F.col("streak_start")]
     )
-    places = latest.select(*PLACE).distinct()
-    return places.join(best, PLACE, "left").select(
-        *PLACE,
-        F.coalesce(F.col("longest_rain_hours"), F.lit(0)).cast("bigint").alias("longest_rain_hours"),
-        "streak_start",
-    )
+    return best.select(*PLACE, F.col("longest_rain_hours").cast("bigint").alias("longest_rain_hours"), "streak_start")
 
 
 # Rank accuracy of the percentile sketch: rank error at most n / 10000.
