@@ -35,6 +35,16 @@ def test_matches_reference_sql(spark, data_dir, dataset, name):
     assert report is None, report
 
 
+@pytest.mark.parametrize(
+    "name", ["plan_requests", "dry_run_preview", "run_outcomes", "skipped_cities", "load_summary", "geocode_cache_misses"]
+)
+def test_run_level_queries_at_sf01(spark, data_dir, name):
+    """sf0.1 is the only scale with dry runs and null or empty city lists."""
+    root = f"{data_dir}/sf0.1"
+    report = diff(run_query(spark, root, name), duck(root, VARIABLES), reference_sql(name))
+    assert report is None, report
+
+
 def test_default_as_of_is_today(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     con = duck(root)
