@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.parse import parse_local_timestamp
-from meteoflow.operators.landing import drop_landed_copies
+from meteoflow.operators.landing import drop_landed_copies, with_parsed_json
 from meteoflow.schemas import HOURLY_BODY
 from meteoflow.vocab import HOURLY_VARIABLES
 
@@ -23,9 +23,11 @@ def flatten_bodies(responses: DataFrame, resolved: DataFrame) -> DataFrame:
     place (city, country, latitude, longitude) per (run_id, position). The join runs
     at response grain, before the explode multiplies the rows.
     """
-    parsed = responses.select(
-        "response_id", "run_id", "position", hourly_arrays(F.col("body")).alias("h")
-    ).where(F.size(F.col("h.time")) > 0)
+    parsed = (
+        with_parsed_json(responses.select("response_id", "run_id", "position", "body"), "body", HOURLY_BODY, "_parsed")
+        .select("response_id", "run_id", "position", F.col("_parsed.hourly").alias("h"))
+        .where(F.size(F.col("h.time")) > 0)
+    )
     place = resolved.select("run_id", "position", "city", "country", "latitude", "longitude")
     located = parsed.join(place, ["run_id", "position"])
     exploded = located.select(
@@ -48,21 +50,20 @@ def flatten_bodies(responses: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def flatten_hourly(forecast_responses: DataFrame, resolved: DataFrame) -> DataFrame:
     """Raw hourly records from every successful, distinct forecast response of a resolved entry."""
-    ok = drop_landed_copies(
-        forecast_responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-        .select("response_id", "run_id", "position", "body")
-    )
+    landed = drop_landed_copies(forecast_responses.select("response_id", "run_id", "position", "status", "body"))
+    ok = landed.where((F.col("status") == 200) & F.col("body").isNotNull())
     return flatten_bodies(ok, resolved)
 
 
 def response_completeness(forecast_responses: DataFrame) -> DataFrame:
     """Per distinct successful forecast body: array lengths against time, and unparseable times."""
-    ok = drop_landed_copies(
-        forecast_responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-        .select("response_id", "run_id", "position", "start_date", "end_date", "body")
+    landed = drop_landed_copies(
+        forecast_responses.select("response_id", "run_id", "position", "start_date", "end_date", "status", "body")
+    )
+    ok = landed.where((F.col("status") == 200) & F.col("body").isNotNull())
+    with_h = with_parsed_json(ok, "body", HOURLY_BODY, "_parsed").select(
+        "response_id", "run_id", "position", "start_date", "end_date", F.col("_parsed.hourly").alias("h")
     )
-    h = hourly_arrays(F.col("body"))
-    with_h = ok.select("response_id", "run_id", "position", "start_date", "end_date", h.alias("h"))
     n_time = F.coalesce(F.size("h.time"), F.lit(0))
     short = sum(
         (F.col(f"h.{v}").isNull() | (F.size(f"h.{v}") < n_time)).cast("int") for v in HOURLY_VARIABLES

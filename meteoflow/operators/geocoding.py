@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.ordering import first_per_key, largest_first, newest_first
 from meteoflow.functions.text import strip_ws
-from meteoflow.operators.landing import drop_landed_copies
+from meteoflow.operators.landing import drop_landed_copies, with_parsed_json
 from meteoflow.schemas import GEOCODE_BODY
 from meteoflow.vocab import UNKNOWN
 
@@ -30,11 +30,10 @@ def geocode_locations(geocode_responses: DataFrame, keep: tuple[str, ...] = ())
     null when it is JSON null. `keep` names extra response columns to carry along.
     """
     passthrough = ["response_id", "run_id", "position", "query", *keep]
-    ok = drop_landed_copies(
-        geocode_responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-        .select(*passthrough, "body")
-    )
-    hit = ok.select(*passthrough, first_hit(F.col("body")).alias("hit"))
+    landed = drop_landed_copies(geocode_responses.select(*passthrough, "status", "body"))
+    ok = landed.where((F.col("status") == 200) & F.col("body").isNotNull())
+    parsed_body = with_parsed_json(ok, "body", GEOCODE_BODY, "_parsed")
+    hit = parsed_body.select(*passthrough, F.get(F.col("_parsed.results"), 0).alias("hit"))
     parsed = hit.select(
         *passthrough,
         F.col("hit")["id"].try_cast("bigint").alias("location_id"),

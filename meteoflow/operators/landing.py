@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_parsed_json(df: DataFrame, column: str, schema, name: str) -> DataFrame:
+    """Add ``from_json(column)`` as column `name`, parsed once per row.
+
+    Catalyst pushes a filter below the projection that computes a column by
+    substituting the column's expression, so a filter on parsed fields would parse
+    the body again for every predicate. A generator's output cannot be substituted;
+    putting the parse in a one-element explode keeps it to one parse per row.
+    """
+    return df.select("*", F.explode(F.array(F.from_json(F.col(column), schema))).alias(name))
+
+
 def drop_landed_copies(df: DataFrame, key: str = "response_id") -> DataFrame:
     """Keep one row per key, for tables where rows equal in `key` are identical copies.
 

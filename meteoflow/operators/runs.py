@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.ordering import first_per_key, largest_first
 from meteoflow.functions.parse import parse_local_timestamp
-from meteoflow.operators.forecast import hourly_arrays
-from meteoflow.operators.geocoding import first_hit
-from meteoflow.operators.landing import drop_landed_copies
-from meteoflow.schemas import GEOCODE_BODY, PLACE
+from meteoflow.operators.landing import drop_landed_copies, with_parsed_json
+from meteoflow.schemas import GEOCODE_BODY, HOURLY_BODY, PLACE
 
 ENTRY = ["run_id", "position"]
 
@@ -52,23 +50,23 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
     first hit (or a body that is not a JSON object); then, only for entries with a
     forecast response: a failed call, no hourly block, an empty time array.
     """
-    geo = _newest_response(geocode_responses, ["status", "body"]).select(
+    geo = with_parsed_json(_newest_response(geocode_responses, ["status", "body"]), "body", GEOCODE_BODY, "_g").select(
         *ENTRY,
         F.lit(True).alias("_geo"),
         F.col("status").alias("_g_status"),
-        F.col("body").alias("_g_body"),
+        F.col("body").isNull().alias("_g_nobody"),
+        F.json_object_keys(F.col("body")).isNotNull().alias("_g_object"),
+        F.col("_g.results").alias("_results"),
     )
-    fc = _newest_response(forecast_responses, ["status", "body"]).select(
+    fc = with_parsed_json(_newest_response(forecast_responses, ["status", "body"]), "body", HOURLY_BODY, "_f").select(
         *ENTRY,
         F.lit(True).alias("_fc"),
         F.col("status").alias("_f_status"),
-        hourly_arrays(F.col("body")).alias("_h"),
+        F.col("_f.hourly").alias("_h"),
         F.col("body").isNull().alias("_f_nobody"),
     )
     joined = plan.select(*ENTRY, "city").join(geo, ENTRY, "left").join(fc, ENTRY, "left")
-    body = F.col("_g_body")
-    results = F.from_json(body, GEOCODE_BODY)["results"]
-    hit = first_hit(body)
+    hit = F.get(F.col("_results"), 0)
     usable_hit = (
         hit["name"].isNotNull()
         & hit["latitude"].try_cast("double").isNotNull()
@@ -76,9 +74,9 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
     )
     reason = (
         F.when(F.col("_geo").isNull(), F.lit("no_response"))
-        .when(F.coalesce(F.col("_g_status") != 200, F.lit(True)) | body.isNull(), F.lit("geocode_failed"))
-        .when(F.json_object_keys(body).isNull(), F.lit("bad_hit"))
-        .when(F.coalesce(F.size(results), F.lit(0)) == 0, F.lit("no_results"))
+        .when(F.coalesce(F.col("_g_status") != 200, F.lit(True)) | F.col("_g_nobody"), F.lit("geocode_failed"))
+        .when(~F.col("_g_object"), F.lit("bad_hit"))
+        .when(F.coalesce(F.size(F.col("_results")), F.lit(0)) == 0, F.lit("no_results"))
         .when(~F.coalesce(usable_hit, F.lit(False)), F.lit("bad_hit"))
         .when(F.col("_fc").isNull(), F.lit(None))
         .when(F.coalesce(F.col("_f_status") != 200, F.lit(True)) | F.col("_f_nobody"), F.lit("forecast_failed"))

@@ -42,11 +42,9 @@ def forecast_stream_rows(responses: DataFrame, resolved: DataFrame, run_specs: D
     response ids in the state store; the bodies are then flattened against the static
     resolved places and stamped with their run's started_at.
     """
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        "response_id", "run_id", "position", "body"
-    )
-    distinct = ok.dropDuplicates(["response_id"])
-    flat = flatten_bodies(distinct, resolved)
+    distinct = responses.select("response_id", "run_id", "position", "status", "body").dropDuplicates(["response_id"])
+    ok = distinct.where((F.col("status") == 200) & F.col("body").isNotNull())
+    flat = flatten_bodies(ok, resolved)
     tagged = flat.join(_non_dry_runs(run_specs), "run_id")
     parsed = with_parsed_timestamp(tagged).where(F.col("_ts").isNotNull())
     return conform_observations(enrich(parsed, F.col("started_at")))
