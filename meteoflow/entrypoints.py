@@ -248,6 +248,14 @@ def rainy_streaks(spark: SparkSession, root: str) -> DataFrame:
     return reports.rainy_streaks(_wh(spark, root).observations())
 
 
+def heat_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return reports.heat_streaks(_wh(spark, root).observations())
+
+
+def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_summary(_wh(spark, root).observations())
+
+
 def temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.temperature_percentiles(_wh(spark, root).observations())
 

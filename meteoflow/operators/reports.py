@@ -18,6 +18,7 @@ from meteoflow.functions.parse import MICROS_PER_HOUR, ntz_epoch_micros
 from meteoflow.functions.rounding import exact_count, exact_sum, micro, rounded, rounded_mean, rounded_pct
 from meteoflow.operators.dedup import latest_observations
 from meteoflow.schemas import PLACE, PLACE_HOUR
+from meteoflow.vocab import HEAT_INDEX_BANDS
 
 RECENT_DAYS = 7
 
@@ -226,33 +227,80 @@ def city_overview(observations: DataFrame) -> DataFrame:
     )
 
 
-def rainy_streaks(observations: DataFrame) -> DataFrame:
-    """Per place, the longest run of consecutive rainy hours in the deduplicated series.
-
-    In hour order, a running count of rainy hours grows by one with each rainy hour,
-    so (hour number - running count) is constant along a run of consecutive rainy
-    hours and changes at every gap or dry hour. Dry hours fall in a null island of
-    length 0, which keeps places without rain in the result. The window is
-    partitioned by place and both aggregations reuse that partitioning. After the
-    dedup a place holds at most one row per hour, so a window partition is bounded by
-    the covered time span, not by how often hours were re-loaded.
+def longest_streaks(latest: DataFrame, condition: Column, length_name: str) -> DataFrame:
+    """Per place, the longest run of consecutive hours meeting `condition` (null counts as not met).
+
+    In hour order, a running count of qualifying hours grows by one with each such
+    hour, so (hour number - running count) is constant along a run of consecutive
+    qualifying hours and changes at every gap or non-qualifying hour. Other hours fall
+    in a null island of length 0, which keeps places without any run in the result
+    (length 0, start null). The window is partitioned by place and both aggregations
+    reuse that partitioning. `latest` must hold at most one row per place and hour,
+    so a window partition is bounded by the covered time span.
     """
-    latest = latest_observations(observations).select(*PLACE, "timestamp", "is_rainy_hour")
+    met = F.coalesce(condition, F.lit(False))
     upto = Window.partitionBy(*PLACE).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rainy = F.coalesce(F.col("is_rainy_hour"), F.lit(False))
-    running = F.sum(rainy.cast("bigint")).over(upto)
-    islands = latest.withColumn(
+    islands = latest.select(*PLACE, "timestamp", met.alias("_met")).withColumn(
         "_island",
-        F.when(rainy, ntz_epoch_micros(F.col("timestamp")) - running * F.lit(MICROS_PER_HOUR)),
-    ).withColumn("_rainy", rainy)
+        F.when(
+            F.col("_met"),
+            ntz_epoch_micros(F.col("timestamp")) - F.sum(F.col("_met").cast("bigint")).over(upto) * F.lit(MICROS_PER_HOUR),
+        ),
+    )
     streaks = islands.groupBy(*PLACE, "_island").agg(
-        F.count_if("_rainy").alias("longest_rain_hours"),
-        F.min(F.when(F.col("_rainy"), F.col("timestamp"))).alias("streak_start"),
+        F.count_if("_met").alias(length_name),
+        F.min(F.when(F.col("_met"), F.col("timestamp"))).alias("streak_start"),
     )
-    best = first_per_key(
-        streaks.drop("_island"), PLACE, [largest_first(F.col("longest_rain_hours")), F.col("streak_start")]
+    best = first_per_key(streaks.drop("_island"), PLACE, [largest_first(F.col(length_name)), F.col("streak_start")])
+    return best.select(*PLACE, F.col(length_name).cast("bigint").alias(length_name), "streak_start")
+
+
+def rainy_streaks(observations: DataFrame) -> DataFrame:
+    """Per place, the longest run of consecutive rainy hours in the deduplicated series."""
+    return longest_streaks(latest_observations(observations), F.col("is_rainy_hour"), "longest_rain_hours")
+
+
+# Lower bound (°C of apparent temperature) of the 'extreme caution' comfort band.
+HEAT_STREAK_THRESHOLD = dict((label, bound) for bound, label in HEAT_INDEX_BANDS)["extreme caution"]
+
+
+def heat_streaks(observations: DataFrame) -> DataFrame:
+    """Per place, the longest run of consecutive hours with apparent temperature at 'extreme caution' or above.
+
+    Over the newest row of each place and hour; a missing apparent temperature ends a
+    run. Heat waves are planned around their length, which daily means hide.
+    """
+    hot = F.col("apparent_temperature_c") >= HEAT_STREAK_THRESHOLD
+    return longest_streaks(latest_observations(observations), hot, "longest_heat_hours")
+
+
+def monthly_summary(observations: DataFrame) -> DataFrame:
+    """Per city and calendar month, over the newest row of each place and hour.
+
+    hours, mean, least and greatest temperature (2 decimals), total rain (2 decimals)
+    and the share of rainy hours (1 decimal); month is the month's first day. Like
+    the daily digest it groups by city name, so places sharing a name are pooled.
+    """
+    latest = latest_observations(observations).withColumn("month", F.trunc("date", "month"))
+    agg = latest.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("hours"),
+        exact_sum(F.col("temperature_c")).alias("_t_sum"),
+        exact_count(F.col("temperature_c")).alias("_t_n"),
+        F.min(micro(F.col("temperature_c"))).alias("_t_min"),
+        F.max(micro(F.col("temperature_c"))).alias("_t_max"),
+        exact_sum(F.col("precipitation")).alias("_p_sum"),
+        F.count_if(F.col("is_rainy_hour")).alias("_rainy"),
     )
-    return best.select(*PLACE, F.col("longest_rain_hours").cast("bigint").alias("longest_rain_hours"), "streak_start")
+    return agg.select(
+        "city",
+        "month",
+        "hours",
+        rounded_mean("_t_sum", "_t_n", 2).alias("avg_temp_c"),
+        rounded(F.col("_t_min"), 2).alias("min_temp_c"),
+        rounded(F.col("_t_max"), 2).alias("max_temp_c"),
+        rounded(F.col("_p_sum"), 2).alias("total_rain_mm"),
+        rounded_pct("_rainy", "hours").alias("rainy_hour_pct"),
+    ).orderBy("city", "month")
 
 
 # Rank accuracy of the percentile sketch: rank error at most n / 10000.
