@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from datetime import datetime, timezone
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -58,6 +59,7 @@ def urllib_transport(request: dict, timeout: float) -> Reply:
 
 
 FETCH_FIELDS = [
+    T.StructField("requested_at", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
     T.StructField("attempts", T.IntegerType()),
     T.StructField("body", T.StringType()),
@@ -116,19 +118,21 @@ def fetch_with_retry(
 ) -> DataFrame:
     """Call the service once per request row (columns ``url`` and ``params`` at least).
 
-    Returns every request column plus status INT, attempts INT, body STRING and
-    error STRING. ``partitions`` bounds the number of concurrent callers.
+    Returns every request column plus requested_at TIMESTAMP (first attempt),
+    status INT, attempts INT, body STRING and error STRING. ``partitions`` bounds
+    the number of concurrent callers.
     """
     schema = T.StructType(requests.schema.fields + FETCH_FIELDS)
     columns = requests.columns
 
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [
-                call_with_retry(row, transport, **retry_options)
-                for row in pdf.to_dict("records")
-            ]
+            started, results = [], []
+            for row in pdf.to_dict("records"):
+                started.append(datetime.now(timezone.utc))
+                results.append(call_with_retry(row, transport, **retry_options))
             out = pdf[columns].copy()
+            out["requested_at"] = pd.Series(pd.to_datetime(started, utc=True), index=pdf.index)
             out["status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["attempts"] = pd.array([r[1] for r in results], dtype="Int32")
             out["body"] = [r[2] for r in results]
