@@ -20,12 +20,20 @@ def with_parsed_json(df: DataFrame, column: str, schema, name: str) -> DataFrame
 def drop_landed_copies(df: DataFrame, key: str = "response_id") -> DataFrame:
     """Keep one row per key, for tables where rows equal in `key` are identical copies.
 
-    Only the key column is shuffled to find the keys that landed more than once; rows
-    with a single copy pass through untouched, and only the (usually few) copied rows
-    are deduplicated. AQE broadcasts the copied-key list when its measured size allows
-    it, and falls back to a shuffle join when it does not.
+    Only the key column is shuffled to find the keys that landed more than once, and
+    only rows of those keys are deduplicated; rows with a single copy pass through
+    without a shuffle. The copied-key list is joined once (AQE broadcasts it when its
+    measured size allows, else it is a shuffle join). Splitting the tagged rows reads
+    the table in two branches, which costs a second scan but never shuffles the
+    bodies of rows that landed once.
     """
-    copied = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key)
-    singles = df.join(copied, key, "left_anti")
-    copies = df.join(copied, key, "left_semi").dropDuplicates([key])
-    return singles.unionByName(copies)
+    copied = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select(key, F.lit(True).alias("_copied"))
+    )
+    tagged = df.join(copied, key, "left")
+    singles = tagged.where(F.col("_copied").isNull()).drop("_copied")
+    copies = tagged.where(F.col("_copied")).drop("_copied").dropDuplicates([key])
+    return singles.unionByName(copies).select(*df.columns)

@@ -179,18 +179,14 @@ def rainfall_ranking(observations: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_rain_mm"), "city")
 
 
-def _mode(groups: DataFrame, value: str, out: str) -> DataFrame:
-    """Per city, the value with the most rows; ties go to the smaller value."""
-    counts = groups.groupBy("city", value).agg(F.sum("_n").alias("_vn"))
-    best = first_per_key(counts, ["city"], [largest_first(F.col("_vn")), F.col(value)])
-    return best.select("city", F.col(value).alias(out))
-
-
 def city_overview(observations: DataFrame) -> DataFrame:
     """One summary line per city: coverage, temperature, rain, and the dominant condition and comfort category.
 
     The table is scanned and shuffled once, aggregated to (city, condition, comfort)
-    groups; the per-city totals and both modes are computed from those few groups.
+    groups. Everything else runs on those few groups: two windows give each group the
+    row count of its condition and of its comfort category within the city, and one
+    per-city aggregation takes the totals and both modes (most rows first, ties to
+    the smaller value).
     """
     groups = observations.groupBy("city", "weather_description", "heat_index_category").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -202,7 +198,10 @@ def city_overview(observations: DataFrame) -> DataFrame:
         exact_sum(F.col("precipitation")).alias("_p_sum"),
         F.count_if(F.col("is_rainy_hour")).alias("_rainy"),
     )
-    totals = groups.groupBy("city").agg(
+    counted = groups.withColumn(
+        "_n_condition", F.sum("_n").over(Window.partitionBy("city", "weather_description"))
+    ).withColumn("_n_heat", F.sum("_n").over(Window.partitionBy("city", "heat_index_category")))
+    totals = counted.groupBy("city").agg(
         F.sum("_n").alias("total_hours"),
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"),
@@ -211,8 +210,10 @@ def city_overview(observations: DataFrame) -> DataFrame:
         F.max("_a_max").alias("max_apparent_c"),
         F.sum("_p_sum").alias("_p_sum"),
         F.sum("_rainy").alias("_rainy"),
+        F.min(F.struct(largest_first(F.col("_n_condition")), F.col("weather_description"))).alias("_top_condition"),
+        F.min(F.struct(largest_first(F.col("_n_heat")), F.col("heat_index_category"))).alias("_top_heat"),
     )
-    summary = totals.select(
+    return totals.select(
         "city",
         F.col("total_hours").cast("bigint").alias("total_hours"),
         "first_date",
@@ -221,9 +222,8 @@ def city_overview(observations: DataFrame) -> DataFrame:
         "max_apparent_c",
         rounded(F.col("_p_sum"), 2).alias("total_rain_mm"),
         rounded_pct("_rainy", "total_hours").alias("rainy_hour_pct"),
-    )
-    return summary.join(_mode(groups, "weather_description", "top_condition"), "city").join(
-        _mode(groups, "heat_index_category", "top_heat_category"), "city"
+        F.col("_top_condition.weather_description").alias("top_condition"),
+        F.col("_top_heat.heat_index_category").alias("top_heat_category"),
     )
 
 

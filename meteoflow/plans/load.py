@@ -167,7 +167,10 @@ def incremental_rows(run_specs: DataFrame, records: DataFrame, watermarks: DataF
     for its place: a dropped row can never raise the watermark, so the sequential
     rule equals this running maximum. The window runs over (place, run) groups.
     """
-    rows = run_rows(run_specs, records, dry_run=False, keep=("run_id",))
+    # Both the per-run maxima and the final filter read the rows; ending them in an
+    # exchange lets the two readers share one shuffle, so the landed records are
+    # parsed once. The exchange is on (place, run), which the join below also needs.
+    rows = run_rows(run_specs, records, dry_run=False, keep=("run_id",)).repartition(*PLACE, "run_id")
     runs = run_specs.select("run_id", "started_at")
     per_run = rows.groupBy(*PLACE, "run_id").agg(F.max("timestamp").alias("_run_max")).join(runs, "run_id")
     earlier = Window.partitionBy(*PLACE).orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
