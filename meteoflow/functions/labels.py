@@ -50,6 +50,11 @@ def has_weather_label(code: Column) -> Column:
     return code.isin(list(WEATHER_CODE_LABELS))
 
 
+def feels_like_delta(apparent: Column, actual: Column) -> Column:
+    """Apparent minus actual temperature, rounded half to even to 2 decimals; null if either is null."""
+    return F.rint((apparent - actual) * 100) / 100 + F.lit(0.0)
+
+
 def is_rainy(precipitation: Column) -> Column:
     """Rain flag: precipitation strictly above zero; a missing amount is dry."""
     return F.coalesce(precipitation > 0, F.lit(False))

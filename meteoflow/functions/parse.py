@@ -30,8 +30,8 @@ def parse_local_timestamp(col: Column) -> Column:
 _DECIMAL_CHARS = "0123456789+-.eE"
 
 
-def parse_reading(col: Column) -> Column:
-    """Trimmed text (or a number) -> DOUBLE, null unless it is a finite plain decimal (DECIMAL_PATTERN).
+def parse_reading(col: Column, default: float | None = None) -> Column:
+    """Trimmed text (or a number) -> DOUBLE; `default` (null unless given) unless it is a finite plain decimal.
 
     A character check stands in for the pattern: once only digits, signs, '.', 'e'
     and 'E' remain, the cast accepts exactly the plain decimals (it would also take
@@ -40,7 +40,8 @@ def parse_reading(col: Column) -> Column:
     text = strip_ws(col.cast("string"))
     plain = (F.translate(text, _DECIMAL_CHARS, "") == "") & (F.length(text) > 0)
     value = F.when(plain, text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    parsed = F.when(F.abs(value) < F.lit(float("inf")), value)
+    return parsed if default is None else F.coalesce(parsed, F.lit(float(default)))
 
 
 def truncate_code(value: Column) -> Column:

@@ -144,3 +144,25 @@ def test_label_functions_treat_nan_as_missing(spark):
     df = spark.createDataFrame([(float("nan"),)], "v double")
     row = df.select(heat_index_category(F.col("v")).alias("h"), wind_category(F.col("v")).alias("w")).first()
     assert (row.h, row.w) == ("unknown", "unknown")
+
+
+def test_reading_default(spark):
+    from meteoflow.functions.parse import parse_reading
+
+    df = spark.createDataFrame([("x",), ("2.5",), (None,)], "s string")
+    assert [r.v for r in df.select(parse_reading(F.col("s"), default=0).alias("v")).collect()] == [0.0, 2.5, 0.0]
+
+
+def test_landed_file_without_a_reading_column(spark, scratch):
+    from meteoflow.sources.tables import read_raw_records
+
+    partial = spark.createDataFrame(
+        [(1, "A", "X", 1.0, 2.0, "2026-03-01T00:00", "5")], "run_id bigint, city string, country string, latitude double, longitude double, timestamp string, temperature_2m string"
+    )
+    partial.write.parquet(f"{scratch}/raw")
+    raw_df = read_raw_records(spark, f"{scratch}/raw")
+    row = raw_df.first()
+    assert raw_df.columns == [f.name for f in RAW_HOURLY.fields]
+    assert row.temperature_2m == "5" and row.apparent_temperature is None
+    out = transform_observations(raw_df, WHEN).first()
+    assert out.temperature_c == 5.0 and out.heat_index_category == "unknown" and out.precipitation == 0.0
