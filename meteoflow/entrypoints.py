@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.operators import dedup, forecast, geocoding, ingest, planning, quality, reports, runs, transform
+from meteoflow.operators import dedup, forecast, geocoding, planning, quality, reports, runs, transform
 from meteoflow.plans import landed
 from meteoflow.plans.load import incremental_rows
 from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR

@@ -24,13 +24,12 @@ from pyspark.sql import types as T
 from meteoflow.operators.dedup import latest_observations, reclassify_categories
 from meteoflow.operators.geocoding import refresh_location_cache
 from meteoflow.operators.runs import load_summary, load_watermarks
-from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_rows, null_audit
+from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_rows, null_audit, transform_observations
 from meteoflow.plans.landed import dry_run_preview, landed_records, run_rows
 from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.tables import append_observations, conform_observations, replace_table, write_csv_preview, CSV_OPTIONS
+from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, replace_table
 from meteoflow.sources.tables import Warehouse, scan_observations
-from meteoflow.operators.transform import transform_observations
 
 LOG_SCHEMA = T.StructType(
     [
@@ -92,7 +91,7 @@ def _rows_at(table: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _recover(log: LoadLog, table: DataFrame) -> None:
-    """Mark runs whose append committed before a stop, judged by the table's rows at their instant."""
+    """Mark runs whose append committed before a stop, told by the table's rows at their instant."""
     pending = log.unfinished_runs()
     if pending.isEmpty():
         return
@@ -264,9 +263,3 @@ def quarantine_bad_timestamps(raw: DataFrame, quarantine_path: str) -> DataFrame
     bad.write.mode("append").parquet(quarantine_path)
     return raw.sparkSession.read.parquet(quarantine_path).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
 
-
-__all__ = [
-    "LoadLog", "LoadReport", "load_observations", "write_dry_run_previews", "incremental_rows",
-    "load_incremental", "merge_batch", "backfill_labels", "refresh_cache", "store_watermarks",
-    "quarantine_bad_timestamps", "conform_observations", "write_csv_preview",
-]

@@ -3,8 +3,6 @@
 import json
 from datetime import date, datetime, timezone
 
-from pyspark.sql import functions as F
-
 from meteoflow.operators.forecast import flatten_hourly, response_completeness
 from meteoflow.operators.geocoding import geocode_locations, refresh_location_cache, resolved_entries
 from meteoflow.operators.planning import geocode_cache_misses, hourly_request_params, plan_requests

@@ -4,8 +4,6 @@ import json
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
-
 from meteoflow.plans.live import NothingFetched, run_live, run_spec
 from meteoflow.sinks.tables import read_csv_preview
 from meteoflow.sources.http import Reply

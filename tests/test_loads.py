@@ -11,7 +11,7 @@ from meteoflow.plans import load
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, run_rows
 from meteoflow.sinks.tables import append_observations, read_csv_preview
 from meteoflow.sources.tables import Warehouse, scan_observations
-from meteoflow.schemas import OBSERVATION_COLUMNS, PLACE
+from meteoflow.schemas import OBSERVATION_COLUMNS
 from tests.compare import normalized
 
 
@@ -70,7 +70,7 @@ def test_dry_run_preview_round_trip(spark, landing, scratch):
 
 
 def brute_force_incremental(spark, landing):
-    """The incremental rule applied run by run on the driver (test-sized data only)."""
+    """The incremental rule applied run by run in plain Python (test-sized data only)."""
     wh = Warehouse(spark, landing)
     marks = {tuple(r[:3]): r.last_timestamp for r in load_watermarks(wh.observations()).collect()}
     rows = run_rows(wh.run_specs(), landed_records(wh), dry_run=False, keep=("run_id",)).collect()
