@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from meteoflow.functions.ordering import first_per_key, largest_first, newest_first
 from meteoflow.functions.text import strip_ws
 from meteoflow.operators.landing import drop_landed_copies, with_parsed_json
-from meteoflow.schemas import GEOCODE_BODY
+from meteoflow.schemas import GEOCODE_BODY, GEOCODE_HIT
 from meteoflow.vocab import UNKNOWN
 
 
-def first_hit(body: F.Column) -> F.Column:
-    """The first element of the body's results array as a string map (null if none)."""
-    return F.get(F.from_json(body, GEOCODE_BODY)["results"], 0)
-
-
 LOCATION_COLUMNS = [
     "response_id", "run_id", "position", "query", "location_id", "city", "country", "latitude", "longitude",
 ]
@@ -33,7 +28,8 @@ def geocode_locations(geocode_responses: DataFrame, keep: tuple[str, ...] = ())
     landed = drop_landed_copies(geocode_responses.select(*passthrough, "status", "body"))
     ok = landed.where((F.col("status") == 200) & F.col("body").isNotNull())
     parsed_body = with_parsed_json(ok, "body", GEOCODE_BODY, "_parsed")
-    hit = parsed_body.select(*passthrough, F.get(F.col("_parsed.results"), 0).alias("hit"))
+    first = parsed_body.select(*passthrough, F.get(F.col("_parsed.results"), 0).alias("_first"))
+    hit = with_parsed_json(first, "_first", GEOCODE_HIT, "hit")
     parsed = hit.select(
         *passthrough,
         F.col("hit")["id"].try_cast("bigint").alias("location_id"),

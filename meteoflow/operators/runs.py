@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.ordering import first_per_key, largest_first
 from meteoflow.functions.parse import parse_local_timestamp
 from meteoflow.operators.landing import drop_landed_copies, with_parsed_json
-from meteoflow.schemas import GEOCODE_BODY, HOURLY_BODY, PLACE
+from meteoflow.schemas import GEOCODE_BODY, GEOCODE_HIT, HOURLY_BODY, PLACE
 
 ENTRY = ["run_id", "position"]
 
@@ -66,7 +66,7 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
         F.col("body").isNull().alias("_f_nobody"),
     )
     joined = plan.select(*ENTRY, "city").join(geo, ENTRY, "left").join(fc, ENTRY, "left")
-    hit = F.get(F.col("_results"), 0)
+    hit = F.from_json(F.get(F.col("_results"), 0), GEOCODE_HIT)
     usable_hit = (
         hit["name"].isNotNull()
         & hit["latitude"].try_cast("double").isNotNull()

@@ -86,9 +86,10 @@ PLACE_HOUR = ["city", "latitude", "longitude", "timestamp"]
 
 # Parsed JSON bodies. Readings are parsed as text so that one bad element does not
 # null a whole array, and so that every value reaches the transform as landed.
-GEOCODE_BODY = T.StructType(
-    [T.StructField("results", T.ArrayType(T.MapType(T.StringType(), T.StringType())))]
-)
+# Geocoding hits are kept as raw JSON text first, so a malformed later hit cannot
+# void the first one; only the first hit is then parsed, as a string map.
+GEOCODE_BODY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+GEOCODE_HIT = T.MapType(T.StringType(), T.StringType())
 HOURLY_BODY = T.StructType(
     [
         T.StructField(

@@ -51,10 +51,15 @@ def test_geocode_locations_first_hit_and_country_rules(spark):
         (6, 5, 404, None),
         (7, 6, 200, hit(id=10, name="Delta", longitude=2)),
         (8, 7, 200, "not json"),
+        (9, 8, 200, json.dumps({"results": [{"id": 11, "name": "Eps", "latitude": 3, "longitude": 4}, "junk"]})),
+        (10, 9, 200, json.dumps({"results": ["junk", {"id": 12, "name": "Zeta", "latitude": 3, "longitude": 4}]})),
         (1, 0, 200, hit(id=7, name="Alpha", latitude=1.5, longitude=2.5, country="Xland")),
     ])
     got = {r.response_id: (r.location_id, r.city, r.country, r.latitude, r.longitude) for r in geocode_locations(df).collect()}
-    assert got == {1: (7, "Alpha", "Xland", 1.5, 2.5), 2: (8, "Beta", "unknown", 1.0, 2.0), 3: (9, "Gamma", None, 1.0, 2.0)}
+    assert got == {
+        1: (7, "Alpha", "Xland", 1.5, 2.5), 2: (8, "Beta", "unknown", 1.0, 2.0), 3: (9, "Gamma", None, 1.0, 2.0),
+        9: (11, "Eps", "unknown", 3.0, 4.0),
+    }
 
 
 def test_resolved_entry_takes_largest_response(spark):
