@@ -222,16 +222,42 @@ def load_incremental(
     return spark.read.parquet(watermarks_path)
 
 
-def merge_batch(spark: SparkSession, table_path: str, raw: DataFrame, ingested_at: datetime) -> None:
+def merge_batch(
+    spark: SparkSession,
+    table_path: str,
+    raw: DataFrame,
+    ingested_at: datetime,
+    *,
+    only_touched_partitions: bool = False,
+) -> None:
     """Merge a transformed batch into the stored table, keeping the newest row per place and hour.
 
+    By default the whole table is deduplicated together with the batch, which also
+    turns an append-only table into a newest-row table. Once a table is kept by
+    merges (one row per place and hour everywhere), `only_touched_partitions` limits
+    the work to the date partitions the batch touches: a place-hour's rows all carry
+    the date of their hour, so they share one partition, and the rest of the table
+    is neither read nor rewritten. The batch's distinct dates, bounded by its
+    calendar span, are the partition filter.
+
     Safe to re-run: the same batch and ingested_at give the same table, and a stop
     during the overwrite is finished by re-running with the same arguments.
     """
     table = _table_or_empty(spark, table_path)
-    batch = transform_observations(raw, ingested_at)
+    batch = transform_observations(raw, ingested_at).checkpoint(eager=True)
+    if only_touched_partitions:
+        dates = [r.date for r in batch.select("date").distinct().collect()]
+        if not dates:
+            return
+        table = table.where(F.col("date").isin(dates))
     merged = latest_observations(table.unionByName(batch))
-    replace_table(merged, table_path, token=f"merge|{ingested_at.isoformat()}", partition_by=["date"])
+    replace_table(
+        merged,
+        table_path,
+        token=f"merge|{ingested_at.isoformat()}|{only_touched_partitions}",
+        partition_by=["date"],
+        only_written_partitions=only_touched_partitions,
+    )
 
 
 def backfill_labels(spark: SparkSession, table_path: str, token: str = "labels") -> None:

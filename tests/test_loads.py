@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.operators.dedup import latest_observations as dedup_latest
 from meteoflow.operators.runs import load_watermarks
 from meteoflow.plans import load
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, run_rows
@@ -117,6 +118,30 @@ def test_merge_is_idempotent(spark, landing, scratch):
     assert keys.where("count > 1").count() == 0
 
 
+def test_merge_leaves_untouched_partitions_alone(spark, landing, scratch):
+    import glob
+
+    table = f"{scratch}/observations"
+    wh = Warehouse(spark, landing)
+    append_observations(wh.observations(), table)
+    one_run = wh.raw_hourly().join(wh.run_specs().orderBy("run_id").limit(1).select("run_id"), "run_id", "left_semi")
+    batch_dates = {str(r.date) for r in load.transform_observations(one_run).select("date").distinct().collect()}
+    first = datetime(2026, 7, 1, tzinfo=timezone.utc)
+    load.merge_batch(spark, table, wh.raw_hourly(), first)
+    before = {p: sorted(glob.glob(f"{p}/*.parquet")) for p in glob.glob(f"{table}/date=*")}
+    when = datetime(2026, 7, 2, tzinfo=timezone.utc)
+    load.merge_batch(spark, table, one_run, when, only_touched_partitions=True)
+    after = {p: sorted(glob.glob(f"{p}/*.parquet")) for p in glob.glob(f"{table}/date=*")}
+    untouched = [p for p in before if p.split("date=")[1] not in batch_dates]
+    assert untouched and all(after[p] == before[p] for p in untouched)
+    expected = dedup_latest(
+        wh.observations()
+        .unionByName(load.transform_observations(wh.raw_hourly(), first))
+        .unionByName(load.transform_observations(one_run, when))
+    )
+    assert rows_of(scan_observations(spark, table)) == rows_of(expected)
+
+
 def test_backfill_relabels_missing_readings(spark, landing, scratch):
     table = f"{scratch}/observations"
     append_observations(Warehouse(spark, landing).observations(), table)
