@@ -115,13 +115,16 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
 
     Runs without any record are logged as failed and write nothing; other runs still
     load. The table is partitioned by date. Counts are computed before the append.
+    The batch's raw records are checkpointed once to the shared work folder.
     """
     wh = Warehouse(spark, landed_root)
     log = LoadLog(spark, log_path)
     table = _table_or_empty(spark, table_path)
     _recover(log, table)
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
-    records = landed_records(wh).join(runs.select("run_id"), "run_id", "left_semi")
+    # The batch's raw records feed four results (counts, null audit, dropped rows and
+    # the append); materialising them once keeps the landed bodies to one parse.
+    records = landed_records(wh).join(runs.select("run_id"), "run_id", "left_semi").checkpoint(eager=True)
     summary = load_summary(runs, records, table).checkpoint(eager=True)
     dropped = bad_timestamp_counts(records).checkpoint(eager=True)
     audit = null_audit(records).checkpoint(eager=True)
