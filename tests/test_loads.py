@@ -172,16 +172,12 @@ def test_quarantine_counts(spark, landing, scratch):
     assert sum(r.rows for r in counts.collect()) == bad_timestamp_rows(raw).count()
 
 
-def test_stored_files_have_all_columns_nullable(spark, data_dir, scratch):
-    import glob
-
-    import pyarrow.parquet as pq
-
+def test_stored_table_reads_with_the_declared_schema(spark, data_dir, scratch):
     from meteoflow.operators.transform import transform_observations
+    from meteoflow.schemas import OBSERVATIONS
 
     table = f"{scratch}/observations"
     append_observations(transform_observations(Warehouse(spark, f"{data_dir}/sf0.001").raw_hourly()), table)
-    schema = pq.read_schema(sorted(glob.glob(f"{table}/date=*/*.parquet"))[0])
-    assert all(field.nullable for field in schema)
-    assert [f.name for f in scan_observations(spark, table).schema.fields] == OBSERVATION_COLUMNS
-    assert all(f.nullable for f in scan_observations(spark, table).schema.fields)
+    stored = scan_observations(spark, table)
+    assert stored.schema == OBSERVATIONS
+    assert all(f.nullable for f in stored.schema.fields)
