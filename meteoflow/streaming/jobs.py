@@ -35,14 +35,24 @@ def _non_dry_runs(run_specs: DataFrame) -> DataFrame:
     return run_specs.where(~F.col("dry_run")).select("run_id", "started_at")
 
 
-def forecast_stream_rows(responses: DataFrame, resolved: DataFrame, run_specs: DataFrame) -> DataFrame:
+def forecast_stream_rows(
+    responses: DataFrame, resolved: DataFrame, run_specs: DataFrame, copies_within: str | None = None
+) -> DataFrame:
     """Stored rows from a stream of landed forecast responses.
 
     Copies of a response are dropped across micro-batches by keeping the seen
     response ids in the state store; the bodies are then flattened against the static
-    resolved places and stamped with their run's started_at.
+    resolved places and stamped with their run's started_at. The id state grows with
+    the number of responses. When the landing system guarantees that copies land
+    within a bounded delay of each other, `copies_within` (e.g. "2 hours") lets the
+    state expire behind a watermark on requested_at; a response requested before the
+    watermark is then dropped as late, so only use it with such a guarantee.
     """
-    distinct = responses.select("response_id", "run_id", "position", "status", "body").dropDuplicates(["response_id"])
+    calls = responses.select("response_id", "run_id", "position", "requested_at", "status", "body")
+    if copies_within:
+        distinct = calls.withWatermark("requested_at", copies_within).dropDuplicatesWithinWatermark(["response_id"])
+    else:
+        distinct = calls.dropDuplicates(["response_id"])
     ok = distinct.where((F.col("status") == 200) & F.col("body").isNotNull())
     flat = flatten_bodies(ok, resolved)
     tagged = flat.join(_non_dry_runs(run_specs), "run_id")
@@ -60,10 +70,11 @@ def start_forecast_load(
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    copies_within: str | None = None,
 ) -> StreamingQuery:
     """Continuously flatten, clean and append landed forecast bodies to the stored table."""
     stream = read_landed_stream(spark, forecast_path, FORECAST_RESPONSES, max_files_per_trigger)
-    rows = forecast_stream_rows(stream, resolved, run_specs)
+    rows = forecast_stream_rows(stream, resolved, run_specs, copies_within)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

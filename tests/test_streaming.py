@@ -102,3 +102,14 @@ def test_maintained_tables_with_late_rows(spark, odd, scratch, which):
         got, expected = read_keyed_table(spark, table, PLACE_HOUR, OBSERVATIONS), latest_observations(obs)
     assert len(files) >= 4
     assert rows_of(got) == rows_of(expected)
+
+
+def test_forecast_stream_with_bounded_copy_delay(spark, odd, scratch):
+    responses = odd.forecast_responses()
+    files = parts(spark, responses, f"{scratch}/all", 3)
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    land(files, landing)
+    resolved = resolved_places(odd)
+    run_available(jobs.start_forecast_load(spark, landing, resolved, odd.run_specs(), table, ck, copies_within="3650 days"))
+    expected = run_rows(odd.run_specs(), flatten_hourly(odd.forecast_responses(), resolved), dry_run=False)
+    assert rows_of(read_stored_or_empty(spark, table)) == rows_of(expected)
