@@ -25,16 +25,22 @@ def largest_first(value: Column) -> Column:
     return F.coalesce(-value.cast("bigint"), F.lit(_LONG_MAX))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per distinct key: the first row when sorted by `order` ascending, nulls first.
 
-    Rows equal in every order column are resolved by the remaining columns in
+    Order items are column names or computed Columns. A named column is carried in
+    the packed struct once, both as order key and as value; computed keys come
+    first. Rows equal in every order item are resolved by the remaining columns in
     column order, so the choice is deterministic. Column order is kept.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[o.alias(f"_k{i}") for i, o in enumerate(order)],
-        F.struct(*rest).alias("_row"),
-    )
-    picked = df.groupBy(*keys).agg(F.min(packed).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick._row.{c}").alias(c) for c in rest]).select(*df.columns)
+    fields, named = [], []
+    for i, item in enumerate(order):
+        if isinstance(item, str):
+            fields.append(F.col(item).alias(item))
+            named.append(item)
+        else:
+            fields.append(item.alias(f"_k{i}"))
+    fields += [F.col(c).alias(c) for c in rest if c not in named]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_pick"))
+    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in rest]).select(*df.columns)

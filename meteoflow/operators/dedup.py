@@ -23,7 +23,7 @@ def latest_observations(observations: DataFrame) -> DataFrame:
     by the remaining stored columns, ascending, nulls first. City names compare
     exactly. Rows are combined map-side before the shuffle (see first_per_key).
     """
-    order = [newest_first(F.col("ingested_at"))] + [F.col(c) for c in TIE_COLUMNS]
+    order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
     return first_per_key(observations.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
 
 

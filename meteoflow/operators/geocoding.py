@@ -80,9 +80,9 @@ def refresh_location_cache(known_locations: DataFrame, geocode_responses: DataFr
         [
             newest_first(F.col("cached_at")),
             largest_first(F.col("location_id")),
-            F.col("_source"),
-            F.col("latitude"),
-            F.col("longitude"),
+            "_source",
+            "latitude",
+            "longitude",
         ],
     )
     return best.select("query", "location_id", "city", "country", "latitude", "longitude", "cached_at")

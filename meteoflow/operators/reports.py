@@ -251,7 +251,7 @@ def longest_streaks(latest: DataFrame, condition: Column, length_name: str) -> D
         F.count_if("_met").alias(length_name),
         F.min(F.when(F.col("_met"), F.col("timestamp"))).alias("streak_start"),
     )
-    best = first_per_key(streaks.drop("_island"), PLACE, [largest_first(F.col(length_name)), F.col("streak_start")])
+    best = first_per_key(streaks.drop("_island"), PLACE, [largest_first(F.col(length_name)), "streak_start"])
     return best.select(*PLACE, F.col(length_name).cast("bigint").alias(length_name), "streak_start")
 
 

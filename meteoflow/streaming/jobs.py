@@ -171,6 +171,6 @@ def start_latest_observations(
 ) -> StreamingQuery:
     """Keep the newest row per place and hour; an older row never replaces a newer one."""
     stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
-    order = [newest_first(F.col("ingested_at"))] + [F.col(c) for c in TIE_COLUMNS]
+    order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
     latest = first_per_key(stream.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
     return _start_keyed(latest, table_path, checkpoint, available_now)
