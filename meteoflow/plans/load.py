@@ -4,12 +4,15 @@ Each job records progress in a small load log (a Parquet table of run_id, phase,
 counts) so that a restarted job resumes instead of appending a run twice:
 
 * ``started`` is written before a run's rows are appended, with the number of rows
-  the table already held for that run's load instant;
+  the table already held for that run's load instant and the number it will add;
 * ``appended`` (or ``failed``) is written once the append has committed.
 
-On restart, runs logged ``appended`` or ``failed`` are skipped. A run logged only
-``started`` is checked against the table: if the table now holds more rows at its
-load instant than before, its append committed and it is marked done.
+On restart, runs logged ``appended``, ``failed`` or ``partial`` are skipped. A run
+logged only ``started`` is checked against the table: if the table now holds all
+its rows at its load instant, its append committed and it is marked ``appended``;
+if it holds none, the run is loaded again; if it holds some (a stop in the middle
+of the job commit), it is marked ``partial`` and reported, since appending again
+would repeat rows.
 """
 
 from __future__ import annotations
@@ -68,11 +71,14 @@ class LoadLog:
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
     def finished_runs(self) -> DataFrame:
-        return self.read().where(F.col("phase").isin("appended", "failed")).select("run_id").distinct()
+        return self.read().where(F.col("phase").isin("appended", "failed", "partial")).select("run_id").distinct()
+
+    def partial_runs(self) -> DataFrame:
+        return self.read().where(F.col("phase") == "partial").select("run_id", "rows", "started_at").distinct()
 
     def unfinished_runs(self) -> DataFrame:
         log = self.read()
-        started = log.where(F.col("phase") == "started").select("run_id", "prior_rows", "started_at")
+        started = log.where(F.col("phase") == "started").select("run_id", "prior_rows", "rows", "started_at")
         return started.join(self.finished_runs(), "run_id", "left_anti")
 
 
@@ -91,13 +97,18 @@ def _rows_at(table: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _recover(log: LoadLog, table: DataFrame) -> None:
-    """Mark runs whose append committed before a stop, told by the table's rows at their instant."""
+    """Settle runs logged 'started' by the table's rows at their load instant after a stop."""
     pending = log.unfinished_runs()
     if pending.isEmpty():
         return
     now = _rows_at(table, pending.select("run_id", "started_at")).withColumnRenamed("prior_rows", "now_rows")
-    done = pending.join(now.select("run_id", "now_rows"), "run_id").where(F.col("now_rows") > F.col("prior_rows"))
-    log.write(done.select("run_id", "started_at", F.col("now_rows").alias("rows")), "appended")
+    checked = pending.join(now.select("run_id", "now_rows"), "run_id").withColumn(
+        "_added", F.col("now_rows") - F.col("prior_rows")
+    ).checkpoint(eager=True)
+    complete = (F.col("_added") > 0) & (F.col("rows").isNull() | (F.col("_added") >= F.col("rows")))
+    partial = (F.col("_added") > 0) & F.col("rows").isNotNull() & (F.col("_added") < F.col("rows"))
+    log.write(checked.where(complete).select("run_id", "started_at", F.col("_added").alias("rows")), "appended")
+    log.write(checked.where(partial).select("run_id", "started_at", F.col("_added").alias("rows")), "partial")
 
 
 @dataclass
@@ -108,6 +119,7 @@ class LoadReport:
     dropped: DataFrame        # run_id, dropped_rows: records dropped for an unparseable timestamp
     null_audit: DataFrame     # run_id, column_name, null_count
     failed_runs: DataFrame    # run_id of runs without any record; nothing was written for them
+    partial_runs: DataFrame   # run_id, rows, started_at of runs a stop left partly appended
 
 
 def load_observations(spark: SparkSession, landed_root: str, table_path: str, log_path: str) -> LoadReport:
@@ -130,11 +142,12 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
     audit = null_audit(records).checkpoint(eager=True)
     failed = summary.where(F.col("rows_fetched") == 0).select("run_id")
     loading = runs.join(failed, "run_id", "left_anti").select("run_id", "started_at")
-    log.write(_rows_at(table, loading), "started")
+    expected = summary.select("run_id", F.col("rows_transformed").alias("rows"))
+    log.write(_rows_at(table, loading).join(expected, "run_id"), "started")
     append_observations(run_rows(loading.join(runs.select("run_id", "dry_run"), "run_id"), records, dry_run=False), table_path)
     log.write(loading.join(summary.select("run_id", F.col("rows_transformed").alias("rows")), "run_id"), "appended")
     log.write(failed.join(runs.select("run_id", "started_at"), "run_id"), "failed")
-    return LoadReport(summary, dropped, audit, failed)
+    return LoadReport(summary, dropped, audit, failed, log.partial_runs())
 
 
 def write_dry_run_previews(spark: SparkSession, landed_root: str, preview_root: str) -> DataFrame:

@@ -58,6 +58,22 @@ def test_restart_after_append_before_log_skips_the_run(spark, landing, scratch):
     assert rows_of(scan_observations(spark, table)) == rows_of(expected)
 
 
+def test_restart_after_a_partial_commit_reports_the_run(spark, landing, scratch):
+    table, log_path = f"{scratch}/observations", f"{scratch}/load_log"
+    log = load.LoadLog(spark, log_path)
+    wh = Warehouse(spark, landing)
+    runs = wh.run_specs().where(~F.col("dry_run")).orderBy("run_id").limit(1)
+    rows = run_rows(runs.select("run_id", "dry_run", "started_at"), landed_records(wh), dry_run=False)
+    expected = rows.count()
+    # Half of the run's rows reached the table before the stop.
+    log.write(runs.select("run_id", "started_at", F.lit(0).alias("prior_rows"), F.lit(expected).alias("rows")), "started")
+    append_observations(rows.limit(expected // 2), table)
+    report = load.load_observations(spark, landing, table, log_path)
+    partial = {r.run_id: r.rows for r in report.partial_runs.collect()}
+    assert partial == {runs.first().run_id: expected // 2}
+    assert report.summary.where(F.col("run_id") == runs.first().run_id).count() == 0
+
+
 def test_dry_run_preview_round_trip(spark, landing, scratch):
     out = f"{scratch}/preview"
     outcomes = load.write_dry_run_previews(spark, landing, out)
