@@ -104,3 +104,17 @@ def test_latest_prefers_newest_load(spark, obs):
     latest = dedup.latest_observations(older.unionByName(obs))
     assert latest.where("temperature_c = -99").count() == 0
     assert latest.count() == 5
+
+
+def test_city_name_variants_group_spellings(spark):
+    import unicodedata
+
+    from meteoflow.schemas import OBSERVATIONS
+
+    composed = "Jünan"
+    decomposed = unicodedata.normalize("NFD", composed)
+    names = [composed, composed, decomposed, " jünan\t", "JÜNAN", "Alone", "alone2"]
+    base = (1.0, 2.0, datetime(2026, 3, 1), date(2026, 3, 1), 0, 1.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0, "Clear sky", "cold", "calm", False, WHEN)
+    rows = [(n, "X", *base) for n in names]
+    got = {(r.canonical, r.city, r.rows) for r in quality.city_name_variants(spark.createDataFrame(rows, OBSERVATIONS)).collect()}
+    assert got == {("jünan", composed, 2), ("jünan", decomposed, 1), ("jünan", " jünan\t", 1), ("jünan", "JÜNAN", 1)}
