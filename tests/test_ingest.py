@@ -138,3 +138,21 @@ def test_cache_misses_and_refresh(spark):
         GEOCODE_RESPONSES)
     cache = {r.query: (r.location_id, r.latitude) for r in refresh_location_cache(known, g).collect()}
     assert cache == {"Alpha": (5, 1.1), "Beta": (2, 2.0)}
+
+
+def test_request_parameters_for_both_services(spark):
+    from meteoflow.operators.planning import forecast_requests, geocode_requests
+    from meteoflow.vocab import FORECAST_URL, GEOCODING_URL
+
+    plan = plan_requests(specs(spark, [("Alpha", 2)]))
+    geo_call = geocode_requests(plan).first()
+    assert geo_call.url == GEOCODING_URL
+    assert geo_call.params == {"name": "Alpha", "count": "1", "language": "en", "format": "json"}
+    resolved = resolved_entries(geocode_locations(geo(spark, [(1, 0, 200, hit(id=1, name="Alpha", latitude=1.5, longitude=-2.25))])))
+    fc_call = forecast_requests(hourly_request_params(plan, resolved)).first()
+    assert fc_call.url == FORECAST_URL
+    assert fc_call.params == {
+        "latitude": "1.5", "longitude": "-2.25",
+        "hourly": "temperature_2m,relative_humidity_2m,precipitation,windspeed_10m,weathercode,apparent_temperature",
+        "start_date": "2026-04-08", "end_date": "2026-04-10", "timezone": "auto", "timeformat": "iso8601",
+    }

@@ -197,3 +197,16 @@ def test_stored_table_reads_with_the_declared_schema(spark, data_dir, scratch):
     stored = scan_observations(spark, table)
     assert stored.schema == OBSERVATIONS
     assert all(f.nullable for f in stored.schema.fields)
+
+
+def test_replace_finishes_from_the_staged_result(spark, scratch):
+    from meteoflow.sinks.tables import replace_table
+
+    target = f"{scratch}/table"
+    spark.range(3).write.parquet(target)
+    replace_table(spark.read.parquet(target).selectExpr("id * 10 AS id"), target, token="t")
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20]
+    # A re-run with the same token repeats the overwrite from the staged result
+    # instead of recomputing it from the (already replaced) table.
+    replace_table(spark.read.parquet(target).selectExpr("id + 1 AS id"), target, token="t")
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20]
