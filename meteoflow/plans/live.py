@@ -7,9 +7,10 @@ on the lazy fetch plan would call the services again. A batch in which no run
 fetched anything fails, as a run without any data cannot be told apart from an
 outage; runs that did fetch are still loaded.
 
-Every call is landed with its own response_id, so a batch that stopped while
-fetching should be run again under new run ids; the load step itself resumes
-through its load log.
+The run specs are landed before the calls and every call is landed with its own
+response_id. Calling again with runs that are already landed fetches nothing and
+only resumes their load (through the load log); a batch that stopped while
+fetching should therefore be run again under new run ids.
 """
 
 from __future__ import annotations
@@ -68,7 +69,21 @@ def run_live(
     partitions: int | None = None,
     sleep=time.sleep,
 ) -> LoadReport:
-    """Fetch, land and load the given runs; dry runs go to CSV previews under preview_root."""
+    """Fetch, land and load the given runs; dry runs go to CSV previews under preview_root.
+
+    Runs whose run_id is already landed are not fetched or landed again; calling
+    this again with the same runs only resumes their load.
+    """
+    specs_path = table_path(landing_root, "run_specs")
+    if exists(spark, specs_path):
+        landed_ids = spark.read.schema(RUN_SPECS).parquet(specs_path).select("run_id")
+        run_specs = run_specs.join(landed_ids, "run_id", "left_anti").select(*RUN_SPECS.fieldNames())
+    run_specs = run_specs.checkpoint(eager=True)
+    if run_specs.isEmpty():
+        report = load_observations(spark, landing_root, observations_path, log_path)
+        if preview_root:
+            write_dry_run_previews(spark, landing_root, preview_root)
+        return report
     runs = _land(run_specs, landing_root, "run_specs", RUN_SPECS)
     batch = run_specs.select("run_id")
     plan = plan_requests(runs.join(batch, "run_id", "left_semi"))

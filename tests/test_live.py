@@ -50,6 +50,15 @@ def test_live_load_fetches_lands_and_appends(spark, scratch):
     preview = read_csv_preview(spark, f"{scratch}/preview", with_run_id=True)
     assert preview.count() == 24 and preview.select("run_id").distinct().first().run_id == 2
 
+    class NoCalls:
+        def __call__(self, request, timeout):
+            raise AssertionError("a landed run was fetched again")
+
+    run_live(spark, specs, f"{scratch}/landing", f"{scratch}/observations", f"{scratch}/log", transport=NoCalls())
+    assert scan_observations(spark, f"{scratch}/observations").count() == 2 * 48
+    landed_runs = spark.read.parquet(f"{scratch}/landing/run_specs.parquet")
+    assert landed_runs.count() == landed_runs.select("run_id").distinct().count() == 2
+
 
 def test_live_batch_without_any_data_fails(spark, scratch):
     specs = run_spec(spark, 7, "Nowhere", 1, as_of=date(2026, 4, 2))
