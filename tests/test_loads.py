@@ -210,3 +210,12 @@ def test_replace_finishes_from_the_staged_result(spark, scratch):
     # instead of recomputing it from the (already replaced) table.
     replace_table(spark.read.parquet(target).selectExpr("id + 1 AS id"), target, token="t")
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20]
+
+
+def test_work_folder_comes_from_the_session(spark):
+    from meteoflow.sinks.tables import scratch_path, work_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert work_dir(spark) == configured.rstrip("/")
+    first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert first.startswith(configured.rstrip("/") + "/x-") and first != second
