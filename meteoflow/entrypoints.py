@@ -15,7 +15,7 @@ from meteoflow.operators import dedup, forecast, geocoding, planning, quality, r
 from meteoflow.plans import landed
 from meteoflow.plans.load import incremental_rows
 from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR
-from meteoflow.sinks.tables import scratch_path
+from meteoflow.sinks.work import scratch_path
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
 from meteoflow.streaming.sources import read_keyed_table, run_available

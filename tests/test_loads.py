@@ -213,7 +213,7 @@ def test_replace_finishes_from_the_staged_result(spark, scratch):
 
 
 def test_work_folder_comes_from_the_session(spark):
-    from meteoflow.sinks.tables import scratch_path, work_dir
+    from meteoflow.sinks.work import scratch_path, work_dir
 
     configured = spark.conf.get("spark.checkpoint.dir")
     assert work_dir(spark) == configured.rstrip("/")
