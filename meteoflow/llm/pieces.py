@@ -20,7 +20,7 @@ from meteoflow.llm.words import ODD
 
 SPACE = "▁"  # how SentencePiece writes a space
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-KEPT_WORDS = 500_000  # segmented words that a worker remembers
+KEPT_WORDS = 200_000  # segmented words that a worker remembers
 
 
 class _PieceTable:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 ODD = 0x9E3779B97F4A7C15  # an odd multiplier, so that its powers can be inverted modulo 2**64
 _powers = np.zeros((2, 0), np.uint64)
 
