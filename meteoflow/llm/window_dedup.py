@@ -8,14 +8,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.words import mixed, run_hashes, word_hashes, word_slices
 from meteoflow.sinks.work import stage
 
 ROWS = 2
-CELL_BITS = 28
+LEVELS = (28, 26)  # log2 of the counters in a row, for the first sketch and for the one behind it
 CHUNK = 1 << 19  # bytes of a bit array that are merged together
 FLUSH = 1 << 21
 
@@ -23,18 +24,18 @@ FLUSH = 1 << 21
 class CountMin:
     """A count-min sketch whose counters stop at two, as only "once" and "again" matter.
 
-    Each of the `ROWS` rows has 2**CELL_BITS counters, held as two bit arrays: 128 MB in
-    all, whatever the size of the corpus. Counts are never too low, so no repeated
-    window is missed; a fuller sketch only lets more single windows through.
+    Each of the `ROWS` rows has 2**bits counters, held as two bit arrays of a fixed size,
+    whatever the size of the corpus. Counts are never too low, so no repeated window is
+    missed; a fuller sketch only lets more single windows through.
     """
 
-    def __init__(self) -> None:
-        self.once = np.zeros((ROWS, (1 << CELL_BITS) // 8), np.uint8)
+    def __init__(self, bits: int) -> None:
+        self.once = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
         self.again = np.zeros_like(self.once)
 
     def add(self, hashes: np.ndarray) -> None:
         for row in range(ROWS):
-            cells = np.sort(_cells(hashes, row))
+            cells = np.sort(_cells(hashes, self.once, row))
             twice = cells[1:][cells[1:] == cells[:-1]]
             _set(self.again[row], np.concatenate([cells[_has(self.once[row], cells)], twice]))
             _set(self.once[row], cells)
@@ -46,8 +47,19 @@ class CountMin:
                 yield k, once[k], again[k]
 
 
-def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
-    return (mixed(hashes + np.uint64(row)) >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+def _cells(hashes: np.ndarray, table: np.ndarray, row: int) -> np.ndarray:
+    """The counter of each hash in a row of a sketch; sketches of other sizes deal anew."""
+    cells = 8 * table.shape[1]
+    return (mixed(hashes + np.uint64(cells + row)) & np.uint64(cells - 1)).astype(np.uint32)
+
+
+def estimated_repeated(hashes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+    """Which windows all rows of all sketches count more than once."""
+    some = np.ones(len(hashes), bool)
+    for again in sketches:
+        for row in range(ROWS):
+            some[some] = _has(again[row], _cells(hashes[some], again, row))
+    return some
 
 
 def _has(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -62,21 +74,23 @@ def _set(bits: np.ndarray, cells: np.ndarray) -> None:
         bits[byte[new]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & np.uint32(7)).astype(np.uint8), new)
 
 
-def repeated_cells(texts: DataFrame, window: int) -> np.ndarray:
-    """Sketch all windows of `texts` (text) and return, for each row, the bits of the cells hit twice.
+def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast) -> np.ndarray:
+    """Sketch the windows of `texts` (text) and return, for each row, the bits of the counters above one.
 
-    Every task sketches all the files it reads and hands on its sketch in compressed
-    chunks, which are merged chunk by chunk. There are at most four tasks for each core
-    of the cluster, so the number of sketches doesn't grow with the corpus. The merged
-    bits are 64 MB at most.
+    Windows that the sketches `before` rule out aren't counted again. Every task sketches
+    all the files it reads and hands on its sketch in compressed chunks, which are merged
+    chunk by chunk. There are at most four tasks for each core of the cluster, so the
+    number of sketches doesn't grow with the corpus. The merged bits take
+    ROWS * 2**bits / 8 bytes at most.
     """
     spark = texts.sparkSession
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, size = CountMin(), [], 0
+        counts, waiting, size = CountMin(bits), [], 0
         for batch in batches:
             for words in word_slices(batch.column(0)):
-                waiting.append(run_hashes(word_hashes(words), words.of, window, 0)[1])
+                hashes = run_hashes(word_hashes(words), words.of, window, 0)[1]
+                waiting.append(hashes[estimated_repeated(hashes, before.value)])
                 size += len(waiting[-1])
                 if size >= FLUSH:
                     counts.add(np.concatenate(waiting))
@@ -106,7 +120,7 @@ def repeated_cells(texts: DataFrame, window: int) -> np.ndarray:
     tasks = 4 * spark.sparkContext.defaultParallelism
     sketches = texts.coalesce(tasks).mapInArrow(sketch, "chunk long, once binary, again binary")
     merged = sketches.repartition("chunk").mapInArrow(merge, "chunk long, again binary")
-    again = np.zeros((ROWS, (1 << CELL_BITS) // 8), np.uint8)
+    again = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
     flat = again.reshape(-1, CHUNK)
     for chunk, bits in merged.toLocalIterator():
         flat[chunk] = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(bits)), np.uint8)
@@ -116,13 +130,18 @@ def repeated_cells(texts: DataFrame, window: int) -> np.ndarray:
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, at): first words of the windows whose words also start in a document with a smaller doc_id.
 
-    Only windows that the sketch estimates as repeated leave the first pass over the
-    texts; these are grouped exactly, by 96 bits of hash. A window shared by very many
+    Only windows that the sketches estimate as repeated leave the passes over the texts.
+    The second sketch counts what the first lets through, so that few single windows are
+    left. The rest is grouped exactly, by 96 bits of hash. A window shared by very many
     documents is reduced to its smallest doc_id before it is shuffled, and joined back
-    as one row that adaptive execution can split from.
+    as one row; adaptive execution can split that join. The candidates are found anew for
+    either side of it, which costs less than storing them.
     """
-    spark = docs.sparkSession
-    again = spark.sparkContext.broadcast(repeated_cells(docs.select("text"), window))
+    context = docs.sparkSession.sparkContext
+    sketches: list[np.ndarray] = []
+    for bits in LEVELS:
+        sketches.append(repeated_cells(docs.select("text"), window, bits, context.broadcast([*sketches])))
+    known = context.broadcast(sketches)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,30 +149,26 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             for words in word_slices(batch.column(1)):
                 single = word_hashes(words)
                 start, hashes = run_hashes(single, words.of, window, 0)
-                some = np.ones(len(hashes), bool)
-                for row in range(ROWS):
-                    some &= _has(again.value[row], _cells(hashes, row))
+                some = estimated_repeated(hashes, known.value)
                 if some.any():
                     check = run_hashes(single, words.of, window, 1)[1][some]
                     text = np.searchsorted(words.of, start[some], "right") - 1
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(hashes[some].view(np.int64)),
-                            pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                             pa.array(ids[words.rows.start + text]),
-                            pa.array((start[some] - words.of[text]).astype(np.int32)),
+                            pa.array((check >> np.uint64(32) << np.uint64(32)).view(np.int64) + start[some] - words.of[text]),
                         ],
-                        names=["hash", "check", "doc_id", "at"],
+                        names=["hash", "doc_id", "place"],  # place: 32 more bits of hash, then the first word's position
                     )
 
-    found = stage(
-        docs.where("doc_id IS NOT NULL").mapInArrow(candidates, "hash long, check int, doc_id long, at int"), "windows"
-    )
-    shared = stage(
-        found.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
-        "shared",
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(candidates, "hash long, doc_id long, place long")
+    check = F.shiftright("place", 32)
+    shared = found.groupBy("hash", check.alias("check")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = stage(shared.where("first < last").drop("last"), "shared")
+    return found.join(shared, "hash").where((check == F.col("check")) & F.expr("doc_id > first")).select(
+        "doc_id", F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")
     )
-    return found.join(shared, ["hash", "check"]).where("doc_id > first").select("doc_id", "at")
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
