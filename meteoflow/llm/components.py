@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = jumped.select("node", "component")
         if jumped.where("component <> before").isEmpty():
             return labels
+
+
+def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: smallest member of each item's group after joining every a[i] with b[i]."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
+        root = root.copy()
+        np.minimum.at(root, a, b)
+        while not np.array_equal(root, up := root[root]):
+            root = up
+    return root

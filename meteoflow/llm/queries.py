@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.llm.main_text import extract_main_text
 from meteoflow.llm.mixing import mixing_rates
+from meteoflow.llm.near_vectors import vector_groups
 from meteoflow.llm.pieces import encode_pieces
+from meteoflow.llm.quality import fit_quality, score_quality
 from meteoflow.llm.simhash import simhash_groups
+from meteoflow.llm.top_products import top_products
 from meteoflow.llm.toxicity import fit_toxicity, score_toxicity
 from meteoflow.llm.window_dedup import remove_repeated_windows
 
@@ -61,3 +65,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document over four-word shingles, and its group within four bits."""
     return simhash_groups(table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of the embeddings of each label at a cosine of 0.98 or more."""
+    return vector_groups(table(spark, root, "embeddings"))
+
+
+def best_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    return top_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt without labels."""
+    docs = table(spark, root, "documents")
+    return score_quality(docs, fit_quality(docs))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, root, "pages"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.components import connected_components
+from meteoflow.llm.components import connected_components, joined_roots
 from meteoflow.llm.words import Words, word_slices
 from meteoflow.sinks.work import stage
 
@@ -100,13 +100,7 @@ class GrayIndex:
         self.low, self.high = reduced(np.minimum, self.key), reduced(np.maximum, self.key)
 
     def _union(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            a, b = self.root[a], self.root[b]
-            apart = a != b
-            a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
-            np.minimum.at(self.root, a, b)
-            while not np.array_equal(self.root, up := self.root[self.root]):
-                self.root = up
+        self.root = joined_roots(self.root, a, b)
         self.least = [np.minimum.reduceat(self.root, c) for c in self.cuts]
         self.most_root = [np.maximum.reduceat(self.root, c) for c in self.cuts]
 

@@ -57,17 +57,20 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25, doubt: f
     return chance
 
 
-def linear_classifier(rows: np.ndarray, features: np.ndarray, size: int, target: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on binary features, given as the (row, feature) pairs that are set, and soft targets."""
+def linear_classifier(
+    rows: np.ndarray, features: np.ndarray, size: int, target: np.ndarray, values: np.ndarray | None = None, rounds: int = 400
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft targets; features are (row, feature) pairs with values, one by default."""
+    values = np.concatenate([np.ones(len(rows)) if values is None else values, np.ones(len(target))])
     weight, constant = np.zeros(size + 1), 0.0
     rows = np.concatenate([rows, np.arange(len(target))])
     features = np.concatenate([features, np.full(len(target), size)])
     moment, speed, penalty = np.zeros_like(weight), np.zeros_like(weight), np.full(size + 1, 1e-5)
     penalty[size] = 0
     for k in range(1, rounds + 1):
-        logit = np.bincount(rows, weight[features], len(target))
+        logit = np.bincount(rows, weight[features] * values, len(target))
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target) / len(target)
-        slope = np.bincount(features, error[rows], size + 1) + penalty * weight
+        slope = np.bincount(features, error[rows] * values, size + 1) + penalty * weight
         moment, speed = 0.9 * moment + 0.1 * slope, 0.999 * speed + 0.001 * slope**2
         weight -= 0.1 * (moment / (1 - 0.9**k)) / (np.sqrt(speed / (1 - 0.999**k)) + 1e-9)
     constant = float(weight[size])
