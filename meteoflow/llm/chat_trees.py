@@ -31,9 +31,10 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     - start: where its first character stands when all nodes are written depth-first
     - position: position id of that character, counted along its own conversation
     - loss_start, loss_length: the part of `text` under the loss mask, counted from 0
-    - ancestors: the intervals (start, stop) that it may attend to besides itself
+    - ancestors: the intervals (start, stop) that it may attend to besides itself; turns
+      written one behind the other make up one interval
 
-    The second result is (conv_id, node), each conversation's last node. Turns are put in
+    The second result is (conv_id, path), the nodes that each conversation runs through. Turns are put in
     the order of turn, then role and text; a null text or role is empty. Rows with a null
     conv_id form one conversation.
 
@@ -46,8 +47,9 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     turn = F.struct(F.col("turn"), role.alias("role"), body.alias("body"))
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     empty = F.array().cast("array<string>")
+    key = lambda x: F.left(F.sha2(x, 256), F.lit(32))  # 128 bits tell runs apart
     # try_element_at gives null for the empty path that the first turn starts from.
-    step = lambda path, t: F.concat(path, F.array(F.sha2(F.concat_ws("\n", F.coalesce(F.try_element_at(path, F.lit(-1)), F.lit("")), t.role, t.body), 256)))
+    step = lambda path, t: F.concat(path, F.array(key(F.concat_ws("\n", F.coalesce(F.try_element_at(path, F.lit(-1)), F.lit("")), t.role, t.body))))
     size = lambda t: F.length(t.role) + F.length(t.body) + len(START) + len(END) + 2
     place = lambda ends, t: F.concat(ends, F.array(F.element_at(ends, -1) + size(t)))
     first = F.array(F.lit(0).cast("long"))
@@ -62,14 +64,25 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     merged = nodes.groupBy(F.element_at("path", -1).alias("node")).agg(*[F.first(c).alias(c) for c in ("path", "text", "position", "loss_start", "loss_length")])
     placed = stage(_placed(merged), "nodes")
 
-    above = placed.select("node", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("above"))
-    interval = placed.select(F.col("node").alias("above"), F.struct("start", (F.col("start") + F.length("text")).alias("stop")).alias("interval"))
-    ancestors = above.join(interval, "above").groupBy("node").agg(F.sort_array(F.collect_list("interval")).alias("ancestors"))
-    none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
-    tree = placed.join(ancestors, "node", "left").select(
-        "node", F.try_element_at("path", F.lit(-2)).alias("parent"), "text", "start", "position", "loss_start", "loss_length", F.coalesce("ancestors", none).alias("ancestors")
+    ancestors = _ancestors(chats.select("path").distinct(), placed.select("node", "start", (F.col("start") + F.length("text")).alias("stop")))
+    tree = placed.join(ancestors, "node").select(
+        "node", F.try_element_at("path", F.lit(-2)).alias("parent"), "text", "start", "position", "loss_start", "loss_length", "ancestors"
     )
-    return tree, chats.select("conv_id", F.element_at("path", -1).alias("node"))
+    return tree, chats.select("conv_id", "path")
+
+
+def _ancestors(paths: DataFrame, placed: DataFrame) -> DataFrame:
+    """(node, ancestors) from the distinct conversations' paths, each walked once from its first turn on."""
+    steps = paths.select(F.element_at("path", -1).alias("last"), F.posexplode("path").alias("depth", "node")).join(placed, "node")
+    walk = Window.partitionBy("last").orderBy("depth")
+    before = F.lag("stop").over(walk)
+    steps = steps.withColumn("before", before).withColumn("jump", F.coalesce(F.col("before") != F.col("start"), F.lit(True)))
+    steps = steps.withColumn("run", F.last(F.when(F.col("jump"), F.col("start")), ignorenulls=True).over(walk))
+    interval = lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))
+    ended = F.when(F.col("jump") & F.col("before").isNotNull(), interval(F.lag("run").over(walk), F.col("before")))
+    steps = steps.withColumn("ended", ended).withColumn("runs", F.collect_list("ended").over(walk))
+    own = F.filter(F.array(interval(F.col("run"), F.col("start"))), lambda x: x.start < x.stop)
+    return steps.groupBy("node").agg(F.first(F.concat("runs", own)).alias("ancestors"))
 
 
 def _placed(nodes: DataFrame) -> DataFrame:
@@ -83,19 +96,19 @@ def _placed(nodes: DataFrame) -> DataFrame:
     return inside.join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("inside")).drop("part", "offset", "inside")
 
 
-def read_conversations(tree: DataFrame, leaves: DataFrame) -> DataFrame:
-    """(conv_id, text, loss_text): each conversation as its last node attends to it, and its text under the loss mask.
+def read_conversations(tree: DataFrame, chats: DataFrame) -> DataFrame:
+    """(conv_id, text, loss_text): each conversation of `chats` (conv_id, path) as the tree spells it, and its text under the loss mask.
 
     `loss_text` holds the unescaped assistant texts in order, with nothing between them.
+    Conversations that are alike are read once.
     """
-    tree = stage(tree, "tree")
     mask = F.expr("substring(text, loss_start + 1, loss_length)")
-    parts = tree.select(F.col("start").alias("at"), "text", unescaped(mask).alias("loss"))
-    seen = tree.select("node", F.explode(F.concat(F.transform("ancestors", lambda x: x.start), F.array("start"))).alias("at"))
-    ordered = F.sort_array(F.collect_list(F.struct("at", "text", "loss")))
+    parts = tree.select("node", "text", unescaped(mask).alias("loss"))
+    steps = chats.select("path").distinct().select(F.element_at("path", -1).alias("last"), F.posexplode("path").alias("depth", "node"))
     joined = lambda c: F.concat_ws("", F.transform("parts", lambda x: x[c]))
-    whole = stage(seen.join(parts, "at").groupBy("node").agg(ordered.alias("parts")).select("node", joined("text").alias("text"), joined("loss").alias("loss_text")), "read")
-    return leaves.join(whole, "node").select("conv_id", "text", "loss_text")
+    whole = steps.join(parts, "node").groupBy("last").agg(F.sort_array(F.collect_list(F.struct("depth", "text", "loss"))).alias("parts"))
+    whole = stage(whole.select("last", joined("text").alias("text"), joined("loss").alias("loss_text")), "read")
+    return chats.select("conv_id", F.element_at("path", -1).alias("last")).join(whole, "last").select("conv_id", "text", "loss_text")
 
 
 def parsed_turns(text: Column) -> Column:
