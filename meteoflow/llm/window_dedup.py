@@ -53,6 +53,20 @@ def _cells(hashes: np.ndarray, table: np.ndarray, row: int) -> np.ndarray:
     return (mixed(hashes + np.uint64(cells + row)) & np.uint64(cells - 1)).astype(np.uint32)
 
 
+Packed = tuple[int, dict[int, bytes]]  # log2 of the counters in a row, and compressed chunks of bits
+
+
+def unpacked(sketches: list[Packed]) -> list[np.ndarray]:
+    """For each sketch, the bits of its counters above one."""
+    found = []
+    for bits, chunks in sketches:
+        again = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
+        for chunk, packed in chunks.items():
+            again.reshape(-1, CHUNK)[chunk] = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+        found.append(again)
+    return found
+
+
 def estimated_repeated(hashes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
     """Which windows all rows of all sketches count more than once."""
     some = np.ones(len(hashes), bool)
@@ -74,23 +88,23 @@ def _set(bits: np.ndarray, cells: np.ndarray) -> None:
         bits[byte[new]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & np.uint32(7)).astype(np.uint8), new)
 
 
-def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast) -> np.ndarray:
-    """Sketch the windows of `texts` (text) and return, for each row, the bits of the counters above one.
+def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast) -> Packed:
+    """Sketch the windows of `texts` (text) and return which counters are above one.
 
     Windows that the sketches `before` rule out aren't counted again. Every task sketches
     all the files it reads and hands on its sketch in compressed chunks, which are merged
     chunk by chunk. There are at most four tasks for each core of the cluster, so the
     number of sketches doesn't grow with the corpus. The merged bits take
-    ROWS * 2**bits / 8 bytes at most.
+    ROWS * 2**bits / 8 bytes at most, and stay compressed on their way.
     """
     spark = texts.sparkSession
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, size = CountMin(bits), [], 0
+        counts, waiting, size, known = CountMin(bits), [], 0, unpacked(before.value)
         for batch in batches:
             for words in word_slices(batch.column(0)):
                 hashes = run_hashes(word_hashes(words), words.of, window, 0)[1]
-                waiting.append(hashes[estimated_repeated(hashes, before.value)])
+                waiting.append(hashes[estimated_repeated(hashes, known)])
                 size += len(waiting[-1])
                 if size >= FLUSH:
                     counts.add(np.concatenate(waiting))
@@ -120,11 +134,7 @@ def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast)
     tasks = 4 * spark.sparkContext.defaultParallelism
     sketches = texts.coalesce(tasks).mapInArrow(sketch, "chunk long, once binary, again binary")
     merged = sketches.repartition("chunk").mapInArrow(merge, "chunk long, again binary")
-    again = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
-    flat = again.reshape(-1, CHUNK)
-    for chunk, bits in merged.toLocalIterator():
-        flat[chunk] = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(bits)), np.uint8)
-    return again
+    return bits, {row.chunk: bytes(row.again) for row in merged.toLocalIterator()}
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -138,18 +148,19 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     either side of it, which costs less than storing them.
     """
     context = docs.sparkSession.sparkContext
-    sketches: list[np.ndarray] = []
+    sketches: list[Packed] = []
     for bits in LEVELS:
         sketches.append(repeated_cells(docs.select("text"), window, bits, context.broadcast([*sketches])))
-    known = context.broadcast(sketches)
+    packed = context.broadcast(sketches)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = unpacked(packed.value)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for words in word_slices(batch.column(1)):
                 single = word_hashes(words)
                 start, hashes = run_hashes(single, words.of, window, 0)
-                some = estimated_repeated(hashes, known.value)
+                some = estimated_repeated(hashes, known)
                 if some.any():
                     check = run_hashes(single, words.of, window, 1)[1][some]
                     text = np.searchsorted(words.of, start[some], "right") - 1
