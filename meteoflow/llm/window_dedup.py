@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.words import mixed, run_hashes, word_hashes, word_slices
+from meteoflow.llm.words import Words, mixed, run_hashes, word_hashes, word_slices
 from meteoflow.sinks.work import stage
 
 ROWS = 2
 LEVELS = (28, 26)  # log2 of the counters in a row, for the first sketch and for the one behind it
 CHUNK = 1 << 19  # bytes of a bit array that are merged together
 FLUSH = 1 << 21
+WHOLE = -1  # in place of a window's position: all windows of the document
 
 
 class CountMin:
@@ -88,23 +88,21 @@ def _set(bits: np.ndarray, cells: np.ndarray) -> None:
         bits[byte[new]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & np.uint32(7)).astype(np.uint8), new)
 
 
-def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast) -> Packed:
-    """Sketch the windows of `texts` (text) and return which counters are above one.
+def sketched(rows: DataFrame, bits: int, hashes: Callable[[], Callable[[pa.RecordBatch], Iterator[np.ndarray]]]) -> Packed:
+    """Count hashed items of `rows` and return which counters are above one.
 
-    Windows that the sketches `before` rule out aren't counted again. Every task sketches
-    all the files it reads and hands on its sketch in compressed chunks, which are merged
-    chunk by chunk. There are at most four tasks for each core of the cluster, so the
-    number of sketches doesn't grow with the corpus. The merged bits take
+    `hashes` gives each task a function from a batch to its items' hashes. Every task
+    sketches all the files it reads and hands on its sketch in compressed chunks, which
+    are merged chunk by chunk. There are at most four tasks for each core of the cluster,
+    so the number of sketches doesn't grow with the corpus. The merged bits take
     ROWS * 2**bits / 8 bytes at most, and stay compressed on their way.
     """
-    spark = texts.sparkSession
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, size, known = CountMin(bits), [], 0, unpacked(before.value)
+        counts, waiting, size, hashed = CountMin(bits), [], 0, hashes()
         for batch in batches:
-            for words in word_slices(batch.column(0)):
-                hashes = run_hashes(word_hashes(words), words.of, window, 0)[1]
-                waiting.append(hashes[estimated_repeated(hashes, known)])
+            for part in hashed(batch):
+                waiting.append(part)
                 size += len(waiting[-1])
                 if size >= FLUSH:
                     counts.add(np.concatenate(waiting))
@@ -131,15 +129,19 @@ def repeated_cells(texts: DataFrame, window: int, bits: int, before: Broadcast)
             if twice.any():
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "again": [zstandard.ZstdCompressor(level=1).compress(twice.tobytes())]})
 
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    sketches = texts.coalesce(tasks).mapInArrow(sketch, "chunk long, once binary, again binary")
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    sketches = rows.coalesce(tasks).mapInArrow(sketch, "chunk long, once binary, again binary")
     merged = sketches.repartition("chunk").mapInArrow(merge, "chunk long, again binary")
     return bits, {row.chunk: bytes(row.again) for row in merged.toLocalIterator()}
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """(doc_id, at): first words of the windows whose words also start in a document with a smaller doc_id.
 
+    `firsts` (doc_id) are the documents to look at; the rest are exact copies of them. A
+    sketch of their ids tells most others apart without a join; one that slips through
+    changes nothing.
+
     Only windows that the sketches estimate as repeated leave the passes over the texts.
     The second sketch counts what the first lets through, so that few single windows are
     left. The rest is grouped exactly, by 96 bits of hash. A window shared by very many
@@ -148,16 +150,37 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     either side of it, which costs less than storing them.
     """
     context = docs.sparkSession.sparkContext
+    id_hashes = lambda column: mixed(column.to_numpy().view(np.uint64))
+    # Each id counts twice, so that its counters are above one.
+    chosen = context.broadcast([sketched(firsts, LEVELS[-1], lambda: lambda batch: iter([np.repeat(id_hashes(batch.column(0)), 2)]))])
+    docs = docs.where("doc_id IS NOT NULL")
+
+    def slices(batch: pa.RecordBatch, ids: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Words]]:
+        batch = batch.filter(pa.array(estimated_repeated(id_hashes(batch.column(0)), ids)))
+        for words in word_slices(batch.column(1)):
+            yield batch.column(0).to_numpy()[words.rows], words
+
     sketches: list[Packed] = []
     for bits in LEVELS:
-        sketches.append(repeated_cells(docs.select("text"), window, bits, context.broadcast([*sketches])))
+        before = context.broadcast([*sketches])
+
+        def hashes() -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
+            ids, known = unpacked(chosen.value), unpacked(before.value)
+
+            def of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+                for _, words in slices(batch, ids):
+                    found = run_hashes(word_hashes(words), words.of, window, 0)[1]
+                    yield found[estimated_repeated(found, known)]
+
+            return of
+
+        sketches.append(sketched(docs, bits, hashes))
     packed = context.broadcast(sketches)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = unpacked(packed.value)
+        ids, known = unpacked(chosen.value), unpacked(packed.value)
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for words in word_slices(batch.column(1)):
+            for doc_ids, words in slices(batch, ids):
                 single = word_hashes(words)
                 start, hashes = run_hashes(single, words.of, window, 0)
                 some = estimated_repeated(hashes, known)
@@ -167,13 +190,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(hashes[some].view(np.int64)),
-                            pa.array(ids[words.rows.start + text]),
+                            pa.array(doc_ids[text]),
                             pa.array((check >> np.uint64(32) << np.uint64(32)).view(np.int64) + start[some] - words.of[text]),
                         ],
                         names=["hash", "doc_id", "place"],  # place: 32 more bits of hash, then the first word's position
                     )
 
-    found = docs.where("doc_id IS NOT NULL").mapInArrow(candidates, "hash long, doc_id long, place long")
+    found = docs.mapInArrow(candidates, "hash long, doc_id long, place long")
     check = F.shiftright("place", 32)
     shared = found.groupBy("hash", check.alias("check")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stage(shared.where("first < last").drop("last"), "shared")
@@ -194,9 +217,12 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     share a doc_id count as one document, whose removed places are those of any of them.
     """
     docs = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    places = repeated_windows(docs.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_of")).agg(
-        F.collect_set("at").alias("_at")
-    )
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    same = texts.select("doc_id", F.md5("text").alias("same"))
+    firsts = stage(same.groupBy("same").agg(F.min("doc_id").alias("first")), "firsts")
+    copies = same.join(firsts, "same").where("doc_id > first").select("doc_id", F.lit(WHOLE).alias("at"))
+    places = repeated_windows(texts, firsts.select("first"), window).union(copies)
+    places = places.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("at").alias("_at"))
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_sha256")]
     joined = docs.select(*columns).join(places, docs.doc_id == places._of, "left").drop("_of")
     schema = docs.select(*columns).schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
@@ -215,6 +241,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
                     if places[row]:
                         cover = np.zeros(len(start) + window + 1, np.int64)
                         first = np.array(places[row])
+                        if first.min() == WHOLE:
+                            first = np.arange(max(0, len(start) - window + 1))
                         first = first[first < len(start)]
                         cover[first] += 1
                         cover[first + window] -= 1
