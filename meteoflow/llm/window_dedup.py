@@ -17,7 +17,7 @@ from meteoflow.sinks.work import stage
 ROWS = 2
 LEVELS = (28, 26)  # log2 of the counters in a row, for the first sketch and for the one behind it
 CHUNK = 1 << 19  # bytes of a bit array that are merged together
-FLUSH = 1 << 21
+FLUSH = 1 << 19
 WHOLE = -1  # in place of a window's position: all windows of the document
 
 
@@ -156,9 +156,11 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFra
     docs = docs.where("doc_id IS NOT NULL")
 
     def slices(batch: pa.RecordBatch, ids: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Words]]:
-        batch = batch.filter(pa.array(estimated_repeated(id_hashes(batch.column(0)), ids)))
-        for words in word_slices(batch.column(1)):
-            yield batch.column(0).to_numpy()[words.rows], words
+        for low in range(0, len(batch), 512):
+            part = batch.slice(low, 512)
+            part = part.filter(pa.array(estimated_repeated(id_hashes(part.column(0)), ids)))
+            for words in word_slices(part.column(1)):
+                yield part.column(0).to_numpy()[words.rows], words
 
     sketches: list[Packed] = []
     for bits in LEVELS:
