@@ -2,19 +2,23 @@
 
 `root` is the folder that holds the job's tables as ``<root>/<name>.parquet``:
 run_specs, geocode_responses, forecast_responses, raw_hourly, observations and
-known_locations. These functions only read; the jobs that write (appends, merges,
-backfills, stream sinks) live in meteoflow.plans and meteoflow.streaming and are
-called with explicit target paths.
+known_locations. None of these tables is changed: a job that writes (an append, merge,
+backfill or stream) does so in a fresh folder under the shared work folder and returns
+what it reads back. To write to a table of your own, call the functions in
+meteoflow.plans and meteoflow.streaming with its path.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import dedup, forecast, geocoding, planning, quality, reports, runs, transform
-from meteoflow.plans import landed
+from meteoflow.plans import landed, load
 from meteoflow.plans.load import incremental_rows
 from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR
+from meteoflow.sinks.tables import append_observations
 from meteoflow.sinks.work import scratch_path
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
@@ -103,7 +107,9 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_watermarks(spark: SparkSession, root: str) -> DataFrame:
-    return runs.load_watermarks(_wh(spark, root).observations())
+    marks = f"{_run_folder(spark, 'watermarks')}/marks"
+    load.store_watermarks(spark, _wh(spark, root).path("observations"), marks)
+    return spark.read.parquet(marks)
 
 
 def incremental_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +137,9 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_weather_load(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
-    return landed.hourly_weather_load(wh.run_specs(), landed.landed_records(wh))
+    base = _run_folder(spark, "hourly-load")
+    load.load_observations(spark, root, f"{base}/observations", f"{base}/log")
+    return read_stored_or_empty(spark, f"{base}/observations")
 
 
 def dry_run_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -147,11 +154,17 @@ def incremental_weather_load(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return dedup.upsert_observations(wh.observations(), wh.raw_hourly())
+    table = f"{_run_folder(spark, 'upsert')}/observations"
+    append_observations(wh.observations(), table)
+    load.merge_batch(spark, table, wh.raw_hourly(), datetime.now(timezone.utc))
+    return read_stored_or_empty(spark, table)
 
 
 def reclassify_categories(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.reclassify_categories(_wh(spark, root).observations())
+    table = f"{_run_folder(spark, 'backfill')}/observations"
+    append_observations(_wh(spark, root).observations(), table)
+    load.backfill_labels(spark, table)
+    return read_stored_or_empty(spark, table)
 
 
 # Data quality.
@@ -265,13 +278,13 @@ def temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
 # the table the stream maintains once it has caught up.
 
 
-def _stream_base(spark: SparkSession, name: str) -> str:
+def _run_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
 def stream_observations_load(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    base = _stream_base(spark, "stream_observations_load")
+    base = _run_folder(spark, "stream_observations_load")
     run_available(
         jobs.start_forecast_load(
             spark, wh.path("forecast_responses"), landed.resolved_places(wh), wh.run_specs(),
@@ -283,7 +296,7 @@ def stream_observations_load(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_raw_transform(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    base = _stream_base(spark, "stream_raw_transform")
+    base = _run_folder(spark, "stream_raw_transform")
     for query in jobs.start_raw_transform(
         spark, wh.path("raw_hourly"), wh.run_specs(), f"{base}/observations", f"{base}/quarantine", f"{base}/checkpoint"
     ):
@@ -292,19 +305,19 @@ def stream_raw_transform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "stream_daily_summary")
+    base = _run_folder(spark, "stream_daily_summary")
     run_available(jobs.start_daily_summary(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
     return read_keyed_table(spark, f"{base}/table", ["city", "date"], DAILY_DIGEST)
 
 
 def stream_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "stream_duplicate_keys")
+    base = _run_folder(spark, "stream_duplicate_keys")
     run_available(jobs.start_duplicate_counts(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
     counts = read_keyed_table(spark, f"{base}/table", ["city", "timestamp"], KEY_COUNTS)
     return counts.where("row_count > 1")
 
 
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "stream_latest_observations")
+    base = _run_folder(spark, "stream_latest_observations")
     run_available(jobs.start_latest_observations(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
     return read_keyed_table(spark, f"{base}/table", PLACE_HOUR, OBSERVATIONS)

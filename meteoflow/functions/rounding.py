@@ -1,6 +1,7 @@
 """Exact means, sums and shares with half-away-from-zero rounding.
 
-Each value is first taken to 6 decimal places as DECIMAL(38,6). Sums stay exact in
+Each value is first taken to 6 decimal places as DECIMAL(18,6), which leaves room for
+sums over any number of rows; no reading comes near its bound. Sums stay exact in
 decimal arithmetic, and a mean is rounded with integer division (SQL ``div``) on the
 exact sum, so no rounded intermediate quotient can move a result across a tie.
 The finishing helpers take the names of aggregated columns because ``div`` is only
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO_DECIMAL = "decimal(38,6)"
+MICRO_DECIMAL = "decimal(18,6)"
 
 
 def micro(col: Column) -> Column:

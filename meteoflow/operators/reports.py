@@ -194,7 +194,7 @@ def city_overview(observations: DataFrame) -> DataFrame:
         F.max("date").alias("_last"),
         exact_sum(F.col("temperature_c")).alias("_t_sum"),
         exact_count(F.col("temperature_c")).alias("_t_n"),
-        F.max("apparent_temperature_c").alias("_a_max"),
+        F.max(micro(F.col("apparent_temperature_c"))).alias("_a_max"),
         exact_sum(F.col("precipitation")).alias("_p_sum"),
         F.count_if(F.col("is_rainy_hour")).alias("_rainy"),
     )
@@ -207,7 +207,7 @@ def city_overview(observations: DataFrame) -> DataFrame:
         F.max("_last").alias("last_date"),
         F.sum("_t_sum").alias("_t_sum"),
         F.sum("_t_n").alias("_t_n"),
-        F.max("_a_max").alias("max_apparent_c"),
+        F.max("_a_max").cast("double").alias("max_apparent_c"),
         F.sum("_p_sum").alias("_p_sum"),
         F.sum("_rainy").alias("_rainy"),
         F.min(F.struct(largest_first(F.col("_n_condition")), F.col("weather_description"))).alias("_top_condition"),
@@ -230,23 +230,20 @@ def city_overview(observations: DataFrame) -> DataFrame:
 def longest_streaks(latest: DataFrame, condition: Column, length_name: str) -> DataFrame:
     """Per place, the longest run of consecutive hours meeting `condition` (null counts as not met).
 
-    In hour order, a running count of qualifying hours grows by one with each such
-    hour, so (hour number - running count) is constant along a run of consecutive
-    qualifying hours and changes at every gap or non-qualifying hour. Other hours fall
-    in a null island of length 0, which keeps places without any run in the result
-    (length 0, start null). The window is partitioned by place and both aggregations
-    reuse that partitioning. `latest` must hold at most one row per place and hour,
-    so a window partition is bounded by the covered time span.
+    A new run begins with each qualifying hour whose predecessor doesn't qualify or lies
+    at any other distance than one hour; the running number of beginnings names the runs.
+    Other hours fall in a null island of length 0, which keeps places without any run in
+    the result (length 0, start null). The window is partitioned by place and both
+    aggregations reuse that partitioning. `latest` must hold at most one row per place
+    and hour, so a window partition is bounded by the covered time span.
     """
     met = F.coalesce(condition, F.lit(False))
-    upto = Window.partitionBy(*PLACE).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    islands = latest.select(*PLACE, "timestamp", met.alias("_met")).withColumn(
-        "_island",
-        F.when(
-            F.col("_met"),
-            ntz_epoch_micros(F.col("timestamp")) - F.sum(F.col("_met").cast("bigint")).over(upto) * F.lit(MICROS_PER_HOUR),
-        ),
-    )
+    order = Window.partitionBy(*PLACE).orderBy("timestamp")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = latest.select(*PLACE, "timestamp", met.alias("_met"), ntz_epoch_micros(F.col("timestamp")).alias("_at"))
+    follows = F.lag("_met").over(order) & (F.col("_at") - F.lag("_at").over(order) == MICROS_PER_HOUR)
+    begun = hours.withColumn("_new", (F.col("_met") & ~F.coalesce(follows, F.lit(False))).cast("int"))
+    islands = begun.withColumn("_island", F.when(F.col("_met"), F.sum("_new").over(upto)))
     streaks = islands.groupBy(*PLACE, "_island").agg(
         F.count_if("_met").alias(length_name),
         F.min(F.when(F.col("_met"), F.col("timestamp"))).alias("streak_start"),

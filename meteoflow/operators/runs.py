@@ -47,7 +47,7 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
     """Each plan entry that yielded no data, with the first failing check as its reason.
 
     Checks in order: no geocoding response, a failed call, no results, an unusable
-    first hit (or a body that is not a JSON object); then, only for entries with a
+    first hit (or a body that is not JSON); then, only for entries with a
     forecast response: a failed call, no hourly block, an empty time array.
     """
     geo = with_parsed_json(_newest_response(geocode_responses, ["status", "body"]), "body", GEOCODE_BODY, "_g").select(
@@ -55,7 +55,7 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
         F.lit(True).alias("_geo"),
         F.col("status").alias("_g_status"),
         F.col("body").isNull().alias("_g_nobody"),
-        F.json_object_keys(F.col("body")).isNotNull().alias("_g_object"),
+        (F.json_object_keys("body").isNotNull() | F.json_array_length("body").isNotNull()).alias("_g_json"),
         F.col("_g.results").alias("_results"),
     )
     fc = with_parsed_json(_newest_response(forecast_responses, ["status", "body"]), "body", HOURLY_BODY, "_f").select(
@@ -75,7 +75,7 @@ def skipped_cities(plan: DataFrame, geocode_responses: DataFrame, forecast_respo
     reason = (
         F.when(F.col("_geo").isNull(), F.lit("no_response"))
         .when(F.coalesce(F.col("_g_status") != 200, F.lit(True)) | F.col("_g_nobody"), F.lit("geocode_failed"))
-        .when(~F.col("_g_object"), F.lit("bad_hit"))
+        .when(~F.col("_g_json"), F.lit("bad_hit"))
         .when(F.coalesce(F.size(F.col("_results")), F.lit(0)) == 0, F.lit("no_results"))
         .when(~F.coalesce(usable_hit, F.lit(False)), F.lit("bad_hit"))
         .when(F.col("_fc").isNull(), F.lit(None))

@@ -26,6 +26,7 @@ from meteoflow.operators.planning import forecast_requests, geocode_requests, ho
 from meteoflow.plans.load import LoadReport, load_observations, write_dry_run_previews
 from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, RAW_HOURLY, RUN_SPECS
 from meteoflow.sinks.files import exists
+from meteoflow.sinks.work import work_dir
 from meteoflow.sources.http import Transport, fetch_with_retry, urllib_transport
 from meteoflow.sources.tables import table_path
 
@@ -74,6 +75,7 @@ def run_live(
     Runs whose run_id is already landed are not fetched or landed again; calling
     this again with the same runs only resumes their load.
     """
+    work_dir(spark)  # readies checkpoints
     specs_path = table_path(landing_root, "run_specs")
     if exists(spark, specs_path):
         landed_ids = spark.read.schema(RUN_SPECS).parquet(specs_path).select("run_id")
@@ -116,9 +118,11 @@ def run_live(
         spark.createDataFrame([], RAW_HOURLY).write.parquet(raw_path)
 
     report = load_observations(spark, landing_root, observations_path, log_path)
+    outcomes = report.summary.select("run_id", (F.col("rows_fetched") > 0).alias("fetched"))
     if preview_root:
-        write_dry_run_previews(spark, landing_root, preview_root)
-    this_batch = report.summary.join(batch, "run_id", "left_semi")
-    if not this_batch.isEmpty() and this_batch.where(F.col("rows_fetched") > 0).isEmpty():
-        raise NothingFetched("no run of the batch fetched any record; nothing was appended")
+        previews = write_dry_run_previews(spark, landing_root, preview_root)
+        outcomes = outcomes.union(previews.select("run_id", F.col("outcome") == "ok"))
+    outcomes = outcomes.join(batch, "run_id", "left_semi")
+    if not outcomes.isEmpty() and outcomes.where("fetched").isEmpty():
+        raise NothingFetched("no run of the batch fetched any record; nothing was appended or previewed")
     return report

@@ -31,7 +31,8 @@ from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_ro
 from meteoflow.plans.landed import dry_run_preview, landed_records, run_rows
 from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, replace_table
+from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, finish_replacement, replace_table
+from meteoflow.sinks.work import stage, work_dir
 from meteoflow.sources.tables import Warehouse, scan_observations
 
 LOG_SCHEMA = T.StructType(
@@ -83,6 +84,7 @@ class LoadLog:
 
 
 def _table_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    finish_replacement(spark, path)
     if exists(spark, path):
         return scan_observations(spark, path)
     return spark.createDataFrame([], OBSERVATIONS).select(*OBSERVATION_COLUMNS)
@@ -127,8 +129,9 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
 
     Runs without any record are logged as failed and write nothing; other runs still
     load. The table is partitioned by date. Counts are computed before the append.
-    The batch's raw records are checkpointed once to the shared work folder.
+    The batch's raw records are written once to the shared work folder.
     """
+    work_dir(spark)  # readies checkpoints
     wh = Warehouse(spark, landed_root)
     log = LoadLog(spark, log_path)
     table = _table_or_empty(spark, table_path)
@@ -136,7 +139,8 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
     # The batch's raw records feed four results (counts, null audit, dropped rows and
     # the append); materialising them once keeps the landed bodies to one parse.
-    records = landed_records(wh).join(runs.select("run_id"), "run_id", "left_semi").checkpoint(eager=True)
+    records = landed_records(wh).join(runs.select("run_id"), "run_id", "left_semi")
+    records = stage(records, "records")
     summary = load_summary(runs, records, table).checkpoint(eager=True)
     dropped = bad_timestamp_counts(records).checkpoint(eager=True)
     audit = null_audit(records).checkpoint(eager=True)
@@ -210,9 +214,11 @@ def load_incremental(
     are recomputed from the table itself: rows that did reach the table then raise
     the watermark and are not appended again. Returns the stored watermarks.
     """
+    work_dir(spark)  # readies checkpoints
     wh = Warehouse(spark, landed_root)
     log = LoadLog(spark, log_path)
     table = _table_or_empty(spark, table_path)
+    finish_replacement(spark, watermarks_path)
     recovering = not log.unfinished_runs().isEmpty()
     if recovering or not exists(spark, watermarks_path):
         marks = load_watermarks(table)
@@ -220,8 +226,10 @@ def load_incremental(
         marks = spark.read.parquet(watermarks_path)
     _recover(log, table)
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
-    kept = incremental_rows(runs, landed_records(wh), marks).checkpoint(eager=True)
-    log.write(_rows_at(table, runs.select("run_id", "started_at")), "started")
+    kept = stage(incremental_rows(runs, landed_records(wh), marks), "kept")
+    loading = runs.select("run_id", "started_at")
+    expected = _rows_at(kept, loading).select("run_id", F.col("prior_rows").alias("rows"))
+    log.write(_rows_at(table, loading).join(expected, "run_id"), "started")
     append_observations(kept, table_path)
     advanced = (
         marks.unionByName(load_watermarks(kept))
@@ -232,8 +240,7 @@ def load_incremental(
             F.sum("rows").cast("bigint").alias("rows"),
         )
     )
-    fingerprint = runs.agg(F.bit_xor(F.xxhash64("run_id")).alias("x"), F.count(F.lit(1)).alias("n")).first()
-    replace_table(advanced, watermarks_path, token=f"watermarks|{fingerprint.x}|{fingerprint.n}")
+    replace_table(spark, watermarks_path, lambda: advanced)
     log.write(runs.select("run_id", "started_at"), "appended")
     return spark.read.parquet(watermarks_path)
 
@@ -256,42 +263,41 @@ def merge_batch(
     is neither read nor rewritten. The batch's distinct dates, bounded by its
     calendar span, are the partition filter.
 
-    Safe to re-run: the same batch and ingested_at give the same table, and a stop
-    during the overwrite is finished by re-running with the same arguments.
+    Safe to re-run at any time, also after other batches: the batch is merged into the
+    table as it then is, and a stop during the overwrite is finished first.
     """
-    table = _table_or_empty(spark, table_path)
-    batch = transform_observations(raw, ingested_at).checkpoint(eager=True)
-    if only_touched_partitions:
-        dates = [r.date for r in batch.select("date").distinct().collect()]
-        if not dates:
-            return
-        table = table.where(F.col("date").isin(dates))
-    merged = latest_observations(table.unionByName(batch))
-    replace_table(
-        merged,
-        table_path,
-        token=f"merge|{ingested_at.isoformat()}|{only_touched_partitions}",
-        partition_by=["date"],
-        only_written_partitions=only_touched_partitions,
-    )
+    batch = stage(transform_observations(raw, ingested_at), "batch")
+    dates = [r.date for r in batch.select("date").distinct().collect()] if only_touched_partitions else []
+    if only_touched_partitions and not dates:
+        return
+
+    def merged() -> DataFrame:
+        table = _table_or_empty(spark, table_path)
+        if only_touched_partitions:
+            table = table.where(F.col("date").isin(dates))
+        return latest_observations(table.unionByName(batch))
 
+    replace_table(spark, table_path, merged, partition_by=["date"], only_written_partitions=only_touched_partitions)
 
-def backfill_labels(spark: SparkSession, table_path: str, token: str = "labels") -> None:
+
+def backfill_labels(spark: SparkSession, table_path: str) -> None:
     """Rewrite the stored table with labels recomputed from each row's readings."""
-    fixed = reclassify_categories(scan_observations(spark, table_path))
-    replace_table(fixed, table_path, token=f"backfill|{token}", partition_by=["date"])
+    replace_table(spark, table_path, lambda: reclassify_categories(scan_observations(spark, table_path)), partition_by=["date"])
 
 
-def refresh_cache(spark: SparkSession, cache_path: str, geocode_responses: DataFrame, token: str) -> None:
+def refresh_cache(spark: SparkSession, cache_path: str, geocode_responses: DataFrame) -> None:
     """Replace the location cache with the cache merged with fresh geocoding results."""
     from meteoflow.schemas import KNOWN_LOCATIONS
 
-    cache = (
-        spark.read.schema(KNOWN_LOCATIONS).parquet(cache_path)
-        if exists(spark, cache_path)
-        else spark.createDataFrame([], KNOWN_LOCATIONS)
-    )
-    replace_table(refresh_location_cache(cache, geocode_responses), cache_path, token=f"cache|{token}")
+    def refreshed() -> DataFrame:
+        cache = (
+            spark.read.schema(KNOWN_LOCATIONS).parquet(cache_path)
+            if exists(spark, cache_path)
+            else spark.createDataFrame([], KNOWN_LOCATIONS)
+        )
+        return refresh_location_cache(cache, geocode_responses)
+
+    replace_table(spark, cache_path, refreshed)
 
 
 def store_watermarks(spark: SparkSession, table_path: str, watermarks_path: str) -> None:

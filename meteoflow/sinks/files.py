@@ -19,3 +19,27 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished its job commit (the _SUCCESS marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, oldest first; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [s.getPath().getName() for s in sorted(found, key=lambda s: (s.getModificationTime(), s.getPath().getName()))]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made earlier in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

@@ -9,6 +9,7 @@ plan would call the service again.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 from datetime import datetime, timezone
@@ -52,7 +53,7 @@ def urllib_transport(request: dict, timeout: float) -> Reply:
             return Reply(resp.status, resp.read().decode("utf-8"))
     except urllib.error.HTTPError as err:
         return Reply(err.code, None)
-    except (urllib.error.URLError, TimeoutError, ConnectionError, OSError) as err:
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, ConnectionError, OSError) as err:
         raise TransientError(str(err)) from err
     except ValueError as err:
         raise RequestError(str(err)) from err

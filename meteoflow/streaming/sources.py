@@ -10,19 +10,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions.ordering import first_per_key, largest_first
+from meteoflow.sinks.files import is_file
 
 BATCH_COLUMN = "batch_id"
 
 
-def landing_glob(path: str) -> str:
-    """A glob naming exactly `path`.
+def watchable(spark: SparkSession, path: str) -> str:
+    """What Spark's file stream source should watch for `path`.
 
-    Spark's file stream source watches a folder or a glob; a one-name glob lets it
-    watch a single landed file as well as a folder of landed files.
+    A folder is watched as it is, so that folders of partitions in it are understood. A
+    single file is named by a glob, as the source takes only folders and globs.
     """
     path = path.rstrip("/")
     parent, _, name = path.rpartition("/")
-    return f"{parent}/{{{name}}}"
+    return f"{parent}/{{{name}}}" if is_file(spark, path) else path
 
 
 def read_landed_stream(
@@ -32,7 +33,7 @@ def read_landed_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_glob(path)).select(*schema.fieldNames())
+    return reader.parquet(watchable(spark, path)).select(*schema.fieldNames())
 
 
 class KeyedBatchSink:

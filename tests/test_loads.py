@@ -174,7 +174,7 @@ def test_refresh_cache_replaces_table(spark, landing, scratch):
     cache = f"{scratch}/cache"
     wh = Warehouse(spark, landing)
     wh.known_locations().write.parquet(cache)
-    load.refresh_cache(spark, cache, wh.geocode_responses(), token="t1")
+    load.refresh_cache(spark, cache, wh.geocode_responses())
     got = spark.read.parquet(cache)
     assert got.count() == got.select("query").distinct().count()
     assert got.count() >= wh.known_locations().select("query").distinct().count() - 5
@@ -199,17 +199,52 @@ def test_stored_table_reads_with_the_declared_schema(spark, data_dir, scratch):
     assert all(f.nullable for f in stored.schema.fields)
 
 
-def test_replace_finishes_from_the_staged_result(spark, scratch):
-    from meteoflow.sinks.tables import replace_table
+def test_replacements_start_from_the_current_table(spark, scratch):
+    from meteoflow.sinks.files import children
+    from meteoflow.sinks.tables import _attempts, replace_table
 
     target = f"{scratch}/table"
     spark.range(3).write.parquet(target)
-    replace_table(spark.read.parquet(target).selectExpr("id * 10 AS id"), target, token="t")
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20]
-    # A re-run with the same token repeats the overwrite from the staged result
-    # instead of recomputing it from the (already replaced) table.
-    replace_table(spark.read.parquet(target).selectExpr("id + 1 AS id"), target, token="t")
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20]
+    tenfold = lambda: spark.read.parquet(target).selectExpr("id * 10 AS id")
+    replace_table(spark, target, tenfold)
+    spark.range(5, 7).write.mode("append").parquet(target)
+    replace_table(spark, target, tenfold)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 50, 60, 100, 200]
+    assert children(spark, _attempts(spark, target)) == []
+
+
+def test_a_staged_replacement_is_finished_first(spark, scratch, monkeypatch):
+    from meteoflow.sinks import tables
+
+    target = f"{scratch}/table"
+    spark.range(3).write.parquet(target)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "_swap", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            tables.replace_table(spark, target, lambda: spark.read.parquet(target).selectExpr("id + 100 AS id"))
+    tables.finish_replacement(spark, target)
+    tables.finish_replacement(spark, target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [100, 101, 102]
+
+
+def test_backfill_and_merges_keep_later_rows(spark, data_dir, scratch):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    table = f"{scratch}/observations"
+    stored = wh.observations().limit(200)
+    for _ in range(2):
+        load.append_observations(stored, table)
+        load.backfill_labels(spark, table)
+    assert spark.read.parquet(table).count() == 400
+
+    raw = wh.raw_hourly().where("try_to_timestamp(timestamp) IS NOT NULL")
+    one, two = raw.where("run_id % 2 = 0"), raw.where("run_id % 2 = 1")
+    merged = f"{scratch}/merged"
+    first, second = datetime(2026, 6, 1, tzinfo=timezone.utc), datetime(2026, 6, 2, tzinfo=timezone.utc)
+    load.merge_batch(spark, merged, one, first)
+    load.merge_batch(spark, merged, two, second)
+    after = spark.read.parquet(merged).count()
+    load.merge_batch(spark, merged, one, first)
+    assert spark.read.parquet(merged).count() == after
 
 
 def test_work_folder_comes_from_the_session(spark):

@@ -55,3 +55,10 @@ def test_reloaded_hours_count_once(spark):
 def test_heat_streak_threshold_and_missing_readings(spark):
     obs = series(spark, "hot", [False] * 6, apparent=[33.0, 32.0, 31.9, 40.0, None, 35.0])
     assert result(heat_streaks(obs)) == {"hot": (2, T0)}
+
+
+def test_half_hours_do_not_lengthen_a_run(spark):
+    rows = series(spark, "half", [True, None, True]).collect()
+    half = rows[0].asDict() | {"timestamp": T0 + timedelta(minutes=30)}
+    obs = spark.createDataFrame([*rows, tuple(half.values())], OBSERVATIONS)
+    assert result(rainy_streaks(obs)) == {"half": (1, T0)}
