@@ -1,8 +1,8 @@
 """One function per job and report, each taking (spark, root) and returning a DataFrame.
 
 `root` is the folder that holds the job's tables as ``<root>/<name>.parquet``:
-run_specs, geocode_responses, forecast_responses, raw_hourly, observations and
-known_locations. None of these tables is changed: a job that writes (an append, merge,
+run_specs, geocode_responses, forecast_responses, raw_hourly, observations,
+known_locations and load_log. None of these tables is changed: a job that writes (an append, merge,
 backfill or stream) does so in a fresh folder under the shared work folder and returns
 what it reads back. To write to a table of your own, call the functions in
 meteoflow.plans and meteoflow.streaming with its path.
@@ -210,6 +210,14 @@ def reload_overlap(spark: SparkSession, root: str) -> DataFrame:
     return quality.reload_overlap(_wh(spark, root).observations())
 
 
+def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.forecast_revisions(_wh(spark, root).observations())
+
+
+def load_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    return runs.load_run_audit(load_summary(spark, root), _wh(spark, root).load_log())
+
+
 def approx_distinct_hours(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_distinct_hours(_wh(spark, root).observations())
 

@@ -133,3 +133,35 @@ def load_watermarks(observations: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def load_run_audit(summary: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Attempts, outcome and seconds per phase of every run in `summary`, next to its row counts.
+
+    Log entries that landed twice count once; the order is logged_at, then entry_id. The
+    phases are timed within the last attempt, which begins at the last 'started' entry,
+    and there the first entry of a phase counts. A run that completed after a restart is
+    'recovered'; one without a 'completed' entry in its last attempt is 'unfinished'.
+    """
+    log = load_log.select("entry_id", "run_id", "phase", "logged_at").dropDuplicates(["entry_id"])
+    order = F.struct("logged_at", "entry_id")
+    last_start = F.max(F.when(F.col("phase") == "started", order)).over(Window.partitionBy("run_id"))
+    marked = log.withColumn("_last", F.coalesce(order >= last_start, F.lit(False)))
+    first = lambda phase: F.min(F.when(F.col("_last") & (F.col("phase") == phase), F.col("logged_at")))
+    phases = ["started", "fetched", "transformed", "loaded", "completed"]
+    runs = marked.groupBy("run_id").agg(
+        F.count_if(F.col("phase") == "started").alias("attempts"),
+        F.min(F.when(F.col("phase") == "started", F.col("logged_at"))).alias("first_started_at"),
+        F.max_by("phase", order).alias("last_phase"),
+        *[first(phase).alias(f"_{phase}") for phase in phases],
+    )
+    seconds = lambda a, b: (F.unix_micros(f"_{b}") - F.unix_micros(f"_{a}")) / 1e6
+    attempts = F.coalesce("attempts", F.lit(0)).cast("bigint")
+    done = F.when(attempts > 1, "recovered").otherwise("completed")
+    return summary.join(runs, "run_id", "left").select(
+        "run_id", attempts.alias("attempts"), "first_started_at", F.col("_completed").alias("completed_at"),
+        seconds("started", "fetched").alias("fetch_s"), seconds("fetched", "transformed").alias("transform_s"),
+        seconds("transformed", "loaded").alias("load_s"), "last_phase",
+        F.when(F.col("_completed").isNotNull(), done).otherwise("unfinished").alias("outcome"),
+        "rows_fetched", "rows_transformed", "table_rows_after",
+    )

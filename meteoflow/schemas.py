@@ -101,7 +101,10 @@ HOURLY_BODY = T.StructType(
     ]
 )
 
+LOAD_LOG = _schema("entry_id BIGINT, run_id BIGINT, phase STRING, logged_at TIMESTAMP, message STRING")
+
 TABLES = {
+    "load_log": LOAD_LOG,
     "run_specs": RUN_SPECS,
     "geocode_responses": GEOCODE_RESPONSES,
     "forecast_responses": FORECAST_RESPONSES,

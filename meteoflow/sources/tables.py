@@ -73,3 +73,6 @@ class Warehouse:
 
     def known_locations(self) -> DataFrame:
         return read_table(self.spark, self.root, "known_locations")
+
+    def load_log(self) -> DataFrame:
+        return read_table(self.spark, self.root, "load_log")
