@@ -74,16 +74,11 @@ def daily_summary(observations: DataFrame, as_of: date | None = None) -> DataFra
 def daily_summary_latest(observations: DataFrame, as_of: date | None = None) -> DataFrame:
     """daily_summary over the newest row of each place and hour, so re-loaded hours count once.
 
-    Only place-hours with some row in the window can win it, so the dedup runs on the
-    rows of those keys alone: the recent keys are found with a partition-pruned scan
-    and semi-joined back, instead of deduplicating the whole table.
+    All rows of a place and hour carry the date of that hour, so the window is applied
+    before the dedup and becomes a partition filter on a table partitioned by date.
     """
-    as_of = as_of or _today_utc()
-    bound = F.date_sub(F.lit(as_of), RECENT_DAYS)
-    recent_keys = observations.where(F.col("date") >= bound).select(*PLACE_HOUR)
-    candidates = observations.join(recent_keys, PLACE_HOUR, "left_semi")
-    newest = latest_observations(candidates).where(F.col("date") >= bound)
-    return _digest(newest, ["city", "date"]).orderBy(F.desc("date"), "city")
+    recent = observations.where(F.col("date") >= F.date_sub(F.lit(as_of or _today_utc()), RECENT_DAYS))
+    return _digest(latest_observations(recent), ["city", "date"]).orderBy(F.desc("date"), "city")
 
 
 HOTTEST_TIES = ["timestamp", "temperature_c", "feels_like_delta", "heat_index_category", "relative_humidity_pct"]
