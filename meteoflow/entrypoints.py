@@ -13,12 +13,13 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoflow.operators import dedup, forecast, geocoding, planning, quality, reports, runs, transform
+from meteoflow.operators import dedup, forecast, geocoding, instants, planning, quality, reports, runs, transform
 from meteoflow.plans import landed, load
-from meteoflow.plans.load import incremental_rows
-from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR
-from meteoflow.sinks.tables import append_observations
+from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
+from meteoflow.sinks import catalog
+from meteoflow.sinks.tables import append_observations, read_csv_preview
 from meteoflow.sinks.work import scratch_path
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
@@ -57,7 +58,10 @@ def geocode_cache_misses(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_location_cache(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return geocoding.refresh_location_cache(wh.known_locations(), wh.geocode_responses())
+    cache = f"{_run_folder(spark, 'cache')}/known_locations"
+    wh.known_locations().write.parquet(cache)
+    load.refresh_cache(spark, cache, wh.geocode_responses())
+    return spark.read.parquet(cache)
 
 
 def geocode_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +133,9 @@ def transform_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_timestamp_rows(spark: SparkSession, root: str) -> DataFrame:
-    return transform.bad_timestamp_rows(_wh(spark, root).raw_hourly())
+    quarantine = f"{_run_folder(spark, 'quarantine')}/records"
+    load.quarantine_bad_timestamps(_wh(spark, root).raw_hourly(), quarantine)
+    return load.read_quarantine(spark, quarantine)
 
 
 def null_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -143,13 +149,16 @@ def hourly_weather_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dry_run_preview(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
-    return landed.dry_run_preview(wh.run_specs(), landed.landed_records(wh))
+    preview = f"{_run_folder(spark, 'preview')}/runs"
+    load.write_dry_run_previews(spark, root, preview)
+    return read_csv_preview(spark, preview, with_run_id=True)
 
 
 def incremental_weather_load(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
-    return incremental_rows(wh.run_specs(), landed.landed_records(wh), runs.load_watermarks(wh.observations()))
+    base = _run_folder(spark, "incremental-load")
+    load.store_watermarks(spark, _wh(spark, root).path("observations"), f"{base}/marks")
+    load.load_incremental(spark, root, f"{base}/observations", f"{base}/marks", f"{base}/log")
+    return read_stored_or_empty(spark, f"{base}/observations")
 
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +169,27 @@ def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     return read_stored_or_empty(spark, table)
 
 
+def backfill_missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    table = f"{_run_folder(spark, 'missing-hours')}/observations"
+    append_observations(_wh(spark, root).observations(), table)
+    filled_at = load.fill_missing_hours(spark, root, table)
+    return read_stored_or_empty(spark, table).where(F.col("ingested_at") == F.lit(filled_at))
+
+
+def unify_city_names(spark: SparkSession, root: str) -> DataFrame:
+    table = f"{_run_folder(spark, 'names')}/observations"
+    append_observations(_wh(spark, root).observations(), table)
+    load.unify_stored_names(spark, table)
+    return read_stored_or_empty(spark, table)
+
+
+def publish_observations(spark: SparkSession, root: str, database: str = "weather", table: str | None = None) -> DataFrame:
+    """Publish the observations under a new name, by default one not used before, and describe the table."""
+    folder = _run_folder(spark, "published")
+    name = catalog.publish_observations(_wh(spark, root).observations(), database, table or f"observations_{folder[-32:]}", folder)
+    return catalog.data_dictionary(catalog.named_observations(spark, name))
+
+
 def reclassify_categories(spark: SparkSession, root: str) -> DataFrame:
     table = f"{_run_folder(spark, 'backfill')}/observations"
     append_observations(_wh(spark, root).observations(), table)
@@ -174,6 +204,11 @@ def latest_observations(spark: SparkSession, root: str) -> DataFrame:
     return dedup.latest_observations(_wh(spark, root).observations())
 
 
+def observations_in_utc(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return instants.observations_in_utc(wh.observations(), wh.forecast_responses())
+
+
 def category_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return dedup.category_mismatches(_wh(spark, root).observations())
 
@@ -325,6 +360,12 @@ def stream_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return counts.where("row_count > 1")
 
 
+def stream_heat_alerts(spark: SparkSession, root: str) -> DataFrame:
+    base = _run_folder(spark, "stream_heat_alerts")
+    run_available(jobs.start_heat_alerts(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    return read_keyed_table(spark, f"{base}/table", [*PLACE, "date"], HEAT_ALERTS)
+
+
 def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
     base = _run_folder(spark, "stream_latest_observations")
     run_available(jobs.start_latest_observations(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))

@@ -11,9 +11,13 @@ from meteoflow.schemas import HOURLY_BODY
 from meteoflow.vocab import HOURLY_VARIABLES
 
 
-def hourly_arrays(body: F.Column) -> F.Column:
-    """The body's ``hourly`` struct of text arrays (null when absent, JSON null or not JSON)."""
-    return F.from_json(body, HOURLY_BODY)["hourly"]
+# From the end of the last match on: whole strings and all else that isn't a number, then a number.
+_NEXT_NUMBER = r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def with_numbers_as_text(body: F.Column) -> F.Column:
+    """JSON text with each number put in quotes, so that parsing keeps it as written (1.10, 1e1, long ones)."""
+    return F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
 
 
 def flatten_bodies(responses: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -24,7 +28,9 @@ def flatten_bodies(responses: DataFrame, resolved: DataFrame) -> DataFrame:
     at response grain, before the explode multiplies the rows.
     """
     parsed = (
-        with_parsed_json(responses.select("response_id", "run_id", "position", "body"), "body", HOURLY_BODY, "_parsed")
+        with_parsed_json(
+            responses.select("response_id", "run_id", "position", with_numbers_as_text(F.col("body")).alias("body")), "body", HOURLY_BODY, "_parsed"
+        )
         .select("response_id", "run_id", "position", F.col("_parsed.hourly").alias("h"))
         .where(F.size(F.col("h.time")) > 0)
     )

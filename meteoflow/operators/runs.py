@@ -102,8 +102,9 @@ def fetch_status_summary(geocode_responses: DataFrame, forecast_responses: DataF
 def load_summary(run_specs: DataFrame, records: DataFrame, observations: DataFrame) -> DataFrame:
     """Per non-dry run: records fetched, records kept, and the table's row count after its append.
 
-    Runs append in order of started_at (ties by run_id) on top of the current table;
-    the running total is a window over runs, which are few next to rows.
+    Runs append in order of started_at (ties by run_id) on top of the current table. The
+    running total is a sum over the days before, of which a calendar holds few, and a
+    sum over the runs of the same day.
     """
     counts = records.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_fetched"),
@@ -117,12 +118,16 @@ def load_summary(run_specs: DataFrame, records: DataFrame, observations: DataFra
         F.coalesce(F.col("rows_transformed"), F.lit(0)).cast("bigint").alias("rows_transformed"),
     )
     stored = observations.select(F.count(F.lit(1))).scalar()
-    upto = Window.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return runs.select(
+    runs = runs.withColumn("_day", F.floor(F.unix_seconds("started_at") / 86_400))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy("_day").agg(F.sum("rows_transformed").alias("_rows"))
+    days = days.select(F.col("_day").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy("_day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.join(days, F.col("_day").eqNullSafe(F.col("_of"))).select(
         "run_id",
         "rows_fetched",
         "rows_transformed",
-        (stored + F.sum("rows_transformed").over(upto)).cast("bigint").alias("table_rows_after"),
+        (stored + F.col("_before") + F.sum("rows_transformed").over(upto)).cast("bigint").alias("table_rows_after"),
     )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.operators.dedup import latest_observations
 from meteoflow.operators.forecast import flatten_hourly
 from meteoflow.operators.geocoding import geocode_locations, resolved_entries
 from meteoflow.operators.ingest import ingest_cities
 from meteoflow.operators.transform import transform_observations
+from meteoflow.schemas import PLACE_HOUR
 from meteoflow.sources.tables import Warehouse
 
 
@@ -35,6 +37,15 @@ def hourly_weather_load(run_specs: DataFrame, records: DataFrame) -> DataFrame:
     return run_rows(run_specs, records, dry_run=False)
 
 
+def missing_hours(observations: DataFrame, landed: DataFrame) -> DataFrame:
+    """Landed rows (as a load would append them) for hours that are stored without a temperature or not at all.
+
+    One row per place and hour, the newest run's.
+    """
+    known = observations.where(F.col("temperature_c").isNotNull()).select(*PLACE_HOUR)
+    return latest_observations(landed.where(F.col("temperature_c").isNotNull()).join(known, PLACE_HOUR, "left_anti"))
+
+
 def dry_run_preview(run_specs: DataFrame, records: DataFrame) -> DataFrame:
     """The rows each dry run would have appended, with its run_id, for the CSV preview."""
     return run_rows(run_specs, records, dry_run=True, keep=("run_id",))

@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 
 from meteoflow.operators.dedup import latest_observations, reclassify_categories
 from meteoflow.operators.geocoding import refresh_location_cache
+from meteoflow.operators.quality import unify_city_names
 from meteoflow.operators.runs import load_summary, load_watermarks
 from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_rows, null_audit, transform_observations
-from meteoflow.plans.landed import dry_run_preview, landed_records, run_rows
-from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE
+from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, missing_hours, run_rows
+from meteoflow.schemas import KNOWN_LOCATIONS, OBSERVATION_COLUMNS, OBSERVATIONS, PLACE, RAW_HOURLY
 from meteoflow.sinks.files import exists
 from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, finish_replacement, replace_table
 from meteoflow.sinks.work import stage, work_dir
@@ -186,10 +187,16 @@ def incremental_rows(run_specs: DataFrame, records: DataFrame, watermarks: DataF
     for its place: a dropped row can never raise the watermark, so the sequential
     rule equals this running maximum. The window runs over (place, run) groups.
     """
-    # Both the per-run maxima and the final filter read the rows; ending them in an
-    # exchange lets the two readers share one shuffle, so the landed records are
-    # parsed once. The exchange is on (place, run), which the join below also needs.
-    rows = run_rows(run_specs, records, dry_run=False, keep=("run_id",)).repartition(*PLACE, "run_id")
+    return newer_rows(run_rows(run_specs, records, dry_run=False, keep=("run_id",)), run_specs, watermarks)
+
+
+def newer_rows(rows: DataFrame, run_specs: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """The rows (run_id and the stored columns) later than what their place held before their run.
+
+    Both the per-run maxima and the final filter read the rows, which are therefore
+    written once; the join on (place, run) is free to split a place with very many rows.
+    """
+    rows = stage(rows, "rows")
     runs = run_specs.select("run_id", "started_at")
     per_run = rows.groupBy(*PLACE, "run_id").agg(F.max("timestamp").alias("_run_max")).join(runs, "run_id")
     earlier = Window.partitionBy(*PLACE).orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -285,10 +292,27 @@ def backfill_labels(spark: SparkSession, table_path: str) -> None:
     replace_table(spark, table_path, lambda: reclassify_categories(scan_observations(spark, table_path)), partition_by=["date"])
 
 
+def unify_stored_names(spark: SparkSession, table_path: str) -> None:
+    """Rewrite the stored table with one spelling per city name."""
+    replace_table(spark, table_path, lambda: unify_city_names(scan_observations(spark, table_path)), partition_by=["date"])
+
+
+def fill_missing_hours(spark: SparkSession, landed_root: str, table_path: str) -> datetime:
+    """Append landed hours that the stored table lacks or holds without a temperature; returns the instant they carry.
+
+    Hours already filled are no longer missing, so a repeated or restarted call appends
+    only what is left.
+    """
+    now = datetime.now(timezone.utc)
+    wh = Warehouse(spark, landed_root)
+    landed = hourly_weather_load(wh.run_specs(), landed_records(wh))
+    rows = missing_hours(_table_or_empty(spark, table_path), landed).withColumn("ingested_at", F.lit(now).cast("timestamp"))
+    append_observations(stage(rows, "missing"), table_path)
+    return now
+
+
 def refresh_cache(spark: SparkSession, cache_path: str, geocode_responses: DataFrame) -> None:
     """Replace the location cache with the cache merged with fresh geocoding results."""
-    from meteoflow.schemas import KNOWN_LOCATIONS
-
     def refreshed() -> DataFrame:
         cache = (
             spark.read.schema(KNOWN_LOCATIONS).parquet(cache_path)
@@ -306,8 +330,16 @@ def store_watermarks(spark: SparkSession, table_path: str, watermarks_path: str)
 
 
 def quarantine_bad_timestamps(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Append the records with an unparseable timestamp to a quarantine table; return counts per run."""
-    bad = bad_timestamp_rows(raw)
-    bad.write.mode("append").parquet(quarantine_path)
-    return raw.sparkSession.read.parquet(quarantine_path).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Write the records with an unparseable timestamp to a quarantine table; return its counts per run.
+
+    The table is partitioned by run, and a repeated call replaces the runs it writes.
+    """
+    bad = bad_timestamp_rows(raw).hint("rebalance", "run_id")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(quarantine_path)
+    return read_quarantine(raw.sparkSession, quarantine_path).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined records, in the raw layout."""
+    return spark.read.schema(RAW_HOURLY).parquet(quarantine_path).select(*RAW_HOURLY.fieldNames())
 

@@ -120,3 +120,7 @@ DAILY_DIGEST = _schema(
     "rainy_hours BIGINT, avg_windspeed_kmh DOUBLE"
 )
 KEY_COUNTS = _schema("city STRING, timestamp TIMESTAMP_NTZ, row_count BIGINT")
+HEAT_ALERTS = _schema(
+    "city STRING, latitude DOUBLE, longitude DOUBLE, date DATE, first_hour TIMESTAMP_NTZ, "
+    "danger_hours BIGINT, peak_apparent_c DOUBLE"
+)

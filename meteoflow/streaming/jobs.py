@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoflow.functions.labels import heat_index_category
 from meteoflow.functions.ordering import first_per_key, newest_first
 from meteoflow.operators.dedup import TIE_COLUMNS
 from meteoflow.operators.forecast import flatten_bodies
@@ -23,6 +24,7 @@ from meteoflow.schemas import (
     FORECAST_RESPONSES,
     OBSERVATION_COLUMNS,
     OBSERVATIONS,
+    PLACE,
     PLACE_HOUR,
     RAW_COLUMNS,
     RAW_HOURLY,
@@ -160,6 +162,30 @@ def start_duplicate_counts(
     return _start_keyed(counts, table_path, checkpoint, available_now)
 
 
+def start_heat_alerts(
+    spark: SparkSession,
+    observations_path: str,
+    table_path: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Raise one alert per place and day with a dangerously hot hour, and keep its hours and peak current.
+
+    The readings count, not the stored labels. The state of an alert holds the day's
+    distinct hot hours, so repeated rows change nothing.
+    """
+    stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
+    apparent = F.col("apparent_temperature_c")
+    hot = stream.where(heat_index_category(apparent).isin("danger", "extreme danger"))
+    alerts = hot.groupBy(*PLACE, "date").agg(
+        F.min("timestamp").alias("first_hour"), F.size(F.collect_set("timestamp")).cast("bigint").alias("danger_hours"),
+        F.max(apparent).alias("peak_apparent_c"),
+    )
+    return _start_keyed(alerts, table_path, checkpoint, available_now)
+
+
 def start_latest_observations(
     spark: SparkSession,
     observations_path: str,
