@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import dedup, forecast, geocoding, instants, planning, quality, reports, runs, transform
-from meteoflow.plans import landed, load
+from meteoflow.plans import landed, live, load
 from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
 from meteoflow.sinks import catalog
 from meteoflow.sinks.tables import append_observations, read_csv_preview
@@ -161,6 +161,18 @@ def incremental_weather_load(spark: SparkSession, root: str) -> DataFrame:
     return read_stored_or_empty(spark, f"{base}/observations")
 
 
+def live_weather_load(spark: SparkSession, root: str) -> DataFrame:
+    """The live load's rows, with the landed responses in place of the services' answers, appended to a table."""
+    wh = _wh(spark, root)
+    table = f"{_run_folder(spark, 'live-load')}/observations"
+    specs = wh.run_specs().where("NOT dry_run")
+    plan = planning.plan_requests(specs)
+    places = live.entry_places(plan, specs, wh.known_locations(), wh.geocode_responses())
+    records = live.live_records(plan, places, wh.forecast_responses())
+    append_observations(live.live_rows(records, specs, runs.load_watermarks(wh.observations())), table)
+    return read_stored_or_empty(spark, table)
+
+
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     table = f"{_run_folder(spark, 'upsert')}/observations"

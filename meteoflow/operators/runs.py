@@ -102,9 +102,7 @@ def fetch_status_summary(geocode_responses: DataFrame, forecast_responses: DataF
 def load_summary(run_specs: DataFrame, records: DataFrame, observations: DataFrame) -> DataFrame:
     """Per non-dry run: records fetched, records kept, and the table's row count after its append.
 
-    Runs append in order of started_at (ties by run_id) on top of the current table. The
-    running total is a sum over the days before, of which a calendar holds few, and a
-    sum over the runs of the same day.
+    Runs append in order of started_at (ties by run_id) on top of the current table.
     """
     counts = records.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_fetched"),
@@ -117,6 +115,15 @@ def load_summary(run_specs: DataFrame, records: DataFrame, observations: DataFra
         F.coalesce(F.col("rows_fetched"), F.lit(0)).cast("bigint").alias("rows_fetched"),
         F.coalesce(F.col("rows_transformed"), F.lit(0)).cast("bigint").alias("rows_transformed"),
     )
+    return with_table_rows(runs, observations)
+
+
+def with_table_rows(runs: DataFrame, observations: DataFrame) -> DataFrame:
+    """(run_id, rows_fetched, rows_transformed, table_rows_after) of runs that append rows_transformed rows one after the other.
+
+    The running total is a sum over the days before, of which a calendar holds few, and a
+    sum over the runs of the same day.
+    """
     stored = observations.select(F.count(F.lit(1))).scalar()
     runs = runs.withColumn("_day", F.floor(F.unix_seconds("started_at") / 86_400))
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

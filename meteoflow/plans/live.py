@@ -1,16 +1,13 @@
-"""The live load: call the services for a batch of run specs, land the responses, then load.
-
-plan_requests -> geocoding calls -> land -> resolve -> forecast calls -> land ->
-load_observations. Each service call happens once: the fetched table is written to
-the landing folder and everything after reads the landed table, because every action
-on the lazy fetch plan would call the services again. A batch in which no run
-fetched anything fails, as a run without any data cannot be told apart from an
-outage; runs that did fetch are still loaded.
-
-The run specs are landed before the calls and every call is landed with its own
-response_id. Calling again with runs that are already landed fetches nothing and
-only resumes their load (through the load log); a batch that stopped while
-fetching should therefore be run again under new run ids.
+"""The live load: call the services for what is missing, land the answers, and append new hours.
+
+Places come from the location cache; only names that it lacks are geocoded. Forecasts
+are requested from each place's last stored day on, and only hours later than those
+stored are appended. Every answer, failures included, is landed before it is used,
+because each action on the lazy fetch plan would call the services again.
+
+Calling again with the same runs makes only the calls that have no landed answer and
+appends only runs that the load log doesn't know as finished. Dry runs geocode every
+entry and fetch their whole window, so that a preview shows what a first load would bring.
 """
 
 from __future__ import annotations
@@ -20,15 +17,24 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from meteoflow.operators.geocoding import geocode_locations, resolved_entries
-from meteoflow.operators.planning import forecast_requests, geocode_requests, hourly_request_params, plan_requests
-from meteoflow.plans.load import LoadReport, load_observations, write_dry_run_previews
-from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, RAW_HOURLY, RUN_SPECS
+from pyspark.sql import types as T
+
+from meteoflow.functions.ordering import first_per_key
+from meteoflow.operators.forecast import flatten_hourly
+from meteoflow.operators.geocoding import geocode_locations, refresh_location_cache, resolved_entries
+from meteoflow.operators.planning import forecast_requests, geocode_requests, hourly_request_params, incremental_plan, plan_requests
+from meteoflow.operators.runs import load_watermarks
+from meteoflow.operators.transform import transform_observations
+from meteoflow.plans.load import LoadReport, append_runs, newer_rows, open_runs, refresh_cache, write_dry_run_previews
+from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, KNOWN_LOCATIONS, OBSERVATION_COLUMNS, RAW_HOURLY, RUN_SPECS
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.work import work_dir
+from meteoflow.sinks.tables import finish_replacement
+from meteoflow.sinks.work import stage, work_dir
 from meteoflow.sources.http import Transport, fetch_with_retry, urllib_transport
-from meteoflow.sources.tables import table_path
+from meteoflow.sources.tables import read_stored_or_empty, table_path
+
+ENTRY = ["run_id", "position"]
+SPOT = ["city", "country", "latitude", "longitude"]
 
 
 class NothingFetched(RuntimeError):
@@ -48,10 +54,48 @@ def run_spec(
     return spark.createDataFrame([(run_id, cities, days, as_of or now.date(), dry_run, now)], RUN_SPECS)
 
 
-def _land(df: DataFrame, root: str, name: str, schema) -> DataFrame:
-    path = table_path(root, name)
-    df.select(*schema.fieldNames()).write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+def entry_places(plan: DataFrame, run_specs: DataFrame, known_locations: DataFrame, geocode_responses: DataFrame) -> DataFrame:
+    """(run_id, position, city, country, latitude, longitude) of every plan entry whose place is known.
+
+    A cached name gives its cached place. Another takes the answer to its own geocoding
+    call, and that of the first entry answered serves all later runs (in order of
+    started_at, then run_id).
+    """
+    cache = refresh_location_cache(known_locations, geocode_responses.limit(0))
+    entries = plan.where(F.col("city") != "").select(*ENTRY, F.col("city").alias("query"))
+    cached = entries.join(cache, "query").select(*ENTRY, *SPOT)
+    new = entries.join(cache, "query", "left_anti").join(run_specs.select("run_id", "started_at"), "run_id")
+    answers = resolved_entries(geocode_locations(geocode_responses)).select(*ENTRY, F.struct(*SPOT).alias("own"))
+    asked = new.join(answers, ENTRY, "left")
+    first = first_per_key(asked.where("own IS NOT NULL"), ["query"], ["started_at", *ENTRY]).select(
+        "query", F.struct("started_at", "run_id").alias("since"), F.col("own").alias("joined")
+    )
+    place = F.when(F.struct("started_at", "run_id") > F.col("since"), F.col("joined")).otherwise(F.col("own"))
+    found = asked.join(first, "query").withColumn("place", place).where("place IS NOT NULL")
+    return cached.unionByName(found.select(*ENTRY, "place.*"))
+
+
+def live_records(plan: DataFrame, places: DataFrame, forecast_responses: DataFrame) -> DataFrame:
+    """Raw hourly records of each plan entry's newest usable forecast answer, with the entry's window."""
+    flat = stage(flatten_hourly(forecast_responses, places), "fetched")
+    newest = flat.groupBy(*ENTRY).agg(F.max("response_id").alias("response_id"))
+    return flat.join(newest, [*ENTRY, "response_id"]).join(plan.select(*ENTRY, "start_date", "end_date"), ENTRY)
+
+
+def live_rows(records: DataFrame, run_specs: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """(run_id and the stored columns) to append: hours within their entry's window and later than all their place had before the run."""
+    dated = records.join(run_specs.select("run_id", "started_at"), "run_id")
+    rows = transform_observations(dated, F.col("started_at"), keep=("run_id", "start_date", "end_date"))
+    rows = rows.where(F.col("date").between(F.col("start_date"), F.col("end_date"))).select("run_id", *OBSERVATION_COLUMNS)
+    return newer_rows(rows, run_specs, watermarks)
+
+
+def _land(df: DataFrame, root: str, name: str, schema: T.StructType) -> None:
+    df.select(*schema.fieldNames()).write.mode("append").parquet(table_path(root, name))
+
+
+def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _response_id(*cols: str) -> F.Column:
@@ -72,57 +116,65 @@ def run_live(
 ) -> LoadReport:
     """Fetch, land and load the given runs; dry runs go to CSV previews under preview_root.
 
-    Runs whose run_id is already landed are not fetched or landed again; calling
-    this again with the same runs only resumes their load.
+    The location cache is the table known_locations below `landing_root`. Runs whose
+    calls gave no record are marked failed; if no run of the call got any, it raises
+    NothingFetched.
     """
     work_dir(spark)  # readies checkpoints
-    specs_path = table_path(landing_root, "run_specs")
-    if exists(spark, specs_path):
-        landed_ids = spark.read.schema(RUN_SPECS).parquet(specs_path).select("run_id")
-        run_specs = run_specs.join(landed_ids, "run_id", "left_anti").select(*RUN_SPECS.fieldNames())
-    run_specs = run_specs.checkpoint(eager=True)
-    if run_specs.isEmpty():
-        report = load_observations(spark, landing_root, observations_path, log_path)
-        if preview_root:
-            write_dry_run_previews(spark, landing_root, preview_root)
-        return report
-    runs = _land(run_specs, landing_root, "run_specs", RUN_SPECS)
-    batch = run_specs.select("run_id")
-    plan = plan_requests(runs.join(batch, "run_id", "left_semi"))
-
-    geo_calls = fetch_with_retry(geocode_requests(plan), transport, partitions=partitions, sleep=sleep)
-    geocoded = _land(
-        geo_calls.select(
-            _response_id("run_id", "position", "requested_at").alias("response_id"),
-            "run_id", "position", F.col("city").alias("query"), "requested_at", "status", "attempts", "body", "error",
+    landed = lambda name, schema: _landed(spark, table_path(landing_root, name), schema)
+    fetch = lambda calls: fetch_with_retry(calls, transport, partitions=partitions, sleep=sleep)
+    cache_path = table_path(landing_root, "known_locations")
+    finish_replacement(spark, cache_path)
+    run_specs = stage(run_specs.select(*RUN_SPECS.fieldNames()), "runs")
+    _land(run_specs.join(landed("run_specs", RUN_SPECS), "run_id", "left_anti"), landing_root, "run_specs", RUN_SPECS)
+    log, open_specs = open_runs(spark, run_specs, observations_path, log_path)
+    open_specs = stage(open_specs.unionByName(run_specs.where("dry_run")), "open")
+    dry = open_specs.where("dry_run").select("run_id")
+    plan = plan_requests(open_specs)
+
+    cache = stage(landed("known_locations", KNOWN_LOCATIONS), "cache")
+    known = refresh_location_cache(cache, landed("geocode_responses", GEOCODE_RESPONSES).limit(0)).select(F.col("query").alias("city"))
+    shown, real = plan.join(dry, "run_id", "left_semi"), plan.join(dry, "run_id", "left_anti")
+    unknown = shown.unionByName(real.join(known, "city", "left_anti"))
+    unknown = unknown.where(F.col("city") != "").join(landed("geocode_responses", GEOCODE_RESPONSES), ENTRY, "left_anti")
+    _land(
+        fetch(geocode_requests(unknown)).select(
+            _response_id(*ENTRY, "requested_at").alias("response_id"), *ENTRY,
+            F.col("city").alias("query"), "requested_at", "status", "attempts", "body", "error",
         ),
         landing_root, "geocode_responses", GEOCODE_RESPONSES,
-    ).join(batch, "run_id", "left_semi")
+    )
 
-    params = hourly_request_params(plan, resolved_entries(geocode_locations(geocoded)))
-    calls = forecast_requests(params).join(
-        params.select("run_id", "position", "latitude", "longitude", "start_date", "end_date"), ["run_id", "position"]
+    answers = landed("geocode_responses", GEOCODE_RESPONSES)
+    places = stage(entry_places(real, open_specs, cache, answers), "places")
+    marks = stage(load_watermarks(read_stored_or_empty(spark, observations_path)), "marks")
+    wanted = hourly_request_params(incremental_plan(real, places, marks).select(*ENTRY, "start_date", "end_date"), places).unionByName(
+        hourly_request_params(shown, resolved_entries(geocode_locations(answers)))
     )
-    fc_calls = fetch_with_retry(calls, transport, partitions=partitions, sleep=sleep)
+    params = stage(wanted, "wanted").join(landed("forecast_responses", FORECAST_RESPONSES), ENTRY, "left_anti")
+    calls = forecast_requests(params).join(params.select(*ENTRY, "latitude", "longitude", "start_date", "end_date"), ENTRY)
     _land(
-        fc_calls.select(
-            _response_id("run_id", "position", "requested_at").alias("response_id"),
-            "run_id", "position", "latitude", "longitude",
+        fetch(calls).select(
+            _response_id(*ENTRY, "requested_at").alias("response_id"), *ENTRY, "latitude", "longitude",
             F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"),
             "requested_at", "status", "attempts", "body", "error",
         ),
         landing_root, "forecast_responses", FORECAST_RESPONSES,
     )
-    raw_path = table_path(landing_root, "raw_hourly")
-    if not exists(spark, raw_path):
-        spark.createDataFrame([], RAW_HOURLY).write.parquet(raw_path)
-
-    report = load_observations(spark, landing_root, observations_path, log_path)
-    outcomes = report.summary.select("run_id", (F.col("rows_fetched") > 0).alias("fetched"))
+    if not exists(spark, table_path(landing_root, "raw_hourly")):
+        spark.createDataFrame([], RAW_HOURLY).write.parquet(table_path(landing_root, "raw_hourly"))
+
+    runs = open_specs.where("NOT dry_run")
+    records = stage(live_records(real, places, landed("forecast_responses", FORECAST_RESPONSES)), "records")
+    # A run whose places are all stored beyond its window needs no call, and hasn't failed.
+    needless = places.select("run_id").distinct().join(wanted.select("run_id"), "run_id", "left_anti")
+    report = append_runs(log, runs, records, live_rows(records, runs, marks), observations_path, needless)
+    refresh_cache(spark, cache_path, answers.join(runs.select("run_id"), "run_id", "left_semi"))
+    outcomes = runs.select("run_id").join(report.failed_runs.withColumn("failed", F.lit(True)), "run_id", "left")
+    outcomes = outcomes.select("run_id", F.col("failed").isNull().alias("fetched"))
     if preview_root:
         previews = write_dry_run_previews(spark, landing_root, preview_root)
-        outcomes = outcomes.union(previews.select("run_id", F.col("outcome") == "ok"))
-    outcomes = outcomes.join(batch, "run_id", "left_semi")
+        outcomes = outcomes.union(previews.join(dry, "run_id", "left_semi").select("run_id", F.col("outcome") == "ok"))
     if not outcomes.isEmpty() and outcomes.where("fetched").isEmpty():
         raise NothingFetched("no run of the batch fetched any record; nothing was appended or previewed")
     return report

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from meteoflow.operators.dedup import latest_observations, reclassify_categories
 from meteoflow.operators.geocoding import refresh_location_cache
 from meteoflow.operators.quality import unify_city_names
-from meteoflow.operators.runs import load_summary, load_watermarks
+from meteoflow.operators.runs import load_summary, load_watermarks, with_table_rows
 from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_rows, null_audit, transform_observations
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, missing_hours, run_rows
 from meteoflow.schemas import KNOWN_LOCATIONS, OBSERVATION_COLUMNS, OBSERVATIONS, PLACE, RAW_HOURLY
@@ -208,7 +208,34 @@ def newer_rows(rows: DataFrame, run_specs: DataFrame, watermarks: DataFrame) ->
     kept = rows.join(thresholds, [*PLACE, "run_id"]).where(
         F.col("_threshold").isNull() | (F.col("timestamp") > F.col("_threshold"))
     )
-    return kept.select(*OBSERVATION_COLUMNS)
+    return kept.select("run_id", *OBSERVATION_COLUMNS)
+
+
+def open_runs(spark: SparkSession, run_specs: DataFrame, table_path: str, log_path: str) -> tuple[LoadLog, DataFrame]:
+    """The load log, and the non-dry runs that it doesn't know as finished once stopped appends are settled."""
+    log = LoadLog(spark, log_path)
+    _recover(log, _table_or_empty(spark, table_path))
+    return log, run_specs.where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti").select(*run_specs.columns)
+
+
+def append_runs(log: LoadLog, runs: DataFrame, records: DataFrame, rows: DataFrame, table_path: str, needless: DataFrame) -> LoadReport:
+    """Append `rows` (run_id and the stored columns) of `runs` to the table, logging each run before and after.
+
+    Runs without any of `records` fail, but for those in `needless` (run_id), which had nothing to fetch.
+    """
+    rows = stage(rows, "new")
+    table = _table_or_empty(log.spark, table_path)
+    per_run = lambda df, name: df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    counts = runs.select("run_id", "started_at").join(per_run(records, "rows_fetched"), "run_id", "left")
+    counts = stage(counts.join(per_run(rows, "rows_transformed"), "run_id", "left").fillna(0, ["rows_fetched", "rows_transformed"]), "counts")
+    summary = stage(with_table_rows(counts, table), "summary")
+    failed = stage(counts.where("rows_fetched = 0").join(needless, "run_id", "left_anti").select("run_id", "started_at"), "failed")
+    loading = counts.join(failed, "run_id", "left_anti").select("run_id", "started_at", F.col("rows_transformed").alias("rows"))
+    log.write(_rows_at(table, loading.select("run_id", "started_at")).join(loading.select("run_id", "rows"), "run_id"), "started")
+    append_observations(rows, table_path)
+    log.write(loading, "appended")
+    log.write(failed, "failed")
+    return LoadReport(summary, bad_timestamp_counts(records), null_audit(records), failed.select("run_id"), log.partial_runs())
 
 
 def load_incremental(
@@ -233,7 +260,7 @@ def load_incremental(
         marks = spark.read.parquet(watermarks_path)
     _recover(log, table)
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
-    kept = stage(incremental_rows(runs, landed_records(wh), marks), "kept")
+    kept = stage(incremental_rows(runs, landed_records(wh), marks).select(*OBSERVATION_COLUMNS), "kept")
     loading = runs.select("run_id", "started_at")
     expected = _rows_at(kept, loading).select("run_id", F.col("prior_rows").alias("rows"))
     log.write(_rows_at(table, loading).join(expected, "run_id"), "started")

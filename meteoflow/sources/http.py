@@ -121,7 +121,7 @@ def fetch_with_retry(
 
     Returns every request column plus requested_at TIMESTAMP (first attempt),
     status INT, attempts INT, body STRING and error STRING. ``partitions`` bounds
-    the number of concurrent callers.
+    the number of concurrent callers, by default one for each core of the cluster.
     """
     schema = T.StructType(requests.schema.fields + FETCH_FIELDS)
     columns = requests.columns
@@ -140,8 +140,8 @@ def fetch_with_retry(
             out["error"] = [r[3] for r in results]
             yield out
 
-    source = requests.repartition(partitions) if partitions else requests
-    return source.mapInPandas(call_batches, schema)
+    callers = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(callers).mapInPandas(call_batches, schema)
 
 
 def params_map(pairs: dict[str, Column]) -> Column:

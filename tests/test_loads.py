@@ -105,7 +105,7 @@ def brute_force_incremental(spark, landing):
 
 def test_incremental_rows_match_run_by_run_rule(spark, landing):
     wh = Warehouse(spark, landing)
-    got = load.incremental_rows(wh.run_specs(), landed_records(wh), load_watermarks(wh.observations()))
+    got = load.incremental_rows(wh.run_specs(), landed_records(wh), load_watermarks(wh.observations())).drop("run_id")
     assert rows_of(got) == brute_force_incremental(spark, landing)
 
 
