@@ -3,13 +3,22 @@
 import json
 import os
 import uuid
-from datetime import date, timedelta
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
+
+from meteoflow import entrypoints as E
+from meteoflow.operators.forecast import flatten_hourly
+from meteoflow.operators.geocoding import geocode_locations, refresh_location_cache, resolved_entries
+from meteoflow.operators.planning import plan_requests
+from meteoflow.operators.runs import load_watermarks
+from meteoflow.operators.transform import with_parsed_timestamp
 from meteoflow.plans.live import NothingFetched, run_live, run_spec
 from meteoflow.sinks.tables import read_csv_preview
 from meteoflow.sources.http import Reply
-from meteoflow.sources.tables import scan_observations
+from meteoflow.sources.tables import Warehouse, scan_observations
 
 # Places and readings below are made up for the test.
 PLACES = {"Alpha": (10.5, 20.25, "Xland"), "Beta": (-3.0, 40.0, None)}
@@ -109,6 +118,40 @@ def test_a_restart_makes_only_the_missing_calls(spark, scratch):
     assert scan_observations(spark, f"{scratch}/observations").count() == 96
 
 
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_live_rows_equal_a_run_by_run_replay(spark, data_dir, dataset):
+    root = f"{data_dir}/{dataset}"
+    wh = Warehouse(spark, root)
+    specs = sorted(wh.run_specs().where("NOT dry_run").collect(), key=lambda r: (r.started_at, r.run_id))
+    plan = defaultdict(list)
+    for entry in plan_requests(wh.run_specs()).where("city <> ''").orderBy("run_id", "position").collect():
+        plan[entry.run_id].append(entry)
+    place = lambda r: (r.city, r.country, r.latitude, r.longitude)
+    cache = {r.query: place(r) for r in refresh_location_cache(wh.known_locations(), wh.geocode_responses().limit(0)).collect()}
+    answers = {(r.run_id, r.position): place(r) for r in resolved_entries(geocode_locations(wh.geocode_responses())).collect()}
+    anywhere = plan_requests(wh.run_specs()).select("run_id", "position", F.lit("").alias("city"), F.lit("").alias("country"), F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"))
+    bodies = defaultdict(lambda: defaultdict(list))
+    for r in with_parsed_timestamp(flatten_hourly(wh.forecast_responses(), anywhere)).select("run_id", "position", "response_id", "_ts").collect():
+        bodies[r.run_id, r.position][r.response_id].append(r._ts)
+    last = {(r.city, r.latitude, r.longitude): r.last_timestamp for r in load_watermarks(wh.observations()).collect()}
+    expected = Counter()
+    for spec in specs:
+        joined, added = {}, []
+        for entry in plan[spec.run_id]:
+            key = spec.run_id, entry.position
+            at = cache.get(entry.city) or answers.get(key)
+            if at:
+                joined.setdefault(entry.city, at)
+                times = bodies[key][max(bodies[key])] if bodies[key] else []
+                added += [(at, t) for t in times if t and entry.start_date <= t.date() <= entry.end_date and t > last.get((at[0], *at[2:]), datetime.min)]
+        cache |= {name: at for name, at in joined.items() if name not in cache}
+        for at, t in added:
+            expected[*at, t, spec.started_at] += 1
+            last[at[0], *at[2:]] = max(t, last.get((at[0], *at[2:]), t))
+    got = E.live_weather_load(spark, root).select("city", "country", "latitude", "longitude", "timestamp", "ingested_at").collect()
+    assert Counter(map(tuple, got)) == expected and expected
+
+
 def test_live_batch_without_any_data_fails(spark, scratch):
     specs = run_spec(spark, 7, "Nowhere", 1, as_of=date(2026, 4, 2))
     with pytest.raises(NothingFetched):
