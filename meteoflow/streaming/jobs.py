@@ -123,11 +123,11 @@ def start_raw_transform(
     return start(clean, table_path, "clean", ["date"]), start(bad, quarantine_path, "quarantine", [])
 
 
-def _start_keyed(df: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start_keyed(df: DataFrame, keys: list[str], table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(KeyedBatchSink(table_path))
+        .foreachBatch(KeyedBatchSink(table_path, keys))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -144,7 +144,7 @@ def start_daily_summary(
 ) -> StreamingQuery:
     """Keep the daily digest per (city, date) current; late rows update their group."""
     stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
-    return _start_keyed(digest_all_days(stream), table_path, checkpoint, available_now)
+    return _start_keyed(digest_all_days(stream), ["city", "date"], table_path, checkpoint, available_now)
 
 
 def start_duplicate_counts(
@@ -159,7 +159,7 @@ def start_duplicate_counts(
     """Keep the row count of every (city, timestamp) current."""
     stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
     counts = stream.groupBy("city", "timestamp").agg(F.count(F.lit(1)).alias("row_count"))
-    return _start_keyed(counts, table_path, checkpoint, available_now)
+    return _start_keyed(counts, ["city", "timestamp"], table_path, checkpoint, available_now)
 
 
 def start_heat_alerts(
@@ -183,7 +183,7 @@ def start_heat_alerts(
         F.min("timestamp").alias("first_hour"), F.size(F.collect_set("timestamp")).cast("bigint").alias("danger_hours"),
         F.max(apparent).alias("peak_apparent_c"),
     )
-    return _start_keyed(alerts, table_path, checkpoint, available_now)
+    return _start_keyed(alerts, [*PLACE, "date"], table_path, checkpoint, available_now)
 
 
 def start_latest_observations(
@@ -199,4 +199,4 @@ def start_latest_observations(
     stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
     order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
     latest = first_per_key(stream.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
-    return _start_keyed(latest, table_path, checkpoint, available_now)
+    return _start_keyed(latest, PLACE_HOUR, table_path, checkpoint, available_now)

@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions.ordering import first_per_key, largest_first
-from meteoflow.sinks.files import is_file
+from meteoflow.sinks.files import children, exists, is_file, touch
+from meteoflow.sinks.work import stage
 
 BATCH_COLUMN = "batch_id"
+WHOLE = "_WHOLE"  # marks a folder that holds the whole table
 
 
 def watchable(spark: SparkSession, path: str) -> str:
@@ -41,20 +43,42 @@ class KeyedBatchSink:
 
     Each micro-batch's updated rows go to ``<path>/batch_id=<n>`` with overwrite, so a
     micro-batch replayed after a failure rewrites its own folder and never adds
-    copies. ``read_keyed_table`` resolves the newest row of every key.
+    copies. ``read_keyed_table`` resolves the newest row of every key. Every
+    `whole_every`-th folder holds the whole table as of its micro-batch, so that readers
+    never need more than that many folders; older ones can be removed at any time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys: Sequence[str], whole_every: int = 50):
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.whole_every = whole_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
-
-
-def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current table behind a KeyedBatchSink: per key, the row of the latest micro-batch."""
+        folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        whole = batch_id > 0 and batch_id % self.whole_every == 0
+        if whole:
+            before = read_keyed_table(batch.sparkSession, self.path, self.keys, batch.schema, before=batch_id)
+            both = batch.withColumn("_age", F.lit(0)).unionByName(before.withColumn("_age", F.lit(1)))
+            batch = stage(first_per_key(both, self.keys, ["_age"]).drop("_age"), "whole")
+        batch.write.mode("overwrite").parquet(folder)
+        if whole:
+            touch(batch.sparkSession, f"{folder}/{WHOLE}")
+
+
+def _last_whole(spark: SparkSession, path: str, before: int) -> int:
+    """The latest micro-batch below `before` whose folder holds the whole table; 0 if there is none."""
+    batches = [int(name.partition("=")[2]) for name in children(spark, path) if name.startswith(f"{BATCH_COLUMN}=")]
+    earlier = sorted((n for n in batches if n < before), reverse=True)
+    return next((n for n in earlier if exists(spark, f"{path}/{BATCH_COLUMN}={n}/{WHOLE}")), 0)
+
+
+def read_keyed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, before: int = (1 << 63) - 1
+) -> DataFrame:
+    """The table behind a KeyedBatchSink: per key, the row of the latest micro-batch (below `before`)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     rows = spark.read.schema(full).parquet(path)
+    rows = rows.where((F.col(BATCH_COLUMN) >= _last_whole(spark, path, before)) & (F.col(BATCH_COLUMN) < before))
     newest = first_per_key(rows, list(keys), [largest_first(F.col(BATCH_COLUMN))])
     return newest.select(*schema.fieldNames())
 

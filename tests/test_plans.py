@@ -57,9 +57,10 @@ def test_hottest_hours_is_a_top_k(spark, data_dir):
     assert "TakeOrderedAndProject" in text
 
 
-def test_latest_observations_combines_before_the_shuffle(spark, data_dir):
+def test_latest_observations_keeps_one_row_per_key_before_the_shuffle(spark, data_dir):
     text = plan(dedup.latest_observations(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
-    assert "partial_min" in text
+    below_the_shuffle = text[text.index("Exchange hashpartitioning"):]
+    assert "WindowGroupLimit" in below_the_shuffle and "Partial" in below_the_shuffle
 
 
 @pytest.mark.parametrize("partitions", ["1", "13"])

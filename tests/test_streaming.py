@@ -20,7 +20,7 @@ from meteoflow.plans.landed import resolved_places, run_rows
 from meteoflow.schemas import DAILY_DIGEST, KEY_COUNTS, OBSERVATIONS, PLACE_HOUR, RAW_COLUMNS
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
-from meteoflow.streaming.sources import read_keyed_table, run_available
+from meteoflow.streaming.sources import KeyedBatchSink, read_keyed_table, run_available
 from tests.compare import normalized
 
 
@@ -113,3 +113,13 @@ def test_forecast_stream_with_bounded_copy_delay(spark, odd, scratch):
     run_available(jobs.start_forecast_load(spark, landing, resolved, odd.run_specs(), table, ck, copies_within="3650 days"))
     expected = run_rows(odd.run_specs(), flatten_hourly(odd.forecast_responses(), resolved), dry_run=False)
     assert rows_of(read_stored_or_empty(spark, table)) == rows_of(expected)
+
+
+def test_maintained_tables_are_written_whole_at_intervals(spark, scratch):
+    schema = spark.createDataFrame([], "key long, value long").schema
+    sink = KeyedBatchSink(f"{scratch}/table", ["key"], whole_every=2)
+    for n in [0, 1, 2, 2, 3]:  # micro-batch 2 is replayed
+        sink(spark.createDataFrame([(0, n), (n, 10 * n)][n == 0:], schema), n)
+    now = read_keyed_table(spark, f"{scratch}/table", ["key"], schema)
+    assert {tuple(r) for r in now.collect()} == {(0, 3), (1, 10), (2, 20), (3, 30)}
+    assert spark.read.parquet(f"{scratch}/table/batch_id=2").count() == 3
