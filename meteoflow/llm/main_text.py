@@ -7,8 +7,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,15 +29,15 @@ FURNITURE = re.compile(
 )
 # Start tags that end an open element of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-SPACE = re.compile(r"\s+")
-SEEN = 3  # pages that must agree before a text counts as part of a host's template
+MARKS = frozenset({"article", "main"})
+SEEN = 3  # different pages that must agree before a text counts as part of a host's template
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """A node of a page's tree: its kind (tag and class), its own text blocks, and its children."""
+    """A node of a page's tree: a checksum of the kinds (tag and class) of the blocks down to it, its texts, and its children."""
 
-    kind: str
+    path: int
     tag: str
     furniture: bool = False
     parts: list[Element | str] = field(default_factory=list)
@@ -48,7 +48,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("", "")
+        self.root = Element(0, "")
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -62,7 +62,10 @@ class _Reader(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         header = tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
-        node = Element(f"{tag}.{names}", tag, tag in NEVER or header or hidden or bool(names and FURNITURE.search(names)))
+        path = self.open[-1].path
+        if tag not in INLINE:
+            path = zlib.crc32(f"{tag}.{names}".encode("utf-8", "replace"), path)
+        node = Element(path, tag, tag in NEVER or header or hidden or bool(names and FURNITURE.search(names)))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -88,107 +91,185 @@ def read_page(html: str | None) -> Element:
     return reader.root
 
 
-def blocks(node: Element, keep) -> list[str]:
-    """Texts of the blocks below a node in page order, white space turned to single spaces; `keep` tells which elements to enter."""
-    found, now = [], []
+def squeezed(text: str) -> str:
+    return " ".join(text.split())
+
+
+def mark(path: int, text: str) -> int:
+    """A checksum of a text and the place it stands in, below 2**63."""
+    return (path & 0x7FFFFFFF) << 32 | zlib.crc32(text.encode("utf-8", "replace"))
+
+
+def lines(node: Element, keep) -> list[tuple[Element, list[tuple[int, str]]]]:
+    """The lines of text below a node in page order, each with its block and as parts (mark, text); `keep` tells which elements to enter.
+
+    A line made of inline elements alone, such as a row of links, has a part for each;
+    one with words between them is a single part, so that no sentence loses a word.
+    """
+    found, now, inside = [], [], [node]
 
     def end() -> None:
-        if text := SPACE.sub(" ", "".join(now)).strip():
-            found.append(text)
+        if whole := squeezed("".join(text for _, text in now)):
+            path = inside[-1].path
+            if len(now) == 1 or any(top is None and not text.isspace() for top, text in now):
+                parts = [(mark(path, whole), whole)]
+            else:
+                texts = ("".join(text for _, text in some) for _, some in groupby(now, key=lambda part: part[0]))
+                parts = [(mark(path, squeezed(text)), text) for text in texts]
+            found.append((inside[-1], parts))
         now.clear()
 
-    todo: list = [node]
+    todo: list = [(node, None)]
     while todo:  # pages may be nested deeper than Python's stack
-        part = todo.pop()
+        part, top = todo.pop()
         if part is None:
             end()
+            inside.pop()
         elif isinstance(part, str):
-            now.append(part)
+            if part:
+                now.append((top, part))
         elif part is node or keep(part):
             if part.tag == "br":
-                now.append(" ")
+                now.append((top, " "))
             elif part.tag in INLINE:
-                todo.extend(reversed(part.parts))
+                todo.extend((p, top or part) for p in reversed(part.parts))
             else:
                 end()
-                todo.append(None)
-                todo.extend(reversed(part.parts))
-    end()
+                inside.append(part)
+                todo.append((None, None))
+                todo.extend((p, None) for p in reversed(part.parts))
     return found
 
 
-@dataclass
+@dataclass(eq=False)
 class Template:
-    """A host's template node: a text that all pages share, or None where it varies, and the children matched so far."""
+    """A block of a host's template: the marks of the texts that all its pages have there, and the blocks matched so far.
+
+    `examples` holds checksums of up to SEEN different pages with the block, so that
+    copies of one page don't make its text a template. `marked` says whether the block
+    stands in what pages mark as their article or main part.
+    """
 
-    kind: str
-    text: int | None
+    path: int
+    marked: bool
+    texts: set[int]
+    examples: set[int]
     pages: int = 1
+    varies: bool = False
     children: list[Template] = field(default_factory=list)
 
-    def packed(self) -> tuple:
-        return self.kind, self.text, self.pages, [c.packed() for c in self.children]
+    def packed(self) -> list[list]:
+        """This block and all below it, each before its children."""
+        flat, todo = [], [self]
+        while todo:
+            t = todo.pop()
+            flat.append([t.path, t.marked, sorted(t.texts), sorted(t.examples), t.pages, t.varies, len(t.children)])
+            todo.extend(reversed(t.children))
+        return flat
 
     @staticmethod
-    def unpacked(x: tuple) -> Template:
-        return Template(x[0], x[1], x[2], [Template.unpacked(c) for c in x[3]])
-
-
-def skeleton(node: Element, depth: int = 12) -> Template:
-    """A page as a template of its own. Neighbours of one kind become one child, whose text varies if theirs differ."""
-    own = SPACE.sub(" ", "".join(p for p in node.parts if isinstance(p, str))).strip()
-    made = Template(node.kind, zlib.crc32(own.encode("utf-8", "replace")) if own else 0)
-    if depth:
-        for child in (p for p in node.parts if isinstance(p, Element) and p.tag not in UNREAD and p.tag != "br"):
-            new = skeleton(child, depth - 1)
-            if made.children and made.children[-1].kind == new.kind:
-                pages = made.children[-1].pages
-                made.children[-1] = merged(made.children[-1], new)
-                made.children[-1].pages = pages
-            else:
-                made.children.append(new)
-    return made
+    def unpacked(flat: list[list]) -> Template:
+        done: list[Template] = []
+        for path, marked, texts, examples, pages, varies, size in reversed(flat):
+            children = [done.pop() for _ in range(size)]
+            done.append(Template(path, marked, set(texts), set(examples), pages, varies, children))
+        return done[0]
 
 
-def merged(a: Template, b: Template) -> Template:
-    """Align two trees by simple tree matching and merge them.
+def skeleton(root: Element, page: int) -> Template:
+    """A page, known by its checksum, as a template of its own. Neighbours of one kind become one block with the texts of all."""
+    plain = lambda e: not e.furniture
+    top = Template(root.path, False, set(), {page})
+    made, order, starts = {id(root): top}, [], [root]
+    todo = [(p, top) for p in reversed(root.parts)]
+    while todo:
+        node, above = todo.pop()
+        if isinstance(node, str) or node.tag in NEVER or node.tag == "br":
+            continue
+        if node.tag not in INLINE:
+            own = Template(node.path, above.marked or node.tag in MARKS, set(), {page})
+            made[id(node)] = own
+            order.append((above, own))
+            if node.furniture:  # may hold the article all the same
+                starts.append(node)
+            above = own
+        todo.extend((p, above) for p in reversed(node.parts))
+    for start in starts:
+        for block, parts in lines(start, plain):
+            made[id(block)].texts.update(m for m, text in parts if not text.isspace())
+    for above, own in reversed(order):  # whatever is below a block is complete before it joins its parent
+        if above.children and above.children[-1].path == own.path:
+            merge(above.children[-1], own, same_page=True)
+        else:
+            above.children.append(own)
+    return top
+
 
-    Children are matched in order so that as many as possible pair with one of their
-    kind; those without a partner stay as they are.
+def merge(into: Template, other: Template, same_page: bool = False) -> None:
+    """Align two trees by simple tree matching and merge the second into the first.
+
+    Blocks of two pages keep the texts that both have; neighbours on one page keep those
+    of either. Children without a partner stay as they are.
     """
-    x, y = a.children, b.children
-    if [c.kind for c in x] == [c.kind for c in y]:
-        children = [merged(c, d) for c, d in zip(x, y)]
-    else:
-        most = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i in reversed(range(len(x))):
-            for j in reversed(range(len(y))):
-                most[i][j] = max(most[i + 1][j], most[i][j + 1], most[i + 1][j + 1] + 1 if x[i].kind == y[j].kind else 0)
-        children, i, j = [], 0, 0
-        while i < len(x) or j < len(y):
-            if i < len(x) and j < len(y) and x[i].kind == y[j].kind and most[i][j] == most[i + 1][j + 1] + 1:
-                children.append(merged(x[i], y[j]))
-                i, j = i + 1, j + 1
-            elif j == len(y) or (i < len(x) and most[i + 1][j] >= most[i][j + 1]):
-                children.append(x[i])
-                i += 1
-            else:
-                children.append(y[j])
-                j += 1
-    return Template(a.kind, a.text if a.text == b.text else None, a.pages + b.pages, children)
+    todo = [(into, other)]
+    while todo:
+        a, b = todo.pop()
+        if same_page:
+            a.texts |= b.texts
+        else:
+            a.varies |= b.varies or a.texts != b.texts
+            a.texts &= b.texts
+            a.pages += b.pages
+            if len(a.examples) < SEEN:
+                a.examples = set(sorted(a.examples | b.examples)[:SEEN])
+        a.children, pairs = aligned(a.children, b.children)
+        todo.extend(pairs)
+
+
+def aligned(x: list[Template], y: list[Template]) -> tuple[list[Template], list[tuple[Template, Template]]]:
+    """The children of two blocks in one order, and the pairs among them: as many as possible of one kind, in order."""
+    low, high = 0, 0
+    while low < min(len(x), len(y)) and x[low].path == y[low].path:
+        low += 1
+    while high < min(len(x), len(y)) - low and x[-1 - high].path == y[-1 - high].path:
+        high += 1
+    pairs = [*zip(x[:low], y), *zip(x[len(x) - high :], y[len(y) - high :])]
+    before, after = x[:low], x[len(x) - high :]
+    x, y = x[low : len(x) - high], y[low : len(y) - high]
+    if not x or not y:
+        return before + x + y + after, pairs
+    most = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i in reversed(range(len(x))):
+        for j in reversed(range(len(y))):
+            most[i][j] = most[i + 1][j + 1] + 1 if x[i].path == y[j].path else max(most[i + 1][j], most[i][j + 1])
+    i = j = 0
+    while i < len(x) and j < len(y):
+        if x[i].path == y[j].path:
+            pairs.append((x[i], y[j]))
+            before.append(x[i])
+            i, j = i + 1, j + 1
+        elif most[i + 1][j] >= most[i][j + 1]:
+            before.append(x[i])
+            i += 1
+        else:
+            before.append(y[j])
+            j += 1
+    return before + x[i:] + y[j:] + after, pairs
+
 
+def constant_texts(template: Template) -> list[int]:
+    """Marks of the template's constant texts, if the host's pages differ anywhere at all.
 
-def constant_texts(template: Template) -> list[tuple[str, int]]:
-    """Paths and texts of the template's constant nodes, if the host's pages differ anywhere at all."""
-    found, varies = [], False
-    todo = [("", template)]
+    Inside an article or main part, where a rare heading may well recur, most of the
+    host's pages must have the block.
+    """
+    found, varies, todo = set(), False, [template]
     while todo:
-        path, node = todo.pop()
-        path = f"{path}/{node.kind}"
-        varies |= node.text is None
-        if node.text and node.pages >= SEEN:
-            found.append((path, node.text))
-        todo.extend((path, c) for c in node.children)
+        node = todo.pop()
+        varies |= node.varies
+        if len(node.examples) >= SEEN and (not node.marked or 2 * node.pages > template.pages):
+            found |= node.texts
+        todo.extend(node.children)
     return sorted(found) if varies else []
 
 
@@ -206,33 +287,26 @@ def _marked(root: Element, tags: frozenset[str], into_furniture: bool) -> list[E
     return found
 
 
-def main_text(html: str | None, template: set[tuple[str, int]]) -> str:
+def main_text(html: str | None, template: set[int]) -> str:
     """A page's main text, one line for each block.
 
     It is what the page marks as its article or main part, without the furniture inside.
     A page without such marks gives all texts that aren't furniture by their markup and
-    don't belong to its host's template, given as paths and texts of constant nodes.
+    don't belong to its host's template, given as their marks.
     """
     root = read_page(html)
     plain = lambda e: not e.furniture
-    for tags in (frozenset({"article"}), frozenset({"main"})):
-        for into_furniture in (False, True):
-            if found := _marked(root, tags, into_furniture):
-                return "\n".join(line for part in found for line in blocks(part, plain))
-    constant: set[int] = set()
-    todo = [("", root)]
-    while todo and template:
-        path, node = todo.pop()
-        path = f"{path}/{node.kind}"
-        own = SPACE.sub(" ", "".join(p for p in node.parts if isinstance(p, str))).strip()
-        if own and (path, zlib.crc32(own.encode("utf-8", "replace"))) in template:
-            constant.add(id(node))
-        todo.extend((path, p) for p in node.parts if isinstance(p, Element))
-    return "\n".join(blocks(root, lambda e: not e.furniture and id(e) not in constant))
+    marked = (_marked(root, frozenset({tag}), into_furniture) for tag in ("article", "main") for into_furniture in (False, True))
+    parts = next(filter(None, marked), [root])
+    if parts != [root]:
+        template = set()
+    kept = ([text for m, text in line if m not in template] for part in parts for _, line in lines(part, plain))
+    texts = (squeezed("".join(text)) for text in kept)
+    return "\n".join(filter(None, texts))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, paths, texts): constant nodes of each host's pages (host, html).
+    """(host, marks): the constant texts of each host's pages (host, html).
 
     Every task merges its pages' trees host by host, so that a host with very many pages
     reaches the last step as one small tree for each task.
@@ -241,24 +315,25 @@ def host_templates(pages: DataFrame) -> DataFrame:
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, Template] = {}
         for batch in batches:
-            for host, html in zip(batch.column(0), batch.column(1)):
-                page, host = skeleton(read_page(html.as_py())), host.as_py()
-                known[host] = merged(known[host], page) if host in known else page
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+                html = html.as_py()
+                page = skeleton(read_page(html), zlib.crc32(html.encode("utf-8", "replace")))
+                if host in known:
+                    merge(known[host], page)
+                else:
+                    known[host] = page
         yield pa.RecordBatch.from_arrays(
             [pa.array([*known], pa.string()), pa.array([json.dumps(t.packed()) for t in known.values()], pa.string())], names=["host", "tree"]
         )
 
     def settle(table: pa.Table) -> pa.Table:
-        trees = [Template.unpacked(json.loads(tree)) for tree in table.column("tree").to_pylist()]
-        constant = constant_texts(reduce(merged, trees))
-        return pa.table({
-            "host": table.column("host").slice(0, 1),
-            "paths": pa.array([[path for path, _ in constant]], pa.list_(pa.string())),
-            "texts": pa.array([[text for _, text in constant]], pa.list_(pa.int64())),
-        })
+        first, *others = (Template.unpacked(json.loads(tree.as_py())) for tree in table.column("tree"))
+        for other in others:
+            merge(first, other)
+        return pa.table({"host": table.column("host").slice(0, 1), "marks": pa.array([constant_texts(first)], pa.list_(pa.int64()))})
 
     trees = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "html").mapInArrow(induce, "host string, tree string")
-    return trees.groupBy("host").applyInArrow(settle, "host string, paths array<string>, texts array<bigint>")
+    return trees.groupBy("host").applyInArrow(settle, "host string, marks array<bigint>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -271,17 +346,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    templates = stage(host_templates(pages).where(F.size("paths") > 0), "templates").withColumnRenamed("host", "of_host")
+    templates = stage(host_templates(pages).where(F.size("marks") > 0), "templates").withColumnRenamed("host", "of_host")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                main_text(html.as_py(), set(zip(paths.as_py() or (), known.as_py() or ())))
-                for html, paths, known in zip(*(batch.column(k) for k in (2, 3, 4)))
-            ]
+            texts = [main_text(html.as_py(), set(marks.as_py() or ())) for html, marks in zip(batch.column(2), batch.column(3))]
             lengths = pa.array([*map(len, texts)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), lengths], names=["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(templates, pages.host == templates.of_host, "left").select("page_id", "url", "html", "paths", "texts")
+    joined = pages.join(templates, pages.host == templates.of_host, "left").select("page_id", "url", "html", "marks")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     return joined.mapInArrow(read, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long")

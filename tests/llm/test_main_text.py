@@ -26,6 +26,20 @@ def test_template_of_a_host_without_marks(spark):
     assert texts == {k: f"Story {k}\nEnd {k}" for k in range(5)} | {10: "", 11: "", 12: "alone"}
 
 
+def texts_of(spark, pages):
+    rows = [(k, f"http://h.example/{k}", page) for k, page in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_lists_footers_and_deep_texts_of_a_template(spark):
+    page = (
+        "<div class=top><a>Home</a> <a>About</a></div><div class=way><a>Home</a> <a>Part {0}</a></div>"
+        "<div class=text><p>Story {0} by <b>us</b></p></div><div class=end><p>Made here</p><p>All rights kept</p></div>" + "<div>" * 3000 + "Far down"
+    )
+    assert texts_of(spark, [page.format(k) for k in range(5)]) == [f"Part {k}\nStory {k} by us" for k in range(5)]
+
+
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 5000 + "deep", set()) == "deep"
     assert main_text("<p>a</b></i><p>b & c &unknown; <", set()).startswith("a\nb & c &unknown;")
