@@ -290,16 +290,14 @@ def _marked(root: Element, tags: frozenset[str], into_furniture: bool) -> list[E
 def main_text(html: str | None, template: set[int]) -> str:
     """A page's main text, one line for each block.
 
-    It is what the page marks as its article or main part, without the furniture inside.
-    A page without such marks gives all texts that aren't furniture by their markup and
-    don't belong to its host's template, given as their marks.
+    It is what the page marks as its article or main part, or else the whole page,
+    without what is furniture by its markup and without the texts of its host's
+    template, given as their marks.
     """
     root = read_page(html)
     plain = lambda e: not e.furniture
     marked = (_marked(root, frozenset({tag}), into_furniture) for tag in ("article", "main") for into_furniture in (False, True))
     parts = next(filter(None, marked), [root])
-    if parts != [root]:
-        template = set()
     kept = ([text for m, text in line if m not in template] for part in parts for _, line in lines(part, plain))
     texts = (squeezed("".join(text)) for text in kept)
     return "\n".join(filter(None, texts))

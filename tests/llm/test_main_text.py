@@ -40,6 +40,14 @@ def test_lists_footers_and_deep_texts_of_a_template(spark):
     assert texts_of(spark, [page.format(k) for k in range(5)]) == [f"Part {k}\nStory {k} by us" for k in range(5)]
 
 
+def test_template_inside_the_article(spark):
+    page = "<article><h1>Title {0}</h1><p>Story {0}</p>{1}<p>Read us every day</p></article>"
+    copy = page.format(9, "<ul><li>Only here</ul>")
+    rare = ["<h2>Sources</h2>" if k < 3 else "" for k in range(8)]
+    wanted = [f"Title {k}\nStory {k}" + "\nSources" * (k < 3) for k in range(8)] + ["Title 9\nStory 9\nOnly here"] * 9
+    assert texts_of(spark, [page.format(k, x) for k, x in enumerate(rare)] + [copy] * 9) == wanted
+
+
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 5000 + "deep", set()) == "deep"
     assert main_text("<p>a</b></i><p>b & c &unknown; <", set()).startswith("a\nb & c &unknown;")
