@@ -21,17 +21,20 @@ from meteoflow.sinks.work import stage
 def domain_word_scores(labelled: DataFrame, words: int = 1_000) -> tuple[list[str], dict[str, np.ndarray]]:
     """Domains of the labelled texts (text, label), and each known word's log-chance in each of them.
 
-    The `words` most common words of each domain are known.
+    The `words` most common words of each domain are known. A domain of few texts leans
+    on how common a word is in the others, so that it doesn't draw texts by knowing little.
     """
     totals = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     domains = sorted(totals)
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(domains)))
     table = stage(texts_with_word(labelled), "words")
-    for at, domain in enumerate(domains):
-        for row in table.where(F.col("label") == domain).orderBy(F.desc("texts"), "word").limit(words).collect():
-            counts[row.word][at] = row.texts
+    known = {row.word for d in domains for row in table.where(F.col("label") == d).orderBy(F.desc("texts"), "word").limit(words).collect()}
+    place = {domain: at for at, domain in enumerate(domains)}
+    picked = labelled.sparkSession.createDataFrame([(word,) for word in sorted(known)], "word string")
+    for row in table.join(F.broadcast(picked), "word").collect():
+        counts[row.word][place[row.label]] = row.texts
     sizes = np.array([totals[d] for d in domains], float)
-    return domains, {w: np.log((n + 0.1) / (sizes + 0.2)) for w, n in counts.items()}
+    return domains, {w: np.log((n + (n / sizes).mean()) / (sizes + 1)) for w, n in sorted(counts.items())}
 
 
 def domain_posteriors(docs: DataFrame, domains: list[str], scores: dict[str, np.ndarray], evidence: int = 20) -> DataFrame:
@@ -115,16 +118,25 @@ def fit_mixture(
 ) -> tuple[Mixture, DataFrame]:
     """Fit rates to all rows of `docs`; also returns (doc_id, _tokens, _domain) of each, already computed.
 
-    A classifier learns the domains from about `sample_rows` rows, picked by hash, whose
-    column `domain` is set, and gives every text, labelled or not, a share in each.
-    `weights` gives a weight for each domain (absent: 0); see `fit_rates` for the
-    defaults. Without a labelled row all texts share one nameless domain.
+    The domains are all values of the column `domain`. A classifier learns them from about
+    `sample_rows` rows, picked by hash in equal parts from each domain, but 100 of each
+    where it has as many, and gives every text, labelled or not, a share in each.
+    `weights` gives a weight for each domain (absent: 0), and may name only domains that
+    have a text; see `fit_rates` for the defaults. Without a labelled row all texts share
+    one nameless domain.
     """
     labelled = docs.select(F.col("text").cast("string").alias("text"), F.col(domain).cast("string").alias("label"), "doc_id")
     labelled = labelled.where("label IS NOT NULL AND text IS NOT NULL")
-    part = min(1.0, sample_rows / max(labelled.count(), 1))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(part * 1_000_000)
-    domains, scores = domain_word_scores(stage(labelled.where(picked).select("text", "label"), "sample"))
+    labelled = labelled.withColumn("luck", F.xxhash64("doc_id", "text"))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.min("luck").alias("least")).collect()
+    if missing := sorted(set(weights or ()) - {r.label for r in sizes}):
+        raise ValueError(f"no text has the domains {missing}, so they can't get their weights")
+    each = max(100, math.ceil(sample_rows / max(len(sizes), 1)))
+    # The row of the least hash is always in, so no domain is without one.
+    limits = [(r.label, max(r.least, min(2**64 - 1, 2**64 * each // r.texts) - 2**63)) for r in sizes]
+    limits = docs.sparkSession.createDataFrame(limits, "label string, most long")
+    sample = labelled.join(F.broadcast(limits), "label").where("luck <= most")
+    domains, scores = domain_word_scores(stage(sample.select("text", "label"), "sample"))
     domains = domains or [""]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     shares = stage(domain_posteriors(texts, domains, scores).drop("text"), "domains")

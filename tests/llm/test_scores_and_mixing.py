@@ -1,5 +1,6 @@
 """Toxicity, quality and mixing on the shared tables and on odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.llm import queries as Q
@@ -40,6 +41,19 @@ def test_odd_rows_are_scored(spark):
         assert mixing_rates(docs).where("rate >= 0").count() == docs.count()
 
 
+def test_a_rare_language_gets_its_weight(spark):
+    # Made-up texts: 3,000 of one language and 3 of another.
+    common, rare = "the cat sat on a mat with {} dogs and more", "der hund und die katze sind {} im haus"
+    few = (17, 1717, 2917)
+    rows = [(k, (rare if k in few else common).format("x" * (k % 7 + 1)), "de" if k in few else "en") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rates = {r.doc_id: r for r in mixing_rates(docs, weights={"en": 0.9, "de": 0.1}, sample_rows=200).collect()}
+    assert all(r.domains["de" if k in few else "en"] > 0.9 for k, r in rates.items())
+    assert min(rates[k].rate for k in few) > 50 * max(r.rate for k, r in rates.items() if k not in few)
+    with pytest.raises(ValueError):
+        mixing_rates(docs, weights={"en": 0.9, "fr": 0.1})
+
+
 def test_rates_meet_the_targets_and_keep_every_document(spark, data_dir):
     docs = Q.table(spark, f"{data_dir}/sf0.01", "documents")
     weights = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
