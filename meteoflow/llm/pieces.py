@@ -211,7 +211,7 @@ class PieceLattice:
 
         Only the n - 1 words whose second choice costs least can differ in the n best:
         any other change costs as much as each of theirs alone. The search runs over
-        these words' lattice.
+        these words' lattice, with a line end between any two, which no piece crosses.
         """
         found = [*map(self.known.__getitem__, words)]
         ids = np.frombuffer(b"".join(map(self.spelled.__getitem__, found)), np.int32)
@@ -219,13 +219,14 @@ class PieceLattice:
         total, gaps = float(self.best[found].sum()), self.gap[found]
         open_ = np.sort(np.argpartition(gaps, n - 2)[: n - 1]) if 1 < n <= len(gaps) else np.arange(len(gaps) if n > 1 else 0)
         chosen = [words[k] for k in open_]
-        base, edges = sum(self.best[found[k]] for k in open_), np.cumsum([0, *map(len, chosen)])
+        base = sum(self.best[found[k]] for k in open_) + max(len(chosen) - 1, 0) * self.pieces.get("\n", (0, self.price))[1]
+        starts = np.cumsum([0, *(len(word) + 1 for word in chosen)])
         ranked = []
-        for score, parts in self.n_best("".join(chosen), n) if chosen else [(0.0, [])]:
+        for score, parts in self.n_best("\n".join(chosen), n) if chosen else [(0.0, [])]:
             cuts = np.cumsum([0, *map(len, parts)])
             changes = []
             for k, at in enumerate(open_):
-                own = parts[np.searchsorted(cuts, edges[k]) : np.searchsorted(cuts, edges[k + 1])]
+                own = parts[np.searchsorted(cuts, starts[k]) : np.searchsorted(cuts, starts[k + 1] - 1)]
                 if (spelled := self._bytes(own)) != self.spelled[found[at]]:
                     changes.append({"word": int(at), "ids": np.frombuffer(spelled, np.int32)})
             ranked.append({"score": total - base + score, "changes": changes})

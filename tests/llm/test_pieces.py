@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteoflow.llm.pieces import PieceLattice, decode_pieces, encode_pieces
+from meteoflow.llm.pieces import _WORD, PieceLattice, decode_pieces, encode_pieces
 from meteoflow.llm.queries import piece_model
 
 TEXTS = ["hello you", "a b", "the cat é日x", "  x \n\ty", "\U0001F600 ok", "x" * 12]
@@ -31,6 +31,19 @@ def test_best_scores_match_all_segmentations(lattice, text):
     assert [r["score"] for r in ranked] == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("text", ["in\nto x y", "a\nb it\nto", "on\n\nto\nday"])
+@pytest.mark.parametrize("n", [2, 3, 4])
+def test_best_segmentations_of_several_lines(lattice, text, n):
+    ((ids, ranked),) = lattice.encode([text], n)
+    normal = lattice.model.normalize(text)
+    wanted = sorted(every_score(lattice, normal), reverse=True)[:n]
+    assert [r["score"] for r in ranked] == pytest.approx(wanted)
+    words = _WORD.findall(normal)
+    assert len(words) > n
+    for change in (c for r in ranked for c in r["changes"]):
+        assert "".join(map(lattice.model.id_to_piece, change["ids"].tolist())) == words[change["word"]]
+
+
 def test_round_trip(spark):
     texts = [*TEXTS, "", None, "A long word: " + "ab" * 5000, "word " * 20000]
     df = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)] + [(None, "again", 2.0)], "doc_id long, text string, ids double")
