@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.llm.decontamination import find_passages, hit_words
+from meteoflow.llm.fill_in_middle import fill_in_middle, restore_texts
 from meteoflow.llm.main_text import extract_main_text
 from meteoflow.llm.mixing import mixing_rates
 from meteoflow.llm.near_vectors import vector_groups
@@ -87,3 +89,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(table(spark, root, "pages"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its words that lie in a ten-word passage of `benchmark`, and the items they come from."""
+    found = find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def gap_filling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    restored = restore_texts(fill_in_middle(table(spark, root, "documents")))
+    columns = ("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256")
+    return restored.select(*columns, F.col("text_sha256").alias("restored_sha256"))
