@@ -20,26 +20,36 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 NEVER = frozenset("script style template noscript head title nav footer aside form button select textarea input iframe object svg canvas dialog menu".split())
 UNREAD = frozenset({"script", "style"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|alert|popup|modal|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|replies|respond|discussion|"
-    r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+NAMES = (
+    r"ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|alert|popup|modal|"
+    r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|widget|footer|comments?|replies|respond|discussion|"
+    r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|contentinfo|complementary"
 )
+# The header of a page is furniture, that of an article is part of it.
+FURNITURE = re.compile(rf"(?:^|[\s_-])(?:{NAMES}|masthead|(?<!entry.)(?<!post.)(?<!article.)header)(?:$|[\s_-])", re.I)
+FURNITURE_WITHIN = re.compile(rf"(?:^|[\s_-])(?:{NAMES})(?:$|[\s_-])", re.I)
 # Start tags that end an open element of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 MARKS = frozenset({"article", "main"})
+NO_DIGITS = str.maketrans("", "", "0123456789")
 SEEN = 3  # different pages that must agree before a text counts as part of a host's template
+RARE = 64  # a block that fewer than one in so many pages have is forgotten as the template grows
 
 
 @dataclass(eq=False)
 class Element:
-    """A node of a page's tree: a checksum of the kinds (tag and class) of the blocks down to it, its texts, and its children."""
+    """A node of a page's tree: a checksum of the kinds (tag and class) of the blocks down to it, its texts, and its children.
+
+    `named` says that only its names or its being a form make it furniture, which may be
+    wrong for an element around the whole page.
+    """
 
     path: int
     tag: str
     furniture: bool = False
+    named: bool = False
     parts: list[Element | str] = field(default_factory=list)
 
 
@@ -61,11 +71,14 @@ class _Reader(HTMLParser):
                 break
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        header = tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
+        within = any(e.tag in MARKS for e in self.open)
         path = self.open[-1].path
-        if tag not in INLINE:
-            path = zlib.crc32(f"{tag}.{names}".encode("utf-8", "replace"), path)
-        node = Element(path, tag, tag in NEVER or header or hidden or bool(names and FURNITURE.search(names)))
+        if tag not in INLINE:  # ids and numbers differ from page to page
+            kind = " ".join(v or "" for k, v in attrs if k in ("class", "role")).translate(NO_DIGITS)
+            path = zlib.crc32(f"{tag}.{kind}".encode("utf-8", "replace"), path)
+        sure = (tag in NEVER and tag != "form") or (tag == "header" and not within) or hidden
+        named = tag == "form" or bool(names and (FURNITURE_WITHIN if within else FURNITURE).search(names))
+        node = Element(path, tag, sure or (named and tag not in ("html", "body")), named and not sure)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -79,6 +92,10 @@ class _Reader(HTMLParser):
                 del self.open[k:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag not in UNREAD:
             self.open[-1].parts.append(data)
@@ -88,9 +105,37 @@ def read_page(html: str | None) -> Element:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
+    _unwrap(reader.root)
     return reader.root
 
 
+def _unwrap(root: Element) -> None:
+    """Don't take an element around the page's content for furniture because of its name.
+
+    Such a wrapper holds more than half of the text and the page's first main heading,
+    article or main part; on a page without any of these, nine tenths of the text.
+    """
+    wrappers: list[list] = []  # element, and what was read before and up to its end: characters, marks
+    characters, marks = 0, 0
+    todo: list = [root]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            characters += len(node)
+        elif isinstance(node, list):
+            node += [characters, marks]
+        else:
+            if node.named and node.furniture:
+                wrappers.append([node, characters, marks])
+                todo.append(wrappers[-1])
+            marks += node.tag == "h1" or node.tag in MARKS
+            todo.extend(reversed(node.parts))
+    for node, before, marks_before, after, marks_after in wrappers:
+        share = (after - before) / max(characters, 1)
+        if share > (0.5 if marks else 0.9) and (not marks or marks_before == 0 < marks_after):
+            node.furniture = False
+
+
 def squeezed(text: str) -> str:
     return " ".join(text.split())
 
@@ -184,7 +229,7 @@ def skeleton(root: Element, page: int) -> Template:
     todo = [(p, top) for p in reversed(root.parts)]
     while todo:
         node, above = todo.pop()
-        if isinstance(node, str) or node.tag in NEVER or node.tag == "br":
+        if isinstance(node, str) or (node.tag in NEVER and node.furniture) or node.tag == "br":
             continue
         if node.tag not in INLINE:
             own = Template(node.path, above.marked or node.tag in MARKS, set(), {page})
@@ -196,7 +241,9 @@ def skeleton(root: Element, page: int) -> Template:
         todo.extend((p, above) for p in reversed(node.parts))
     for start in starts:
         for block, parts in lines(start, plain):
-            made[id(block)].texts.update(m for m, text in parts if not text.isspace())
+            own = made[id(block)]
+            if not (own.marked and block.tag in HEADINGS):  # articles of a host may share headings
+                own.texts.update(m for m, text in parts if not text.isspace())
     for above, own in reversed(order):  # whatever is below a block is complete before it joins its parent
         if above.children and above.children[-1].path == own.path:
             merge(above.children[-1], own, same_page=True)
@@ -226,6 +273,15 @@ def merge(into: Template, other: Template, same_page: bool = False) -> None:
         todo.extend(pairs)
 
 
+def forget_rare(template: Template) -> None:
+    """Drop blocks that hardly any page has, so that a host's template doesn't grow with its pages."""
+    todo = [template]
+    while todo:
+        node = todo.pop()
+        node.children = [c for c in node.children if RARE * c.pages >= template.pages]
+        todo.extend(node.children)
+
+
 def aligned(x: list[Template], y: list[Template]) -> tuple[list[Template], list[tuple[Template, Template]]]:
     """The children of two blocks in one order, and the pairs among them: as many as possible of one kind, in order."""
     low, high = 0, 0
@@ -273,14 +329,14 @@ def constant_texts(template: Template) -> list[int]:
     return sorted(found) if varies else []
 
 
-def _marked(root: Element, tags: frozenset[str], into_furniture: bool) -> list[Element]:
-    """The outermost elements of the given tags, in page order."""
+def _marked(root: Element, tag: str) -> list[Element]:
+    """The outermost elements of a tag outside of furniture, in page order."""
     found, todo = [], [root]
     while todo:
         node = todo.pop()
-        if node.tag in NEVER or (node.furniture and (node.tag in tags or not into_furniture)):
+        if node.furniture:
             continue
-        if node.tag in tags:
+        if node.tag == tag:
             found.append(node)
         else:
             todo.extend(p for p in reversed(node.parts) if isinstance(p, Element))
@@ -296,8 +352,7 @@ def main_text(html: str | None, template: set[int]) -> str:
     """
     root = read_page(html)
     plain = lambda e: not e.furniture
-    marked = (_marked(root, frozenset({tag}), into_furniture) for tag in ("article", "main") for into_furniture in (False, True))
-    parts = next(filter(None, marked), [root])
+    parts = _marked(root, "article") or _marked(root, "main") or [root]
     kept = ([text for m, text in line if m not in template] for part in parts for _, line in lines(part, plain))
     texts = (squeezed("".join(text)) for text in kept)
     return "\n".join(filter(None, texts))
@@ -318,6 +373,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 page = skeleton(read_page(html), zlib.crc32(html.encode("utf-8", "replace")))
                 if host in known:
                     merge(known[host], page)
+                    if known[host].pages % RARE == 0:
+                        forget_rare(known[host])
                 else:
                     known[host] = page
         yield pa.RecordBatch.from_arrays(
@@ -328,6 +385,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         first, *others = (Template.unpacked(json.loads(tree.as_py())) for tree in table.column("tree"))
         for other in others:
             merge(first, other)
+            forget_rare(first)
         return pa.table({"host": table.column("host").slice(0, 1), "marks": pa.array([constant_texts(first)], pa.list_(pa.int64()))})
 
     trees = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "html").mapInArrow(induce, "host string, tree string")

@@ -1,6 +1,9 @@
 """Main text of small pages written for these tests."""
 
-from meteoflow.llm.main_text import extract_main_text, main_text
+import random
+import zlib
+
+from meteoflow.llm.main_text import constant_texts, extract_main_text, main_text, merge, read_page, skeleton
 
 FRAME = (
     "<html><head><title>T</title><style>p{{}}</style><script>var x='<p>no</p>'</script></head><body class='has-sidebar'>"
@@ -51,3 +54,47 @@ def test_template_inside_the_article(spark):
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 5000 + "deep", set()) == "deep"
     assert main_text("<p>a</b></i><p>b & c &unknown; <", set()).startswith("a\nb & c &unknown;")
+
+
+def test_no_markup_stops_the_reader():
+    assert main_text("<p>a<![foo[x]]>b</p><![if IE]>c<![endif]><!DOCTYPE [<!x", set()).startswith("ab\nc")
+    rng = random.Random(1)
+    parts = ["<", ">", "!", "[", "]", "--", "<![", "]]>", "<!", "<?", "</", "p", " a='", '"', "&#", "x;", "CDATA[", "<script>", "<!--", "DOCTYPE", "t", "/>"]
+    for _ in range(3000):
+        main_text("".join(rng.choices(parts, k=rng.randrange(12))), set())
+
+
+def test_a_wrapper_is_no_furniture():
+    text = "<nav>Menu</nav><p>A story long enough to fill most of the page.</p>"
+    story = "A story long enough to fill most of the page."
+    assert main_text(f"<body class='has-sidebar'>{text}</body>", set()) == story
+    assert main_text(f"<form id='aspnet'>{text}</form>", set()) == story
+    assert main_text(f"<div class='with-sidebar'><h1>Title</h1>{text}<div class=comments>{'Bad! ' * 5}</div></div>", set()) == f"Title\n{story}"
+    assert main_text(f"<div><h1>Title</h1>{text}</div><div class=comments>{'<article>I disagree.</article>' * 20}</div>", set()) == f"Title\n{story}"
+
+
+def test_headers_of_articles_stay():
+    for name in ("entry-header", "header"):
+        assert main_text(f"<header>Site</header><article><div class='{name}'><h1>Title</h1></div><p>Text</article>", set()) == "Title\nText"
+    assert main_text("<div class='site-header'><h1>Site</h1></div><div class='post-header'><h2>Title</h2></div><p>Text", set()) == "Title\nText"
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<article><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} carrots</p><h2>Method</h2><p>Boil {0} minutes</p></article>"
+    wanted = [f"Soup {k}\nIngredients\n{k} carrots\nMethod\nBoil {k} minutes" for k in range(6)]
+    assert texts_of(spark, [page.format(k) for k in range(6)]) == wanted
+
+
+def test_templates_do_not_grow_with_the_pages():
+    def template(pages):
+        known = None
+        for k in range(pages):
+            blocks = "".join(f"<div id='b{k}-{j}' class='post-{k}{j}'><p>Text {k} {j}</p></div>" for j in range(10))
+            html = f"<div class=top>Welcome</div>{blocks}"
+            page = skeleton(read_page(html), zlib.crc32(html.encode()))
+            known = merge(known, page) or known if known else page
+        return known
+
+    few, many = template(50), template(1000)
+    assert len(many.packed()) == len(few.packed())
+    assert len(constant_texts(many)) == 1
