@@ -15,17 +15,24 @@ from meteoflow.llm.words import Words, mixed, run_hashes, word_hashes, word_slic
 from meteoflow.sinks.work import stage
 
 ROWS = 2
-LEVELS = (28, 26)  # log2 of the counters in a row, for the first sketch and for the one behind it
+LARGEST = 28  # log2 of the counters in a row of the first sketch at most; the one behind it has a fourth of them
 CHUNK = 1 << 19  # bytes of a bit array that are merged together
 FLUSH = 1 << 19
 WHOLE = -1  # in place of a window's position: all windows of the document
 
 
+def sketch_levels(docs: DataFrame) -> tuple[int, int]:
+    """log2 of the counters in a row of both sketches: more counters than windows, up to a fixed bound."""
+    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first().bytes or 0
+    least = (8 * CHUNK).bit_length() - 1
+    first = min(LARGEST, max(least, (size // 4).bit_length()))
+    return first, max(least, first - 2)
+
+
 class CountMin:
     """A count-min sketch whose counters stop at two, as only "once" and "again" matter.
 
-    Each of the `ROWS` rows has 2**bits counters, held as two bit arrays of a fixed size,
-    whatever the size of the corpus. Counts are never too low, so no repeated window is
+    Each of the `ROWS` rows has 2**bits counters, held as two bit arrays. Counts are never too low, so no repeated window is
     missed; a fuller sketch only lets more single windows through.
     """
 
@@ -150,9 +157,10 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFra
     either side of it, which costs less than storing them.
     """
     context = docs.sparkSession.sparkContext
+    levels = sketch_levels(docs)
     id_hashes = lambda column: mixed(column.to_numpy().view(np.uint64))
     # Each id counts twice, so that its counters are above one.
-    chosen = context.broadcast([sketched(firsts, LEVELS[-1], lambda: lambda batch: iter([np.repeat(id_hashes(batch.column(0)), 2)]))])
+    chosen = context.broadcast([sketched(firsts, levels[-1], lambda: lambda batch: iter([np.repeat(id_hashes(batch.column(0)), 2)]))])
     docs = docs.where("doc_id IS NOT NULL")
 
     def slices(batch: pa.RecordBatch, ids: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Words]]:
@@ -163,7 +171,7 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFra
                 yield part.column(0).to_numpy()[words.rows], words
 
     sketches: list[Packed] = []
-    for bits in LEVELS:
+    for bits in levels:
         before = context.broadcast([*sketches])
 
         def hashes() -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
