@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.llm.lexicon import distinct_words, texts_with_word
+from meteoflow.llm.workers import frugal
 from meteoflow.sinks.work import stage
 
 
@@ -63,7 +64,7 @@ def domain_posteriors(docs: DataFrame, domains: list[str], scores: dict[str, np.
             shares = pa.ListArray.from_arrays(ends, pa.array(chances.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64()), shares], names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(frugal(run), schema)
 
 
 def fit_rates(docs: DataFrame, weights: list[float] | None, power: float = 0.7, total: float | None = None, least: float = 0.0, rounds: int = 20) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.llm.words import ODD
+from meteoflow.llm.workers import frugal
 
 SPACE = "▁"  # how SentencePiece writes a space
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -299,7 +300,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n: int = 3) -> DataFrame:
         lattice.forget()  # the worker may go on with other tasks
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"doc_id long, ids array<int>, best array<int>, n_best {RANKED}")
+    return rows.mapInArrow(frugal(run), f"doc_id long, ids array<int>, best array<int>, n_best {RANKED}")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -316,4 +317,4 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids", text: s
             texts = [None if x is None else model.decode(x) for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], pa.array(texts, pa.string())], names=schema.names)
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(frugal(run), schema)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.words import Words, mixed, run_hashes, word_hashes, word_slices
+from meteoflow.llm.workers import frugal
 from meteoflow.sinks.work import stage
 
 ROWS = 2
@@ -137,8 +138,8 @@ def sketched(rows: DataFrame, bits: int, hashes: Callable[[], Callable[[pa.Recor
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "again": [zstandard.ZstdCompressor(level=1).compress(twice.tobytes())]})
 
     tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    sketches = rows.coalesce(tasks).mapInArrow(sketch, "chunk long, once binary, again binary")
-    merged = sketches.repartition("chunk").mapInArrow(merge, "chunk long, again binary")
+    sketches = rows.coalesce(tasks).mapInArrow(frugal(sketch), "chunk long, once binary, again binary")
+    merged = sketches.repartition("chunk").mapInArrow(frugal(merge), "chunk long, again binary")
     return bits, {row.chunk: bytes(row.again) for row in merged.toLocalIterator()}
 
 
@@ -206,7 +207,7 @@ def repeated_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFra
                         names=["hash", "doc_id", "place"],  # place: 32 more bits of hash, then the first word's position
                     )
 
-    found = docs.mapInArrow(candidates, "hash long, doc_id long, place long")
+    found = docs.mapInArrow(frugal(candidates), "hash long, doc_id long, place long")
     check = F.shiftright("place", 32)
     shared = found.groupBy("hash", check.alias("check")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stage(shared.where("first < last").drop("last"), "shared")
@@ -268,7 +269,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
                 [*kept_columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests, pa.string())], names=schema.names
             )
 
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(frugal(cut), schema)
 
 
 def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
