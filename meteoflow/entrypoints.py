@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import dedup, forecast, geocoding, instants, planning, quality, reports, runs, transform
+from meteoflow.operators import dedup, forecast, geocoding, history, instants, nearest, planning, quality, reports, runs, spells, transform
 from meteoflow.plans import landed, live, load
 from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
 from meteoflow.sinks import catalog
@@ -328,6 +328,32 @@ def temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.temperature_percentiles(_wh(spark, root).observations())
 
 
+def heat_streak_history(spark: SparkSession, root: str) -> DataFrame:
+    return spells.heat_streak_history(_wh(spark, root).observations())
+
+
+def heat_wave_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return spells.heat_wave_overlaps(_wh(spark, root).observations())
+
+
+def wettest_day_window(spark: SparkSession, root: str) -> DataFrame:
+    return spells.wettest_day_window(_wh(spark, root).observations())
+
+
+def nearest_place_fill(spark: SparkSession, root: str) -> DataFrame:
+    return nearest.nearest_place_fill(_wh(spark, root).observations())
+
+
+def readings_as_known(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return history.readings_as_known(wh.run_specs(), landed.landed_records(wh), wh.observations())
+
+
+def replay_difference(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return history.replay_difference(wh.observations(), landed.hourly_weather_load(wh.run_specs(), landed.landed_records(wh)))
+
+
 # Streams: each call runs the stream over everything landed under `root`, into fresh
 # sink and checkpoint folders under the session's shared work folder, and returns
 # the table the stream maintains once it has caught up.
