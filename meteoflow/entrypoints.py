@@ -20,6 +20,7 @@ from meteoflow.plans import landed, live, load
 from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
 from meteoflow.sinks import catalog
 from meteoflow.sinks.tables import append_observations, read_csv_preview
+from meteoflow.sinks.versions import read_current
 from meteoflow.sinks.work import scratch_path
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
@@ -61,7 +62,7 @@ def refresh_location_cache(spark: SparkSession, root: str) -> DataFrame:
     cache = f"{_run_folder(spark, 'cache')}/known_locations"
     wh.known_locations().write.parquet(cache)
     load.refresh_cache(spark, cache, wh.geocode_responses())
-    return spark.read.parquet(cache)
+    return read_current(spark, cache)
 
 
 def geocode_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +114,7 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
 def load_watermarks(spark: SparkSession, root: str) -> DataFrame:
     marks = f"{_run_folder(spark, 'watermarks')}/marks"
     load.store_watermarks(spark, _wh(spark, root).path("observations"), marks)
-    return spark.read.parquet(marks)
+    return read_current(spark, marks)
 
 
 def incremental_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -129,11 +130,13 @@ def incremental_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transform_observations(spark: SparkSession, root: str) -> DataFrame:
-    return transform.transform_observations(_wh(spark, root).raw_hourly())
+    raw = _wh(spark, root).raw_hourly()
+    load.report_transform(raw, _run_folder(spark, "transform-report"))
+    return transform.transform_observations(raw)
 
 
 def bad_timestamp_rows(spark: SparkSession, root: str) -> DataFrame:
-    quarantine = f"{_run_folder(spark, 'quarantine')}/records"
+    quarantine = _run_folder(spark, "quarantine")
     load.quarantine_bad_timestamps(_wh(spark, root).raw_hourly(), quarantine)
     return load.read_quarantine(spark, quarantine)
 
@@ -145,6 +148,7 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
 def hourly_weather_load(spark: SparkSession, root: str) -> DataFrame:
     base = _run_folder(spark, "hourly-load")
     load.load_observations(spark, root, f"{base}/observations", f"{base}/log")
+    load.write_dry_run_previews(spark, root, f"{base}/previews")
     return read_stored_or_empty(spark, f"{base}/observations")
 
 

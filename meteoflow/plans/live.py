@@ -28,7 +28,7 @@ from meteoflow.operators.transform import transform_observations
 from meteoflow.plans.load import LoadReport, append_runs, newer_rows, open_runs, refresh_cache, write_dry_run_previews
 from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, KNOWN_LOCATIONS, OBSERVATION_COLUMNS, RAW_HOURLY, RUN_SPECS
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.tables import finish_replacement
+from meteoflow.sinks.versions import read_current, table_exists
 from meteoflow.sinks.work import stage, work_dir
 from meteoflow.sources.http import Transport, fetch_with_retry, urllib_transport
 from meteoflow.sources.tables import read_stored_or_empty, table_path
@@ -95,7 +95,7 @@ def _land(df: DataFrame, root: str, name: str, schema: T.StructType) -> None:
 
 
 def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+    return read_current(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _response_id(*cols: str) -> F.Column:
@@ -124,7 +124,6 @@ def run_live(
     landed = lambda name, schema: _landed(spark, table_path(landing_root, name), schema)
     fetch = lambda calls: fetch_with_retry(calls, transport, partitions=partitions, sleep=sleep)
     cache_path = table_path(landing_root, "known_locations")
-    finish_replacement(spark, cache_path)
     run_specs = stage(run_specs.select(*RUN_SPECS.fieldNames()), "runs")
     _land(run_specs.join(landed("run_specs", RUN_SPECS), "run_id", "left_anti"), landing_root, "run_specs", RUN_SPECS)
     log, open_specs = open_runs(spark, run_specs, observations_path, log_path)

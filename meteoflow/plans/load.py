@@ -18,23 +18,26 @@ would repeat rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflow.operators.dedup import latest_observations, reclassify_categories
+from meteoflow.operators.dedup import expected_labels, latest_observations, reclassify_categories
 from meteoflow.operators.geocoding import refresh_location_cache
-from meteoflow.operators.quality import unify_city_names
+from meteoflow.operators.quality import other_spellings, with_spellings
 from meteoflow.operators.runs import load_summary, load_watermarks, with_table_rows
 from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_rows, null_audit, transform_observations
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, missing_hours, run_rows
-from meteoflow.schemas import KNOWN_LOCATIONS, OBSERVATION_COLUMNS, OBSERVATIONS, PLACE, RAW_HOURLY
+from meteoflow.schemas import KNOWN_LOCATIONS, OBSERVATION_COLUMNS, PLACE, RAW_HOURLY
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, finish_replacement, replace_table
+from meteoflow.sinks.tables import CSV_OPTIONS, append_observations
+from meteoflow.sinks.versions import changed_partitions, read_current, replace_table, table_exists
 from meteoflow.sinks.work import stage, work_dir
-from meteoflow.sources.tables import Warehouse, scan_observations
+from meteoflow.sources.tables import Warehouse, read_stored_or_empty, scan_observations
 
 LOG_SCHEMA = T.StructType(
     [
@@ -84,13 +87,6 @@ class LoadLog:
         return started.join(self.finished_runs(), "run_id", "left_anti")
 
 
-def _table_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    finish_replacement(spark, path)
-    if exists(spark, path):
-        return scan_observations(spark, path)
-    return spark.createDataFrame([], OBSERVATIONS).select(*OBSERVATION_COLUMNS)
-
-
 def _rows_at(table: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows the table holds at each run's load instant (runs: run_id, started_at)."""
     at = table.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("_n"))
@@ -135,7 +131,7 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
     work_dir(spark)  # readies checkpoints
     wh = Warehouse(spark, landed_root)
     log = LoadLog(spark, log_path)
-    table = _table_or_empty(spark, table_path)
+    table = read_stored_or_empty(spark, table_path)
     _recover(log, table)
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
     # The batch's raw records feed four results (counts, null audit, dropped rows and
@@ -214,7 +210,7 @@ def newer_rows(rows: DataFrame, run_specs: DataFrame, watermarks: DataFrame) ->
 def open_runs(spark: SparkSession, run_specs: DataFrame, table_path: str, log_path: str) -> tuple[LoadLog, DataFrame]:
     """The load log, and the non-dry runs that it doesn't know as finished once stopped appends are settled."""
     log = LoadLog(spark, log_path)
-    _recover(log, _table_or_empty(spark, table_path))
+    _recover(log, read_stored_or_empty(spark, table_path))
     return log, run_specs.where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti").select(*run_specs.columns)
 
 
@@ -224,7 +220,7 @@ def append_runs(log: LoadLog, runs: DataFrame, records: DataFrame, rows: DataFra
     Runs without any of `records` fail, but for those in `needless` (run_id), which had nothing to fetch.
     """
     rows = stage(rows, "new")
-    table = _table_or_empty(log.spark, table_path)
+    table = read_stored_or_empty(log.spark, table_path)
     per_run = lambda df, name: df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
     counts = runs.select("run_id", "started_at").join(per_run(records, "rows_fetched"), "run_id", "left")
     counts = stage(counts.join(per_run(rows, "rows_transformed"), "run_id", "left").fillna(0, ["rows_fetched", "rows_transformed"]), "counts")
@@ -251,13 +247,12 @@ def load_incremental(
     work_dir(spark)  # readies checkpoints
     wh = Warehouse(spark, landed_root)
     log = LoadLog(spark, log_path)
-    table = _table_or_empty(spark, table_path)
-    finish_replacement(spark, watermarks_path)
+    table = read_stored_or_empty(spark, table_path)
     recovering = not log.unfinished_runs().isEmpty()
-    if recovering or not exists(spark, watermarks_path):
+    if recovering or not table_exists(spark, watermarks_path):
         marks = load_watermarks(table)
     else:
-        marks = spark.read.parquet(watermarks_path)
+        marks = read_current(spark, watermarks_path)
     _recover(log, table)
     runs = wh.run_specs().where(~F.col("dry_run")).join(log.finished_runs(), "run_id", "left_anti")
     kept = stage(incremental_rows(runs, landed_records(wh), marks).select(*OBSERVATION_COLUMNS), "kept")
@@ -276,7 +271,7 @@ def load_incremental(
     )
     replace_table(spark, watermarks_path, lambda: advanced)
     log.write(runs.select("run_id", "started_at"), "appended")
-    return spark.read.parquet(watermarks_path)
+    return read_current(spark, watermarks_path)
 
 
 def merge_batch(
@@ -298,7 +293,7 @@ def merge_batch(
     calendar span, are the partition filter.
 
     Safe to re-run at any time, also after other batches: the batch is merged into the
-    table as it then is, and a stop during the overwrite is finished first.
+    table as it then is.
     """
     batch = stage(transform_observations(raw, ingested_at), "batch")
     dates = [r.date for r in batch.select("date").distinct().collect()] if only_touched_partitions else []
@@ -306,22 +301,33 @@ def merge_batch(
         return
 
     def merged() -> DataFrame:
-        table = _table_or_empty(spark, table_path)
+        table = read_stored_or_empty(spark, table_path)
         if only_touched_partitions:
             table = table.where(F.col("date").isin(dates))
         return latest_observations(table.unionByName(batch))
 
-    replace_table(spark, table_path, merged, partition_by=["date"], only_written_partitions=only_touched_partitions)
+    replace_table(spark, table_path, merged, partition_by="date", only_written_partitions=only_touched_partitions)
 
 
 def backfill_labels(spark: SparkSession, table_path: str) -> None:
-    """Rewrite the stored table with labels recomputed from each row's readings."""
-    replace_table(spark, table_path, lambda: reclassify_categories(scan_observations(spark, table_path)), partition_by=["date"])
+    """Recompute labels from each row's readings, writing only the dates on which a label is wrong."""
+    def relabelled() -> DataFrame:
+        table = scan_observations(spark, table_path)
+        wrong = reduce(or_, (~F.col(name).eqNullSafe(label) for name, label in expected_labels(table).items()))
+        return reclassify_categories(changed_partitions(table, table.where(wrong), "date"))
+
+    replace_table(spark, table_path, relabelled, partition_by="date", only_written_partitions=True)
 
 
 def unify_stored_names(spark: SparkSession, table_path: str) -> None:
-    """Rewrite the stored table with one spelling per city name."""
-    replace_table(spark, table_path, lambda: unify_city_names(scan_observations(spark, table_path)), partition_by=["date"])
+    """Give each city name one spelling, writing only the dates on which another one is stored."""
+    def unified() -> DataFrame:
+        table = scan_observations(spark, table_path)
+        spellings = stage(other_spellings(table), "spellings")
+        changed = table.join(spellings, "city", "left_semi")
+        return with_spellings(changed_partitions(table, changed, "date"), spellings)
+
+    replace_table(spark, table_path, unified, partition_by="date", only_written_partitions=True)
 
 
 def fill_missing_hours(spark: SparkSession, landed_root: str, table_path: str) -> datetime:
@@ -333,7 +339,7 @@ def fill_missing_hours(spark: SparkSession, landed_root: str, table_path: str) -
     now = datetime.now(timezone.utc)
     wh = Warehouse(spark, landed_root)
     landed = hourly_weather_load(wh.run_specs(), landed_records(wh))
-    rows = missing_hours(_table_or_empty(spark, table_path), landed).withColumn("ingested_at", F.lit(now).cast("timestamp"))
+    rows = missing_hours(read_stored_or_empty(spark, table_path), landed).withColumn("ingested_at", F.lit(now).cast("timestamp"))
     append_observations(stage(rows, "missing"), table_path)
     return now
 
@@ -342,8 +348,8 @@ def refresh_cache(spark: SparkSession, cache_path: str, geocode_responses: DataF
     """Replace the location cache with the cache merged with fresh geocoding results."""
     def refreshed() -> DataFrame:
         cache = (
-            spark.read.schema(KNOWN_LOCATIONS).parquet(cache_path)
-            if exists(spark, cache_path)
+            read_current(spark, cache_path, KNOWN_LOCATIONS)
+            if table_exists(spark, cache_path)
             else spark.createDataFrame([], KNOWN_LOCATIONS)
         )
         return refresh_location_cache(cache, geocode_responses)
@@ -353,20 +359,34 @@ def refresh_cache(spark: SparkSession, cache_path: str, geocode_responses: DataF
 
 def store_watermarks(spark: SparkSession, table_path: str, watermarks_path: str) -> None:
     """Compute the per-place watermarks of the stored table and store them as a table."""
-    load_watermarks(scan_observations(spark, table_path)).write.mode("overwrite").parquet(watermarks_path)
+    replace_table(spark, watermarks_path, lambda: load_watermarks(scan_observations(spark, table_path)))
 
 
-def quarantine_bad_timestamps(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the records with an unparseable timestamp to a quarantine table; return its counts per run.
+def quarantine_bad_timestamps(raw: DataFrame, quarantine_path: str, landed_on: date | None = None) -> DataFrame:
+    """Write a landed batch's records with an unparseable timestamp to a quarantine table, and their counts per run.
 
-    The table is partitioned by run, and a repeated call replaces the runs it writes.
+    Both tables, ``records`` and ``counts`` below the path, have one partition for each day
+    of landing (by default today, UTC), however many runs it holds. A repeated call for a
+    day replaces that day's. Returns the batch's counts: run_id, dropped_rows.
     """
-    bad = bad_timestamp_rows(raw).hint("rebalance", "run_id")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(quarantine_path)
-    return read_quarantine(raw.sparkSession, quarantine_path).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    spark, day = raw.sparkSession, landed_on or datetime.now(timezone.utc).date()
+    for name, rows in (("records", bad_timestamp_rows(raw)), ("counts", bad_timestamp_counts(raw))):
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{quarantine_path}/{name}/landed_on={day}")
+    return spark.read.parquet(f"{quarantine_path}/counts/landed_on={day}")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The quarantined records, in the raw layout."""
-    return spark.read.schema(RAW_HOURLY).parquet(quarantine_path).select(*RAW_HOURLY.fieldNames())
+    """The quarantined records of all days, in the raw layout."""
+    return spark.read.schema(RAW_HOURLY).parquet(f"{quarantine_path}/records").select(*RAW_HOURLY.fieldNames())
+
+
+def report_transform(raw: DataFrame, report_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write what a transform of the records drops and leaves missing, per run.
+
+    Returns both tables as written below the path: ``dropped`` (run_id, dropped_rows) and
+    ``missing`` (run_id, column_name, null_count).
+    """
+    bad_timestamp_counts(raw).write.mode("overwrite").parquet(f"{report_path}/dropped")
+    null_audit(raw).write.mode("overwrite").parquet(f"{report_path}/missing")
+    return tuple(raw.sparkSession.read.parquet(f"{report_path}/{name}") for name in ("dropped", "missing"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,28 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def put_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file in one step; False, and nothing changes, if there is one of that name."""
+    fs, hpath = _fs_and_path(spark, path)
+    _, draft = _fs_and_path(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.exists(hpath) and fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

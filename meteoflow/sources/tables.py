@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.schemas import OBSERVATION_COLUMNS, RAW_COLUMNS, TABLES
+from meteoflow.sinks.versions import read_current, table_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +20,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the job's tables from `root` with its fixed schema, in schema order."""
     schema = TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    df = read_current(spark, table_path(root, name), schema)
     return df.select(*schema.fieldNames())
 
 
@@ -34,14 +35,12 @@ def scan_observations(spark: SparkSession, path: str) -> DataFrame:
     A table written partitioned by date has ``date`` last on disk; the projection puts
     it back. Filters on ``date`` become partition filters.
     """
-    return spark.read.schema(TABLES["observations"]).parquet(path).select(*OBSERVATION_COLUMNS)
+    return read_current(spark, path, TABLES["observations"]).select(*OBSERVATION_COLUMNS)
 
 
 def read_stored_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """The stored observations at `path`, or an empty table with the stored schema if none was written."""
-    from meteoflow.sinks.files import exists
-
-    if exists(spark, path):
+    if table_exists(spark, path):
         return scan_observations(spark, path)
     return spark.createDataFrame([], TABLES["observations"]).select(*OBSERVATION_COLUMNS)
 

@@ -11,6 +11,7 @@ from meteoflow.operators.runs import load_watermarks
 from meteoflow.plans import load
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, run_rows
 from meteoflow.sinks.tables import append_observations, read_csv_preview
+from meteoflow.sinks.versions import read_current
 from meteoflow.sources.tables import Warehouse, scan_observations
 from meteoflow.schemas import OBSERVATION_COLUMNS
 from tests.compare import normalized
@@ -116,7 +117,7 @@ def test_incremental_load_resumes_without_repeats(spark, landing, scratch):
     after_first = scan_observations(spark, table).count()
     load.load_incremental(spark, landing, table, marks, log)
     assert scan_observations(spark, table).count() == after_first
-    stored = {tuple(r[:3]): r.last_timestamp for r in spark.read.parquet(marks).collect()}
+    stored = {tuple(r[:3]): r.last_timestamp for r in read_current(spark, marks).collect()}
     fresh = {tuple(r[:3]): r.last_timestamp for r in load_watermarks(scan_observations(spark, table)).collect()}
     assert stored == fresh
 
@@ -140,16 +141,16 @@ def test_merge_leaves_untouched_partitions_alone(spark, landing, scratch):
     table = f"{scratch}/observations"
     wh = Warehouse(spark, landing)
     append_observations(wh.observations(), table)
-    one_run = wh.raw_hourly().join(wh.run_specs().orderBy("run_id").limit(1).select("run_id"), "run_id", "left_semi")
+    one_run = wh.raw_hourly().where(F.col("run_id") == wh.raw_hourly().agg(F.min("run_id")).first()[0])
     batch_dates = {str(r.date) for r in load.transform_observations(one_run).select("date").distinct().collect()}
+    assert batch_dates
     first = datetime(2026, 7, 1, tzinfo=timezone.utc)
     load.merge_batch(spark, table, wh.raw_hourly(), first)
-    before = {p: sorted(glob.glob(f"{p}/*.parquet")) for p in glob.glob(f"{table}/date=*")}
+    before = set(glob.glob(f"{table}.versions/rows-*"))
     when = datetime(2026, 7, 2, tzinfo=timezone.utc)
     load.merge_batch(spark, table, one_run, when, only_touched_partitions=True)
-    after = {p: sorted(glob.glob(f"{p}/*.parquet")) for p in glob.glob(f"{table}/date=*")}
-    untouched = [p for p in before if p.split("date=")[1] not in batch_dates]
-    assert untouched and all(after[p] == before[p] for p in untouched)
+    (written,) = set(glob.glob(f"{table}.versions/rows-*")) - before
+    assert {p.split("date=")[1] for p in glob.glob(f"{written}/date=*")} == batch_dates
     expected = dedup_latest(
         wh.observations()
         .unionByName(load.transform_observations(wh.raw_hourly(), first))
@@ -175,7 +176,7 @@ def test_refresh_cache_replaces_table(spark, landing, scratch):
     wh = Warehouse(spark, landing)
     wh.known_locations().write.parquet(cache)
     load.refresh_cache(spark, cache, wh.geocode_responses())
-    got = spark.read.parquet(cache)
+    got = read_current(spark, cache)
     assert got.count() == got.select("query").distinct().count()
     assert got.count() >= wh.known_locations().select("query").distinct().count() - 5
 
@@ -185,7 +186,9 @@ def test_quarantine_counts(spark, landing, scratch):
     counts = load.quarantine_bad_timestamps(raw, f"{scratch}/quarantine")
     from meteoflow.operators.transform import bad_timestamp_rows
 
-    assert sum(r.rows for r in counts.collect()) == bad_timestamp_rows(raw).count()
+    assert sum(r.dropped_rows for r in counts.collect()) == bad_timestamp_rows(raw).count()
+    load.quarantine_bad_timestamps(raw, f"{scratch}/quarantine")
+    assert rows_of(load.read_quarantine(spark, f"{scratch}/quarantine")) == rows_of(bad_timestamp_rows(raw))
 
 
 def test_stored_table_reads_with_the_declared_schema(spark, data_dir, scratch):
@@ -199,32 +202,25 @@ def test_stored_table_reads_with_the_declared_schema(spark, data_dir, scratch):
     assert all(f.nullable for f in stored.schema.fields)
 
 
-def test_replacements_start_from_the_current_table(spark, scratch):
-    from meteoflow.sinks.files import children
-    from meteoflow.sinks.tables import _attempts, replace_table
+def test_registered_jobs_report_and_preview(spark, data_dir, scratch, monkeypatch):
+    """Each job leaves its reports below its own folder of the work folder."""
+    from meteoflow import entrypoints
+    from meteoflow.operators.transform import bad_timestamp_counts, null_audit
 
-    target = f"{scratch}/table"
-    spark.range(3).write.parquet(target)
-    tenfold = lambda: spark.read.parquet(target).selectExpr("id * 10 AS id")
-    replace_table(spark, target, tenfold)
-    spark.range(5, 7).write.mode("append").parquet(target)
-    replace_table(spark, target, tenfold)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 50, 60, 100, 200]
-    assert children(spark, _attempts(spark, target)) == []
-
-
-def test_a_staged_replacement_is_finished_first(spark, scratch, monkeypatch):
-    from meteoflow.sinks import tables
-
-    target = f"{scratch}/table"
-    spark.range(3).write.parquet(target)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(tables, "_swap", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
-        with pytest.raises(KeyboardInterrupt):
-            tables.replace_table(spark, target, lambda: spark.read.parquet(target).selectExpr("id + 100 AS id"))
-    tables.finish_replacement(spark, target)
-    tables.finish_replacement(spark, target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [100, 101, 102]
+    monkeypatch.setattr(entrypoints, "scratch_path", lambda spark, purpose: f"{scratch}/{purpose}")
+    root = f"{data_dir}/sf0.01"
+    raw = Warehouse(spark, root).raw_hourly()
+    entrypoints.transform_observations(spark, root)
+    assert rows_of(spark.read.parquet(f"{scratch}/transform-report/dropped")) == rows_of(bad_timestamp_counts(raw))
+    assert rows_of(spark.read.parquet(f"{scratch}/transform-report/missing")) == rows_of(null_audit(raw))
+    entrypoints.bad_timestamp_rows(spark, root)
+    counts = spark.read.parquet(f"{scratch}/quarantine/counts").drop("landed_on")
+    assert rows_of(counts) == rows_of(bad_timestamp_counts(raw)) and counts.count() > 0
+    dry = f"{data_dir}/sf0.1"
+    entrypoints.hourly_weather_load(spark, dry)
+    wh = Warehouse(spark, dry)
+    expected = dry_run_preview(wh.run_specs(), landed_records(wh)).count()
+    assert read_csv_preview(spark, f"{scratch}/hourly-load/previews", with_run_id=True).count() == expected > 0
 
 
 def test_backfill_and_merges_keep_later_rows(spark, data_dir, scratch):
@@ -234,7 +230,7 @@ def test_backfill_and_merges_keep_later_rows(spark, data_dir, scratch):
     for _ in range(2):
         load.append_observations(stored, table)
         load.backfill_labels(spark, table)
-    assert spark.read.parquet(table).count() == 400
+    assert read_current(spark, table).count() == 400
 
     raw = wh.raw_hourly().where("try_to_timestamp(timestamp) IS NOT NULL")
     one, two = raw.where("run_id % 2 = 0"), raw.where("run_id % 2 = 1")
@@ -242,9 +238,9 @@ def test_backfill_and_merges_keep_later_rows(spark, data_dir, scratch):
     first, second = datetime(2026, 6, 1, tzinfo=timezone.utc), datetime(2026, 6, 2, tzinfo=timezone.utc)
     load.merge_batch(spark, merged, one, first)
     load.merge_batch(spark, merged, two, second)
-    after = spark.read.parquet(merged).count()
+    after = read_current(spark, merged).count()
     load.merge_batch(spark, merged, one, first)
-    assert spark.read.parquet(merged).count() == after
+    assert read_current(spark, merged).count() == after
 
 
 def test_work_folder_comes_from_the_session(spark):
