@@ -22,7 +22,7 @@ from meteoflow.llm.workers import frugal
 
 SPACE = "▁"  # how SentencePiece writes a space
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-KEPT_WORDS = 200_000  # segmented words that a task remembers
+KEPT_WORDS = 400_000  # segmented words that a task remembers
 TOGETHER = 8192  # new words that are segmented at once
 
 
