@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import dedup, forecast, geocoding, history, instants, nearest, planning, quality, reports, runs, spells, transform
+from meteoflow.operators import climate, dedup, forecast, geocoding, history, instants, nearest, planning, quality, reports, runs, spells, transform
 from meteoflow.plans import landed, live, load
 from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
 from meteoflow.sinks import catalog
@@ -344,6 +344,10 @@ def wettest_day_window(spark: SparkSession, root: str) -> DataFrame:
     return spells.wettest_day_window(_wh(spark, root).observations())
 
 
+def climate_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return climate.climate_rollup(_wh(spark, root).observations())
+
+
 def nearest_place_fill(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest_place_fill(_wh(spark, root).observations())
 
