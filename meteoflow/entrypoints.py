@@ -16,11 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import climate, dedup, forecast, geocoding, history, instants, nearest, planning, quality, reports, runs, spells, transform
-from meteoflow.plans import landed, live, load
-from meteoflow.schemas import DAILY_DIGEST, HEAT_ALERTS, KEY_COUNTS, OBSERVATIONS, PLACE, PLACE_HOUR
+from meteoflow.plans import landed, live, load, percentiles
+from meteoflow.schemas import (
+    DAILY_DIGEST,
+    HEAT_ALERTS,
+    JOINED_LOADS,
+    KEY_COUNTS,
+    OBSERVATIONS,
+    PLACE,
+    PLACE_HOUR,
+    RAIN_HOURS,
+    SILENCES,
+    TEMPERATURE_SUMMARIES,
+)
 from meteoflow.sinks import catalog
 from meteoflow.sinks.tables import append_observations, read_csv_preview
-from meteoflow.sinks.versions import read_current
+from meteoflow.sinks.versions import read_current, table_exists
 from meteoflow.sinks.work import scratch_path
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty
 from meteoflow.streaming import jobs
@@ -348,6 +359,15 @@ def climate_rollup(spark: SparkSession, root: str) -> DataFrame:
     return climate.climate_rollup(_wh(spark, root).observations())
 
 
+def percentile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise the stored observations by city and date, then answer from the summaries."""
+    path = f"{scratch_path(spark, 'percentile_history')}/summaries"
+    percentiles.add_to_summaries(spark, path, _wh(spark, root).observations())
+    if not table_exists(spark, path):
+        return percentiles.percentile_history(spark.createDataFrame([], TEMPERATURE_SUMMARIES))
+    return percentiles.percentile_history(read_current(spark, path, TEMPERATURE_SUMMARIES))
+
+
 def nearest_place_fill(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest_place_fill(_wh(spark, root).observations())
 
@@ -416,3 +436,24 @@ def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
     base = _run_folder(spark, "stream_latest_observations")
     run_available(jobs.start_latest_observations(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
     return read_keyed_table(spark, f"{base}/table", PLACE_HOUR, OBSERVATIONS)
+
+
+def stream_rain_spells(spark: SparkSession, root: str) -> DataFrame:
+    base = _run_folder(spark, "stream_rain_spells")
+    run_available(jobs.start_rain_hours(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    return spells.rain_spells(read_keyed_table(spark, f"{base}/table", PLACE_HOUR, RAIN_HOURS))
+
+
+def stream_silent_places(spark: SparkSession, root: str) -> DataFrame:
+    base = _run_folder(spark, "stream_silent_places")
+    run_available(jobs.start_silence_alerts(spark, _wh(spark, root).path("observations"), f"{base}/table", f"{base}/checkpoint"))
+    return read_keyed_table(spark, f"{base}/table", [*PLACE, "silent_since"], SILENCES).where("silent").drop("silent")
+
+
+def stream_joined_loads(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    base = _run_folder(spark, "stream_joined_loads")
+    run_available(
+        jobs.start_joined_loads(spark, wh.path("geocode_responses"), wh.path("forecast_responses"), f"{base}/table", f"{base}/checkpoint")
+    )
+    return read_keyed_table(spark, f"{base}/table", ["run_id", "position"], JOINED_LOADS)

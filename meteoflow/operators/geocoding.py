@@ -24,8 +24,13 @@ def geocode_locations(geocode_responses: DataFrame, keep: tuple[str, ...] = ())
     and numeric coordinates. country is 'unknown' when the key is absent and stays
     null when it is JSON null. `keep` names extra response columns to carry along.
     """
+    columns = ["response_id", "run_id", "position", "query", *keep]
+    return located_responses(drop_landed_copies(geocode_responses.select(*columns, "status", "body")), keep)
+
+
+def located_responses(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The place of each response that resolves, row by row, so that streams can use it too."""
     passthrough = ["response_id", "run_id", "position", "query", *keep]
-    landed = drop_landed_copies(geocode_responses.select(*passthrough, "status", "body"))
     ok = landed.where((F.col("status") == 200) & F.col("body").isNotNull())
     parsed_body = with_parsed_json(ok, "body", GEOCODE_BODY, "_parsed")
     first = parsed_body.select(*passthrough, F.get(F.col("_parsed.results"), 0).alias("_first"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.ordering import first_per_key
 from meteoflow.functions.parse import MICROS_PER_HOUR, ntz_epoch_micros
-from meteoflow.functions.rounding import micro, rounded
+from meteoflow.functions.rounding import exact_sum, micro, rounded
 from meteoflow.operators.dedup import latest_observations
 from meteoflow.operators.reports import HEAT_STREAK_THRESHOLD
 from meteoflow.schemas import PLACE
@@ -64,6 +64,21 @@ def heat_wave_overlaps(observations: DataFrame) -> DataFrame:
     return counted.select(*PLACE, "country", "streak_start", "streak_end", (F.col("begun") - F.col("over") - 1).alias("overlapping"))
 
 
+def rain_spells(hours: DataFrame, max_break: str = "6 hours") -> DataFrame:
+    """Rain spells of each place with their totals, from one row per place and hour.
+
+    Rainy hours at most `max_break` apart belong to one spell, whatever lies between. An
+    hour is rainy if its precipitation is above 0; null and NaN are not.
+    """
+    rain = F.col("precipitation")
+    rainy = hours.where((rain > 0) & ~F.isnan(rain))
+    spells = rainy.groupBy(*PLACE, F.session_window("timestamp", max_break)).agg(
+        F.min("timestamp").alias("spell_start"), F.max("timestamp").alias("spell_end"),
+        F.count(F.lit(1)).alias("rainy_hours"), rounded(exact_sum(rain), 2).alias("rain_mm"),
+    )
+    return spells.drop("session_window")
+
+
 def wettest_day_window(observations: DataFrame) -> DataFrame:
     """For each place, the 24 hours from a rainy hour on that brought the most rain, the earliest of equal ones.
 

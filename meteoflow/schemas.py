@@ -13,6 +13,7 @@ _TYPES = {
     "STRING": T.StringType(),
     "DOUBLE": T.DoubleType(),
     "DATE": T.DateType(),
+    "BINARY": T.BinaryType(),
     "BOOLEAN": T.BooleanType(),
     "TIMESTAMP": T.TimestampType(),
     "TIMESTAMP_NTZ": T.TimestampNTZType(),
@@ -124,3 +125,14 @@ HEAT_ALERTS = _schema(
     "city STRING, latitude DOUBLE, longitude DOUBLE, date DATE, first_hour TIMESTAMP_NTZ, "
     "danger_hours BIGINT, peak_apparent_c DOUBLE"
 )
+RAIN_HOURS = _schema("city STRING, latitude DOUBLE, longitude DOUBLE, timestamp TIMESTAMP_NTZ, precipitation DOUBLE")
+SILENCES = _schema(
+    "city STRING, latitude DOUBLE, longitude DOUBLE, silent_since TIMESTAMP, resumed_at TIMESTAMP, silent BOOLEAN"
+)
+JOINED_LOADS = _schema(
+    "run_id BIGINT, position INT, city STRING, latitude DOUBLE, longitude DOUBLE, geocoded_at TIMESTAMP, "
+    "forecast_at TIMESTAMP, forecast_status INT, hours INT"
+)
+
+# One quantile sketch of the temperatures per city and date.
+TEMPERATURE_SUMMARIES = _schema("city STRING, date DATE, month DATE, readings BIGINT, sketch BINARY")

@@ -10,27 +10,35 @@ state is keyed by group, and is bounded by the number of groups, not by rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions.labels import heat_index_category
 from meteoflow.functions.ordering import first_per_key, newest_first
 from meteoflow.operators.dedup import TIE_COLUMNS
 from meteoflow.operators.forecast import flatten_bodies
+from meteoflow.operators.geocoding import located_responses
 from meteoflow.operators.reports import digest_all_days
 from meteoflow.operators.transform import enrich, with_parsed_timestamp
 from meteoflow.schemas import (
     FORECAST_RESPONSES,
+    GEOCODE_RESPONSES,
     OBSERVATION_COLUMNS,
     OBSERVATIONS,
     PLACE,
     PLACE_HOUR,
+    RAIN_HOURS,
     RAW_COLUMNS,
     RAW_HOURLY,
 )
 from meteoflow.sinks.tables import conform_observations
+from meteoflow.streaming.silence import silence_changes
 from meteoflow.streaming.sources import KeyedBatchSink, read_landed_stream
+from meteoflow.vocab import DEFAULT_DAYS
 
 
 def _non_dry_runs(run_specs: DataFrame) -> DataFrame:
@@ -200,3 +208,78 @@ def start_latest_observations(
     order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
     latest = first_per_key(stream.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
     return _start_keyed(latest, PLACE_HOUR, table_path, checkpoint, available_now)
+
+
+def start_rain_hours(
+    spark: SparkSession,
+    observations_path: str,
+    table_path: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the rain of every place and hour current, as its newest row has it.
+
+    `rain_spells` joins the hours to spells when the table is read. A late hour can so
+    join two spells, and a newer row can shorten, split or remove one.
+    """
+    stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
+    order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
+    latest = first_per_key(stream.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
+    return _start_keyed(latest.select(*RAIN_HOURS.fieldNames()), PLACE_HOUR, table_path, checkpoint, available_now)
+
+
+def start_silence_alerts(
+    spark: SparkSession,
+    observations_path: str,
+    table_path: str,
+    checkpoint: str,
+    *,
+    max_silence: timedelta = timedelta(days=DEFAULT_DAYS),
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Raise one alert per place that brings no new hour for `max_silence`, and end it when the place returns."""
+    stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
+    return _start_keyed(silence_changes(stream, max_silence), [*PLACE, "silent_since"], table_path, checkpoint, available_now)
+
+
+def joined_loads(geocode_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
+    """One row per planned entry with its place and its forecast, whichever has landed.
+
+    Both kinds of responses go through one aggregation by entry in place of a join: its
+    state is one row for each entry, needs no bound on how far apart the two land, and
+    copies of a response change nothing. The response with the largest id counts.
+    """
+    located = located_responses(geocode_responses, keep=("requested_at",))
+    body = T.StructType([T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))]))])
+    times = F.size(F.from_json("body", body)["hourly"]["time"])
+    hours = F.when((F.col("status") == 200) & (times > 0), times).otherwise(0)
+    entry = ["run_id", "position"]
+    both = located.select(*entry, F.struct("response_id", "city", "latitude", "longitude", "requested_at").alias("place")).unionByName(
+        forecast_responses.select(*entry, F.struct("response_id", "requested_at", "status", hours.alias("hours")).alias("forecast")),
+        allowMissingColumns=True,
+    )
+    latest = both.groupBy(*entry).agg(F.max("place").alias("place"), F.max("forecast").alias("forecast"))
+    return latest.select(
+        *entry, "place.city", "place.latitude", "place.longitude", F.col("place.requested_at").alias("geocoded_at"),
+        F.col("forecast.requested_at").alias("forecast_at"), F.col("forecast.status").alias("forecast_status"),
+        F.coalesce("forecast.hours", F.lit(0)).alias("hours"),
+    )
+
+
+def start_joined_loads(
+    spark: SparkSession,
+    geocode_path: str,
+    forecast_path: str,
+    table_path: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep current which planned entries have their place and their forecast while both kinds of responses land."""
+    places = read_landed_stream(spark, geocode_path, GEOCODE_RESPONSES, max_files_per_trigger)
+    forecasts = read_landed_stream(spark, forecast_path, FORECAST_RESPONSES, max_files_per_trigger)
+    return _start_keyed(joined_loads(places, forecasts), ["run_id", "position"], table_path, checkpoint, available_now)
