@@ -9,6 +9,8 @@ from meteoflow.sinks.work import stage
 
 START, END = "<|im_start|>", "<|im_end|>"
 LINE = "<|line|>"  # a line end inside a role
+INTERVALS = "array<struct<start: bigint, stop: bigint>>"
+BLOCK = 1_024  # characters of the written tree that are looked up together
 
 
 def escaped(text: Column) -> Column:
@@ -34,13 +36,14 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     - ancestors: the intervals (start, stop) that it may attend to besides itself; turns
       written one behind the other make up one interval
 
-    The second result is (conv_id, path), the nodes that each conversation runs through. Turns are put in
-    the order of turn, then role and text; a null text or role is empty. Rows with a null
-    conv_id form one conversation.
+    The second result is (conv_id, node), the last node of each conversation. Turns are put
+    in the order of turn, then role and text; a null text or role is empty. Rows with a
+    null conv_id form one conversation.
 
-    Equal runs are merged by their hashes before anything is sorted, so a first turn that
-    very many conversations share is a single row. Starts come from sums over ranges of
-    the sorted nodes, never from one task that sees a whole tree.
+    Equal conversations are merged first. The others are sorted by the ids of their runs,
+    which is depth-first order: each one writes only the turns that it doesn't share with
+    the one before it. Nodes so need no copy of the path above them, and a first turn that
+    very many conversations share is spread over the sorted ranges.
     """
     role = F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), "\n", LINE)
     body = escaped(F.coalesce("text", F.lit("")))
@@ -50,65 +53,93 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     key = lambda x: F.left(F.sha2(x, 256), F.lit(32))  # 128 bits tell runs apart
     # try_element_at gives null for the empty path that the first turn starts from.
     step = lambda path, t: F.concat(path, F.array(key(F.concat_ws("\n", F.coalesce(F.try_element_at(path, F.lit(-1)), F.lit("")), t.role, t.body))))
-    size = lambda t: F.length(t.role) + F.length(t.body) + len(START) + len(END) + 2
-    place = lambda ends, t: F.concat(ends, F.array(F.element_at(ends, -1) + size(t)))
-    first = F.array(F.lit(0).cast("long"))
-    chats = stage(chats.withColumns({"path": F.aggregate("turns", empty, step), "ends": F.aggregate("turns", first, place)}), "chats")
+    chats = chats.withColumn("path", F.aggregate("turns", empty, step))
+    chats = stage(chats.withColumn("last", F.element_at("path", -1)), "chats")
 
+    written = _written(chats.select("last", "path", "turns").dropDuplicates(["last"]))
+    depth, first = F.col("depth") + F.col("shared"), F.col("ends")[F.col("shared")]
     head = F.concat(F.lit(START), F.col("turn.role"), F.lit("\n"))
-    text = F.concat(head, F.col("turn.body"), F.lit(END + "\n"))
-    nodes = chats.select("path", "ends", F.posexplode("turns").alias("depth", "turn")).select(
-        F.slice("path", 1, F.col("depth") + 1).alias("path"), text.alias("text"), F.col("ends")[F.col("depth")].alias("position"),
-        F.length(head).alias("loss_start"), F.when(F.col("turn.role") == loss_role, F.length("turn.body")).otherwise(0).alias("loss_length"),
+    own = F.filter(F.array(_interval(F.col("begin"), F.col("start"))), lambda x: x.start < x.stop)
+    nodes = written.join(_shared_intervals(written), "last", "left").select(
+        "path", "ends", "shared", "begin", "above", F.posexplode(F.expr("slice(turns, shared + 1, size(turns))")).alias("depth", "turn")
+    ).select(
+        F.col("path")[depth].alias("node"), F.when(depth > 0, F.get("path", depth - 1)).alias("parent"),
+        F.concat(head, F.col("turn.body"), F.lit(END + "\n")).alias("text"), (F.col("begin") + F.col("ends")[depth] - first).alias("start"),
+        F.col("ends")[depth].alias("position"), F.length(head).alias("loss_start"),
+        F.when(F.col("turn.role") == loss_role, F.length("turn.body")).otherwise(0).alias("loss_length"), "begin", "above",
     )
-    merged = nodes.groupBy(F.element_at("path", -1).alias("node")).agg(*[F.first(c).alias(c) for c in ("path", "text", "position", "loss_start", "loss_length")])
-    placed = stage(_placed(merged), "nodes")
+    ancestors = F.aggregate(own, F.coalesce("above", F.array().cast(INTERVALS)), _with_interval)
+    tree = nodes.withColumn("ancestors", ancestors).drop("begin", "above")
+    return stage(tree, "tree"), chats.select("conv_id", F.col("last").alias("node"))
 
-    ancestors = _ancestors(chats.select("path").distinct(), placed.select("node", "start", (F.col("start") + F.length("text")).alias("stop")))
-    tree = placed.join(ancestors, "node").select(
-        "node", F.try_element_at("path", F.lit(-2)).alias("parent"), "text", "start", "position", "loss_start", "loss_length", "ancestors"
-    )
-    return tree, chats.select("conv_id", "path")
-
-
-def _ancestors(paths: DataFrame, placed: DataFrame) -> DataFrame:
-    """(node, ancestors) from the distinct conversations' paths, each walked once from its first turn on."""
-    steps = paths.select(F.element_at("path", -1).alias("last"), F.posexplode("path").alias("depth", "node")).join(placed, "node")
-    walk = Window.partitionBy("last").orderBy("depth")
-    before = F.lag("stop").over(walk)
-    steps = steps.withColumn("before", before).withColumn("jump", F.coalesce(F.col("before") != F.col("start"), F.lit(True)))
-    steps = steps.withColumn("run", F.last(F.when(F.col("jump"), F.col("start")), ignorenulls=True).over(walk))
-    interval = lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))
-    ended = F.when(F.col("jump") & F.col("before").isNotNull(), interval(F.lag("run").over(walk), F.col("before")))
-    steps = steps.withColumn("ended", ended).withColumn("runs", F.collect_list("ended").over(walk))
-    own = F.filter(F.array(interval(F.col("run"), F.col("start"))), lambda x: x.start < x.stop)
-    return steps.groupBy("node").agg(F.first(F.concat("runs", own)).alias("ancestors"))
-
-
-def _placed(nodes: DataFrame) -> DataFrame:
-    """Add `start`, the running length of `text` in the order of `path`, which is depth-first."""
-    ranged = stage(nodes.repartitionByRange("path").withColumn("part", F.spark_partition_id()), "ranged")
-    sizes = ranged.groupBy("part").agg(F.sum(F.length("text")).alias("size"))
-    # One row for each partition: a small table, whatever the number of nodes.
-    offsets = stage(sizes.select(F.col("part"), F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset")), "offsets")
-    within = Window.partitionBy("part").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    inside = ranged.withColumn("inside", F.coalesce(F.sum(F.length("text")).over(within), F.lit(0)))
-    return inside.join(F.broadcast(offsets), "part").withColumn("start", F.col("offset") + F.col("inside")).drop("part", "offset", "inside")
+
+def _interval(start: Column, stop: Column) -> Column:
+    return F.struct(start.cast("long").alias("start"), stop.cast("long").alias("stop"))
+
+
+def _with_interval(found: Column, x: Column) -> Column:
+    """Intervals in order and one more behind them, which lengthens the last one if it follows it directly."""
+    last = F.try_element_at(found, F.lit(-1))
+    longer = F.concat(F.slice(found, 1, F.size(found) - 1), F.array(_interval(last.start, x.stop)))
+    return F.when(last.stop == x.start, longer).otherwise(F.concat(found, F.array(x)))
+
+
+def _written(chats: DataFrame) -> DataFrame:
+    """Put distinct conversations (last, path, turns) in depth-first order.
+
+    Adds `ends` (where each turn begins and ends within the conversation), `shared` (how
+    many first turns the one before it has written already) and `begin` (where its other
+    turns begin when all are written).
+    """
+    size = lambda t: F.length(t.role) + F.length(t.body) + len(START) + len(END) + 2
+    place = lambda ends, t: F.concat(ends, F.array(F.element_at(ends, -1) + size(t)))
+    chats = chats.withColumn("ends", F.aggregate("turns", F.array(F.lit(0).cast("long")), place))
+    ranged = stage(chats.repartitionByRange("path").withColumn("part", F.spark_partition_id()), "ranged")
+    # An id stands for all turns up to it, so equal ids are equal first turns.
+    common = lambda path, before: F.size(F.array_intersect(path, before))
+    # One row for each partition, here and below: small tables, whatever the number of conversations.
+    edges = ranged.groupBy("part").agg(F.min("path").alias("least"), F.max("path").alias("greatest"))
+    before = F.lag("greatest").over(Window.orderBy("part"))
+    edges = stage(edges.select("part", F.when(before.isNotNull(), common(F.col("least"), before)).otherwise(0).alias("edge")), "edges")
+    order = Window.partitionBy("part").orderBy("path")
+    before = F.lag("path").over(order)
+    new = ranged.withColumn("within", F.when(before.isNotNull(), common(F.col("path"), before))).join(F.broadcast(edges), "part")
+    new = new.withColumn("shared", F.coalesce("within", "edge"))
+    new = new.withColumn("size", F.element_at("ends", -1) - F.col("ends")[F.col("shared")])
+    new = stage(new.withColumn("inside", F.sum("size").over(order) - F.col("size")).drop("within", "edge"), "written")
+    total = F.sum("size").over(Window.orderBy("part"))
+    offsets = new.groupBy("part").agg(F.sum("size").alias("size")).select("part", (total - F.col("size")).alias("offset"))
+    return new.join(F.broadcast(stage(offsets, "offsets")), "part").withColumn("begin", F.col("offset") + F.col("inside"))
+
+
+def _shared_intervals(written: DataFrame) -> DataFrame:
+    """(last, above): where the first turns stand that a conversation shares with the one before it."""
+    spot = F.expr("transform(slice(path, shared + 1, size(path)), (node, i) -> struct(node, begin + ends[i + shared] - ends[shared] AS start, begin + ends[i + shared + 1] - ends[shared] AS stop))")
+    spots = written.select(F.inline(spot))
+    needed = written.select("last", F.explode(F.expr("slice(path, 1, shared)")).alias("node"))
+    found = needed.join(spots, "node").groupBy("last").agg(F.sort_array(F.collect_list(_interval(F.col("start"), F.col("stop")))).alias("found"))
+    return found.select("last", F.aggregate("found", F.array().cast(INTERVALS), _with_interval).alias("above"))
 
 
 def read_conversations(tree: DataFrame, chats: DataFrame) -> DataFrame:
-    """(conv_id, text, loss_text): each conversation of `chats` (conv_id, path) as the tree spells it, and its text under the loss mask.
+    """(conv_id, text, loss_text): each conversation of `chats` (conv_id, node) as the tree spells it, and its text under the loss mask.
 
-    `loss_text` holds the unescaped assistant texts in order, with nothing between them.
-    Conversations that are alike are read once.
+    A conversation is its last node and all that this node may attend to. The intervals
+    are looked up by the blocks of BLOCK characters that they touch. `loss_text` holds the
+    unescaped assistant texts in order, with nothing between them. Conversations that are
+    alike are read once.
     """
+    block = lambda at: F.floor(at / F.lit(BLOCK))
     mask = F.expr("substring(text, loss_start + 1, loss_length)")
-    parts = tree.select("node", "text", unescaped(mask).alias("loss"))
-    steps = chats.select("path").distinct().select(F.element_at("path", -1).alias("last"), F.posexplode("path").alias("depth", "node"))
+    parts = tree.select(block(F.col("start")).alias("block"), "start", "text", unescaped(mask).alias("loss"))
+    itself = F.array(_interval(F.col("start"), F.col("start") + F.length("text")))
+    seen = tree.join(chats.select("node").distinct(), "node").select("node", F.inline(F.concat("ancestors", itself)).alias("from", "to"))
+    seen = seen.withColumn("block", F.explode(F.sequence(block(F.col("from")), block(F.col("to") - 1))))
+    found = seen.join(parts, "block").where("start >= from AND start < to")
     joined = lambda c: F.concat_ws("", F.transform("parts", lambda x: x[c]))
-    whole = steps.join(parts, "node").groupBy("last").agg(F.sort_array(F.collect_list(F.struct("depth", "text", "loss"))).alias("parts"))
-    whole = stage(whole.select("last", joined("text").alias("text"), joined("loss").alias("loss_text")), "read")
-    return chats.select("conv_id", F.element_at("path", -1).alias("last")).join(whole, "last").select("conv_id", "text", "loss_text")
+    whole = found.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start", "text", "loss"))).alias("parts"))
+    whole = stage(whole.select("node", joined("text").alias("text"), joined("loss").alias("loss_text")), "read")
+    return chats.join(whole, "node").select("conv_id", "text", "loss_text")
 
 
 def parsed_turns(text: Column) -> Column:
