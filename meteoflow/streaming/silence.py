@@ -76,8 +76,8 @@ def silence_changes(observations: DataFrame, max_silence: timedelta) -> DataFram
         after = silences(list(news), allowed, alerted)
         changes = [(*place, at, end, True) for at, end in after.items() if at not in before or before[at] != end]
         changes += [(*place, at, None, False) for at in before if at not in after]
-        frame = pd.DataFrame(changes, columns=SILENCES.fieldNames())
-        yield frame.astype({"silent_since": "int64", "resumed_at": "Int64", "silent": "bool"})
+        if changes:
+            yield pd.DataFrame(changes, columns=SILENCES.fieldNames()).astype({"resumed_at": "Int64"})
 
     loads = observations.select(*PLACE, "ingested_at", ntz_epoch_micros(F.col("timestamp")).alias("hour")).dropna(subset=["ingested_at", "hour"])
     latest = loads.mapInArrow(_latest_hours, loads.schema).withColumn("at", F.unix_micros("ingested_at"))
