@@ -49,23 +49,27 @@ def chat_tree(turns: DataFrame, loss_role: str = "assistant") -> tuple[DataFrame
     body = escaped(F.coalesce("text", F.lit("")))
     turn = F.struct(F.col("turn"), role.alias("role"), body.alias("body"))
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    empty = F.array().cast("array<string>")
-    key = lambda x: F.left(F.sha2(x, 256), F.lit(32))  # 128 bits tell runs apart
-    # try_element_at gives null for the empty path that the first turn starts from.
-    step = lambda path, t: F.concat(path, F.array(key(F.concat_ws("\n", F.coalesce(F.try_element_at(path, F.lit(-1)), F.lit("")), t.role, t.body))))
-    chats = chats.withColumn("path", F.aggregate("turns", empty, step))
+    # One text of "id end" for each turn: appending to an array would copy all of it at every turn.
+    size = lambda t: F.length(t.role) + F.length(t.body) + len(START) + len(END) + 2
+    newest = lambda marks, part: F.substring_index(F.substring_index(marks, "|", -1), " ", part)
+    key = lambda marks, t: F.left(F.sha2(F.concat_ws("\n", newest(marks, 1), t.role, t.body), 256), F.lit(32))  # 128 bits tell runs apart
+    step = lambda marks, t: F.concat(marks, F.lit("|"), key(marks, t), F.lit(" "), newest(marks, -1).cast("long") + size(t))
+    chats = chats.withColumn("marks", F.split(F.aggregate("turns", F.lit(" 0"), step), r"\|"))
+    chats = chats.select(
+        "conv_id", "turns", F.expr("transform(slice(marks, 2, size(marks)), x -> substring_index(x, ' ', 1))").alias("path"),
+        F.expr("transform(marks, x -> CAST(substring_index(x, ' ', -1) AS BIGINT))").alias("ends"),
+    )
     chats = stage(chats.withColumn("last", F.element_at("path", -1)), "chats")
 
-    written = _written(chats.select("last", "path", "turns").dropDuplicates(["last"]))
-    depth, first = F.col("depth") + F.col("shared"), F.col("ends")[F.col("shared")]
+    written = _written(chats.select("last", "path", "turns", "ends").dropDuplicates(["last"]))
     head = F.concat(F.lit(START), F.col("turn.role"), F.lit("\n"))
     own = F.filter(F.array(_interval(F.col("begin"), F.col("start"))), lambda x: x.start < x.stop)
-    nodes = written.join(_shared_intervals(written), "last", "left").select(
-        "path", "ends", "shared", "begin", "above", F.posexplode(F.expr("slice(turns, shared + 1, size(turns))")).alias("depth", "turn")
-    ).select(
-        F.col("path")[depth].alias("node"), F.when(depth > 0, F.get("path", depth - 1)).alias("parent"),
-        F.concat(head, F.col("turn.body"), F.lit(END + "\n")).alias("text"), (F.col("begin") + F.col("ends")[depth] - first).alias("start"),
-        F.col("ends")[depth].alias("position"), F.length(head).alias("loss_start"),
+    # Whole paths stay behind here: a row for each turn with the path beside it would grow with the square of the turns.
+    new = F.expr("""transform(slice(turns, shared + 1, size(turns)), (turn, i) -> struct(
+        path[i + shared] AS node, IF(i + shared > 0, path[greatest(i + shared - 1, 0)], NULL) AS parent, turn,
+        begin + ends[i + shared] - ends[shared] AS start, ends[i + shared] AS position))""")
+    nodes = written.select("last", "begin", new.alias("new")).join(_shared_intervals(written), "last", "left").select("begin", "above", F.inline("new")).select(
+        "node", "parent", F.concat(head, F.col("turn.body"), F.lit(END + "\n")).alias("text"), "start", "position", F.length(head).alias("loss_start"),
         F.when(F.col("turn.role") == loss_role, F.length("turn.body")).otherwise(0).alias("loss_length"), "begin", "above",
     )
     ancestors = F.aggregate(own, F.coalesce("above", F.array().cast(INTERVALS)), _with_interval)
@@ -85,15 +89,12 @@ def _with_interval(found: Column, x: Column) -> Column:
 
 
 def _written(chats: DataFrame) -> DataFrame:
-    """Put distinct conversations (last, path, turns) in depth-first order.
+    """Put distinct conversations (last, path, turns, ends) in depth-first order.
 
-    Adds `ends` (where each turn begins and ends within the conversation), `shared` (how
+    `ends` says where each turn begins and ends within the conversation. Adds `shared` (how
     many first turns the one before it has written already) and `begin` (where its other
     turns begin when all are written).
     """
-    size = lambda t: F.length(t.role) + F.length(t.body) + len(START) + len(END) + 2
-    place = lambda ends, t: F.concat(ends, F.array(F.element_at(ends, -1) + size(t)))
-    chats = chats.withColumn("ends", F.aggregate("turns", F.array(F.lit(0).cast("long")), place))
     ranged = stage(chats.repartitionByRange("path").withColumn("part", F.spark_partition_id()), "ranged")
     # An id stands for all turns up to it, so equal ids are equal first turns.
     common = lambda path, before: F.size(F.array_intersect(path, before))
