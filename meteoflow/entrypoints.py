@@ -276,6 +276,11 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     return quality.forecast_revisions(_wh(spark, root).observations())
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.forecast_accuracy(wh.observations(), wh.forecast_responses())
+
+
 def load_run_audit(spark: SparkSession, root: str) -> DataFrame:
     return runs.load_run_audit(load_summary(spark, root), _wh(spark, root).load_log())
 
