@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import climate, dedup, forecast, geocoding, history, instants, nearest, planning, quality, reports, runs, spells, transform
-from meteoflow.plans import landed, live, load, percentiles
+from meteoflow.plans import landed, live, load, percentiles, reporting
 from meteoflow.schemas import (
     DAILY_DIGEST,
     HEAT_ALERTS,
     JOINED_LOADS,
     KEY_COUNTS,
+    OBSERVATION_COLUMNS,
     OBSERVATIONS,
     PLACE,
     PLACE_HOUR,
@@ -33,7 +34,7 @@ from meteoflow.sinks import catalog
 from meteoflow.sinks.tables import append_observations, read_csv_preview
 from meteoflow.sinks.versions import read_current, table_exists
 from meteoflow.sinks.work import scratch_path
-from meteoflow.sources.tables import Warehouse, read_stored_or_empty
+from meteoflow.sources.tables import Warehouse, read_stored_or_empty, table_path
 from meteoflow.streaming import jobs
 from meteoflow.streaming.sources import read_keyed_table, run_available
 
@@ -177,15 +178,19 @@ def incremental_weather_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_weather_load(spark: SparkSession, root: str) -> DataFrame:
-    """The live load's rows, with the landed responses in place of the services' answers, appended to a table."""
-    wh = _wh(spark, root)
-    table = f"{_run_folder(spark, 'live-load')}/observations"
-    specs = wh.run_specs().where("NOT dry_run")
-    plan = planning.plan_requests(specs)
-    places = live.entry_places(plan, specs, wh.known_locations(), wh.geocode_responses())
-    records = live.live_records(plan, places, wh.forecast_responses())
-    append_observations(live.live_rows(records, specs, runs.load_watermarks(wh.observations())), table)
-    return read_stored_or_empty(spark, table)
+    """Run the live load on the stored table, with landed answers in place of the services'; returns the rows it appended."""
+    wh, base = _wh(spark, root), _run_folder(spark, "live-load")
+    append_observations(wh.observations(), f"{base}/observations")
+    wh.known_locations().write.parquet(table_path(base, "known_locations"))
+    fetch = live.landed_answers(wh.geocode_responses(), wh.forecast_responses())
+    report = live.run_live(spark, wh.run_specs().where("NOT dry_run"), base, f"{base}/observations", f"{base}/log", fetch=fetch)
+    return report.rows.select(*OBSERVATION_COLUMNS)
+
+
+def load_and_report(spark: SparkSession, root: str) -> DataFrame:
+    base = _run_folder(spark, "load-and-report")
+    append_observations(_wh(spark, root).observations(), f"{base}/observations")
+    return reporting.load_and_report(spark, root, f"{base}/observations", f"{base}/log", f"{base}/reports")
 
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -13,25 +13,28 @@ entry and fetch their whole window, so that a preview shows what a first load wo
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflow.functions.ordering import first_per_key
-from meteoflow.operators.forecast import flatten_hourly
+from meteoflow.functions.ordering import first_per_key, largest_first
+from meteoflow.operators.forecast import flatten_hourly, with_numbers_as_text
 from meteoflow.operators.geocoding import geocode_locations, refresh_location_cache, resolved_entries
+from meteoflow.operators.landing import drop_landed_copies
 from meteoflow.operators.planning import forecast_requests, geocode_requests, hourly_request_params, incremental_plan, plan_requests
 from meteoflow.operators.runs import load_watermarks
 from meteoflow.operators.transform import transform_observations
 from meteoflow.plans.load import LoadReport, append_runs, newer_rows, open_runs, refresh_cache, write_dry_run_previews
-from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, KNOWN_LOCATIONS, OBSERVATION_COLUMNS, RAW_HOURLY, RUN_SPECS
+from meteoflow.schemas import FORECAST_RESPONSES, GEOCODE_RESPONSES, HOURLY_BODY, KNOWN_LOCATIONS, OBSERVATION_COLUMNS, RAW_HOURLY, RUN_SPECS
 from meteoflow.sinks.files import exists
 from meteoflow.sinks.versions import read_current, table_exists
 from meteoflow.sinks.work import stage, work_dir
 from meteoflow.sources.http import Transport, fetch_with_retry, urllib_transport
 from meteoflow.sources.tables import read_stored_or_empty, table_path
+from meteoflow.vocab import FORECAST_URL, GEOCODING_URL
 
 ENTRY = ["run_id", "position"]
 SPOT = ["city", "country", "latitude", "longitude"]
@@ -90,6 +93,26 @@ def live_rows(records: DataFrame, run_specs: DataFrame, watermarks: DataFrame) -
     return newer_rows(rows, run_specs, watermarks)
 
 
+def landed_answers(geocode_responses: DataFrame, forecast_responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A `fetch` for `run_live` that repeats landed answers instead of calling the services.
+
+    A call gets the newest answer landed for its plan entry that gave a place or hours, or
+    else the newest failure. A call never landed fails without a status.
+    """
+    answer = ["requested_at", "status", "attempts", "body", "error"]
+    located = geocode_locations(geocode_responses).select("response_id", F.lit(True).alias("gave"))
+    hours = F.from_json(with_numbers_as_text(F.col("body")), HOURLY_BODY)["hourly"]["time"]
+
+    def newest(responses: DataFrame, url: str) -> DataFrame:
+        order = [F.when(F.col("gave"), 0).otherwise(1), largest_first(F.col("response_id"))]
+        return first_per_key(responses.select(*ENTRY, "response_id", "gave", *answer), ENTRY, order).select(F.lit(url).alias("url"), *ENTRY, *answer)
+
+    places = drop_landed_copies(geocode_responses).join(located, "response_id", "left")
+    forecasts = drop_landed_copies(forecast_responses).withColumn("gave", (F.col("status") == 200) & (F.size(hours) > 0))
+    landed = newest(places, GEOCODING_URL).unionByName(newest(forecasts, FORECAST_URL))
+    return lambda calls: calls.join(landed, ["url", *ENTRY], "left")
+
+
 def _land(df: DataFrame, root: str, name: str, schema: T.StructType) -> None:
     df.select(*schema.fieldNames()).write.mode("append").parquet(table_path(root, name))
 
@@ -111,6 +134,7 @@ def run_live(
     *,
     preview_root: str | None = None,
     transport: Transport = urllib_transport,
+    fetch: Callable[[DataFrame], DataFrame] | None = None,
     partitions: int | None = None,
     sleep=time.sleep,
 ) -> LoadReport:
@@ -118,11 +142,12 @@ def run_live(
 
     The location cache is the table known_locations below `landing_root`. Runs whose
     calls gave no record are marked failed; if no run of the call got any, it raises
-    NothingFetched.
+    NothingFetched. `fetch` answers a table of calls in place of `fetch_with_retry` over
+    `transport`.
     """
     work_dir(spark)  # readies checkpoints
     landed = lambda name, schema: _landed(spark, table_path(landing_root, name), schema)
-    fetch = lambda calls: fetch_with_retry(calls, transport, partitions=partitions, sleep=sleep)
+    fetch = fetch or (lambda calls: fetch_with_retry(calls, transport, partitions=partitions, sleep=sleep))
     cache_path = table_path(landing_root, "known_locations")
     run_specs = stage(run_specs.select(*RUN_SPECS.fieldNames()), "runs")
     _land(run_specs.join(landed("run_specs", RUN_SPECS), "run_id", "left_anti"), landing_root, "run_specs", RUN_SPECS)

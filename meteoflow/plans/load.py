@@ -7,7 +7,7 @@ counts) so that a restarted job resumes instead of appending a run twice:
   the table already held for that run's load instant and the number it will add;
 * ``appended`` (or ``failed``) is written once the append has committed.
 
-On restart, runs logged ``appended``, ``failed`` or ``partial`` are skipped. A run
+A job's rows reach the table together, as one new version of it. On restart, runs logged ``appended``, ``failed`` or ``partial`` are skipped. A run
 logged only ``started`` is checked against the table: if the table now holds all
 its rows at its load instant, its append committed and it is marked ``appended``;
 if it holds none, the run is loaded again; if it holds some (a stop in the middle
@@ -17,6 +17,7 @@ would repeat rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import reduce
@@ -34,7 +35,7 @@ from meteoflow.operators.transform import bad_timestamp_counts, bad_timestamp_ro
 from meteoflow.plans.landed import dry_run_preview, hourly_weather_load, landed_records, missing_hours, run_rows
 from meteoflow.schemas import KNOWN_LOCATIONS, OBSERVATION_COLUMNS, PLACE, RAW_HOURLY
 from meteoflow.sinks.files import exists
-from meteoflow.sinks.tables import CSV_OPTIONS, append_observations
+from meteoflow.sinks.tables import CSV_OPTIONS, append_observations, publish_observations_batch
 from meteoflow.sinks.versions import changed_partitions, read_current, replace_table, table_exists
 from meteoflow.sinks.work import stage, work_dir
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty, scan_observations
@@ -119,14 +120,22 @@ class LoadReport:
     null_audit: DataFrame     # run_id, column_name, null_count
     failed_runs: DataFrame    # run_id of runs without any record; nothing was written for them
     partial_runs: DataFrame   # run_id, rows, started_at of runs a stop left partly appended
+    rows: DataFrame | None = None  # run_id and the stored columns of the appended rows, from a live load
 
 
-def load_observations(spark: SparkSession, landed_root: str, table_path: str, log_path: str) -> LoadReport:
+def load_observations(
+    spark: SparkSession,
+    landed_root: str,
+    table_path: str,
+    log_path: str,
+    append: Callable[[DataFrame, str], None] = publish_observations_batch,
+) -> LoadReport:
     """Replay every landed non-dry run not yet loaded and append its rows to the stored table.
 
     Runs without any record are logged as failed and write nothing; other runs still
     load. The table is partitioned by date. Counts are computed before the append.
-    The batch's raw records are written once to the shared work folder.
+    The batch's raw records are written once to the shared work folder. Streams follow
+    only the table's own folder; for them pass `append_observations` as `append`.
     """
     work_dir(spark)  # readies checkpoints
     wh = Warehouse(spark, landed_root)
@@ -145,7 +154,7 @@ def load_observations(spark: SparkSession, landed_root: str, table_path: str, lo
     loading = runs.join(failed, "run_id", "left_anti").select("run_id", "started_at")
     expected = summary.select("run_id", F.col("rows_transformed").alias("rows"))
     log.write(_rows_at(table, loading).join(expected, "run_id"), "started")
-    append_observations(run_rows(loading.join(runs.select("run_id", "dry_run"), "run_id"), records, dry_run=False), table_path)
+    append(run_rows(loading.join(runs.select("run_id", "dry_run"), "run_id"), records, dry_run=False), table_path)
     log.write(loading.join(summary.select("run_id", F.col("rows_transformed").alias("rows")), "run_id"), "appended")
     log.write(failed.join(runs.select("run_id", "started_at"), "run_id"), "failed")
     return LoadReport(summary, dropped, audit, failed, log.partial_runs())
@@ -228,10 +237,10 @@ def append_runs(log: LoadLog, runs: DataFrame, records: DataFrame, rows: DataFra
     failed = stage(counts.where("rows_fetched = 0").join(needless, "run_id", "left_anti").select("run_id", "started_at"), "failed")
     loading = counts.join(failed, "run_id", "left_anti").select("run_id", "started_at", F.col("rows_transformed").alias("rows"))
     log.write(_rows_at(table, loading.select("run_id", "started_at")).join(loading.select("run_id", "rows"), "run_id"), "started")
-    append_observations(rows, table_path)
+    publish_observations_batch(rows, table_path)
     log.write(loading, "appended")
     log.write(failed, "failed")
-    return LoadReport(summary, bad_timestamp_counts(records), null_audit(records), failed.select("run_id"), log.partial_runs())
+    return LoadReport(summary, bad_timestamp_counts(records), null_audit(records), failed.select("run_id"), log.partial_runs(), rows)
 
 
 def load_incremental(
@@ -259,7 +268,7 @@ def load_incremental(
     loading = runs.select("run_id", "started_at")
     expected = _rows_at(kept, loading).select("run_id", F.col("prior_rows").alias("rows"))
     log.write(_rows_at(table, loading).join(expected, "run_id"), "started")
-    append_observations(kept, table_path)
+    publish_observations_batch(kept, table_path)
     advanced = (
         marks.unionByName(load_watermarks(kept))
         .groupBy(*PLACE)

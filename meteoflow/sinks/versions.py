@@ -7,8 +7,9 @@ every moment, whenever a rewrite stops. A number can be published only once: if
 rewrite a table together, the later one starts over from the other's result.
 
 A version may replace some partitions only. The others stay where they are, and the file
-says which partitions of the older folders no longer count. Rows appended go to the newest
-folder; don't append to a table while it is being rewritten. Folders that the newest
+says which partitions of the older folders no longer count. A version may also only add
+rows, in a folder of their own. Rows appended without a new version go to the newest folder;
+don't append such rows while the table is being rewritten. Folders that the newest
 version doesn't list can be removed once nobody reads them any more.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 
 from meteoflow.sinks.files import children, exists, put_new, read_text, remove_own
 
-FOLDERS = 16  # a version read from more folders than this is written whole by the next rewrite
+WRITE = "version_write"  # the made-up partition that tells the folders of single writes apart
+SCANS = 16  # a version that takes more scans than this is written whole by the next rewrite
 
 
 def _versions(path: str) -> str:
@@ -52,16 +54,31 @@ def append_path(spark: SparkSession, path: str) -> str:
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest version of a Parquet table; partitions replaced since a folder was written are never listed."""
-    reader = spark.read.schema(schema) if schema else spark.read
     found = []
-    for part in _current(spark, path)[1] or [{"folder": path, "without": []}]:
-        rows = reader.parquet(part["folder"])
-        if part["without"]:
-            rows = rows.where(~F.coalesce(F.col(part["by"]).cast("string"), F.lit("")).isin(part["without"]))
+    for (base, by, without), folders in _scans(_current(spark, path)[1] or [{"folder": path, "by": None, "without": []}]).items():
+        reader = spark.read.schema(schema) if schema else spark.read
+        rows = (reader.option("basePath", base) if base else reader).parquet(*folders).drop(WRITE)
+        if without:
+            rows = rows.where(~F.coalesce(F.col(by).cast("string"), F.lit("")).isin(*without))
         found.append(rows)
     return reduce(DataFrame.unionByName, found)
 
 
+def _new_folder(path: str) -> str:
+    """A folder for one write; named like a partition, so that one scan can read many of them."""
+    return f"{_versions(path)}/{WRITE}=rows-{uuid.uuid4().hex}"
+
+
+def _scans(parts: list[dict]) -> dict[tuple, list[str]]:
+    """The folders of a version that one scan can read: written under one parent, with the same partitions left out."""
+    scans: dict[tuple, list[str]] = {}
+    for part in parts:
+        parent, _, name = part["folder"].rpartition("/")
+        base = parent if name.startswith(f"{WRITE}=") else None
+        scans.setdefault((base, part["by"], tuple(part["without"])), []).append(part["folder"])
+    return scans
+
+
 def replace_table(
     spark: SparkSession,
     path: str,
@@ -76,11 +93,11 @@ def replace_table(
     published a version in the meantime. With `only_written_partitions`, partitions that
     the result doesn't hold stay as they are, and an empty result changes nothing.
     """
-    if only_written_partitions and len(_current(spark, path)[1]) > FOLDERS:
+    if only_written_partitions and len(_scans(_current(spark, path)[1])) > SCANS:
         replace_table(spark, path, lambda: read_current(spark, path), partition_by=partition_by)
     while True:
         number, before = _current(spark, path)
-        folder = f"{_versions(path)}/rows-{uuid.uuid4().hex}"
+        folder = _new_folder(path)
         rows = compute()
         if partition_by:  # few files for each partition of the table
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
@@ -98,6 +115,35 @@ def replace_table(
         remove_own(spark, folder)
 
 
+def add_rows(spark: SparkSession, path: str, rows: DataFrame, *, partition_by: str) -> None:
+    """Append rows to a table so that readers see all of them or, if the job stops, none."""
+    folder = _new_folder(path)
+    rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+    if not any(name.startswith(f"{partition_by}=") for name in children(spark, folder)):
+        return remove_own(spark, folder)
+    added = {"folder": folder, "by": partition_by, "without": []}
+    published = False
+    while not published:
+        number, before = _current(spark, path)
+        published = put_new(spark, f"{_versions(path)}/{number + 1}", json.dumps(before + [added]))
+
+
+def replace_set(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables, kept under one path by name, all at once; the last set to be written counts."""
+    folder = _new_folder(path)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+    published = False
+    while not published:
+        published = put_new(spark, f"{_versions(path)}/{_current(spark, path)[0] + 1}", json.dumps([{"folder": folder, "by": None, "without": []}]))
+
+
+def read_set(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables that `replace_set` wrote last, by name."""
+    folder = append_path(spark, path)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in children(spark, folder)}
+
+
 def changed_partitions(before: DataFrame, changed: DataFrame, partition_by: str) -> DataFrame:
     """The rows of `before` in partitions that hold any of the rows `changed`; their number is bounded by the partitions."""
     values: Sequence = [row[0] for row in changed.select(partition_by).distinct().collect()]

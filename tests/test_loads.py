@@ -146,10 +146,10 @@ def test_merge_leaves_untouched_partitions_alone(spark, landing, scratch):
     assert batch_dates
     first = datetime(2026, 7, 1, tzinfo=timezone.utc)
     load.merge_batch(spark, table, wh.raw_hourly(), first)
-    before = set(glob.glob(f"{table}.versions/rows-*"))
+    before = set(glob.glob(f"{table}.versions/version_write=*"))
     when = datetime(2026, 7, 2, tzinfo=timezone.utc)
     load.merge_batch(spark, table, one_run, when, only_touched_partitions=True)
-    (written,) = set(glob.glob(f"{table}.versions/rows-*")) - before
+    (written,) = set(glob.glob(f"{table}.versions/version_write=*")) - before
     assert {p.split("date=")[1] for p in glob.glob(f"{written}/date=*")} == batch_dates
     expected = dedup_latest(
         wh.observations()

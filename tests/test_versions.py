@@ -77,9 +77,9 @@ def test_only_changed_dates_are_written(spark, data_dir, scratch):
     days = sorted(r.date for r in stored.select("date").distinct().collect())
     wrong = stored.where(F.col("date") == days[0]).limit(1).withColumn("wind_category", F.lit("storm?"))
     append_observations(wrong, table)
-    before = set(glob.glob(f"{table}.versions/rows-*"))
+    before = set(glob.glob(f"{table}.versions/version_write=*"))
     load.backfill_labels(spark, table)
-    (written,) = set(glob.glob(f"{table}.versions/rows-*")) - before
+    (written,) = set(glob.glob(f"{table}.versions/version_write=*")) - before
     assert [p.split("date=")[1] for p in glob.glob(f"{written}/date=*")] == [str(days[0])]
     after = scan_observations(spark, table)
     assert after.count() == stored.count() + 1 and after.where("wind_category = 'storm?'").count() == 0
@@ -87,7 +87,7 @@ def test_only_changed_dates_are_written(spark, data_dir, scratch):
 
 
 def test_many_partial_rewrites_are_gathered(spark, scratch, monkeypatch):
-    monkeypatch.setattr(versions, "FOLDERS", 3)
+    monkeypatch.setattr(versions, "SCANS", 3)
     target = f"{scratch}/table"
     spark.range(40).withColumn("day", F.col("id") % 4).write.partitionBy("day").parquet(target)
     for k in range(8):
