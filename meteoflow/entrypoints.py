@@ -10,7 +10,7 @@ meteoflow.plans and meteoflow.streaming with its path.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from meteoflow.sinks import catalog
 from meteoflow.sinks.tables import append_observations, read_csv_preview
 from meteoflow.sinks.versions import read_current, table_exists
 from meteoflow.sinks.work import scratch_path
+from meteoflow.sources.hourly import answered_hours
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty, table_path
 from meteoflow.streaming import jobs
 from meteoflow.streaming.sources import read_keyed_table, run_available
@@ -64,6 +65,13 @@ def flatten_hourly(spark: SparkSession, root: str) -> DataFrame:
     return forecast.flatten_hourly(wh.forecast_responses(), landed.resolved_places(wh))
 
 
+def hourly_weather(
+    spark: SparkSession, root: str, places: DataFrame | None = None, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Hourly weather by place and time, with the landed responses as the service's answers."""
+    return answered_hours(_wh(spark, root).forecast_responses(), places, first, last)
+
+
 def geocode_cache_misses(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return planning.geocode_cache_misses(planning.plan_requests(wh.run_specs()), wh.known_locations())
