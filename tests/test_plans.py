@@ -59,8 +59,9 @@ def test_hottest_hours_is_a_top_k(spark, data_dir):
 
 def test_latest_observations_keeps_one_row_per_key_before_the_shuffle(spark, data_dir):
     text = plan(dedup.latest_observations(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
-    below_the_shuffle = text[text.index("Exchange hashpartitioning"):]
-    assert "WindowGroupLimit" in below_the_shuffle and "Partial" in below_the_shuffle
+    above_the_shuffle, _, below_the_shuffle = text.partition("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in above_the_shuffle
+    assert "Sort" not in below_the_shuffle and "Exchange" not in below_the_shuffle  # whole files are never sorted
 
 
 @pytest.mark.parametrize("partitions", ["1", "13"])
