@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.operators.dedup import up_to
+from meteoflow.operators.dedup import dealt_by_day, up_to
 from meteoflow.operators.transform import with_parsed_timestamp
 from meteoflow.schemas import OBSERVATION_COLUMNS, PLACE, PLACE_HOUR
 
@@ -36,10 +36,10 @@ def readings_as_known(run_specs: DataFrame, records: DataFrame, observations: Da
 def replay_difference(observations: DataFrame, replayed: DataFrame) -> DataFrame:
     """Rows that the stored table and a replay hold a different number of times, with both numbers.
 
-    Rows are the same if all stored columns are, null and NaN included. Copies are counted
-    before the shuffle, so rows repeated very often cost no more than others.
+    Rows are the same if all stored columns are, null and NaN included. Both sides are
+    shuffled once, by city and day.
     """
     side = lambda df, stored: df.select(*OBSERVATION_COLUMNS, F.lit(stored).alias("stored"))
-    counts = side(observations, True).unionAll(side(replayed, False)).groupBy(*OBSERVATION_COLUMNS)
-    copies = counts.agg(F.count_if("stored").alias("stored_copies"), F.count_if(~F.col("stored")).alias("replayed_copies"))
-    return copies.where("stored_copies <> replayed_copies")
+    both = dealt_by_day(side(observations, True).unionAll(side(replayed, False)), [*OBSERVATION_COLUMNS, "stored"])
+    copies = both.groupBy(*OBSERVATION_COLUMNS, "day").agg(F.count_if("stored").alias("stored_copies"), F.count_if(~F.col("stored")).alias("replayed_copies"))
+    return copies.where("stored_copies <> replayed_copies").drop("day")
