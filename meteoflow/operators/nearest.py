@@ -77,7 +77,7 @@ def nearest_place_fill(observations: DataFrame, max_km: float = 250.0) -> DataFr
     settle almost every hour; only hours that are left look at all the others.
     """
     temperature = F.col("temperature_c")
-    hours = stage(latest_observations(observations).select(*PLACE_HOUR, F.nanvl(temperature, F.lit(None)).alias("temperature_c")), "hours")
+    hours = stage(latest_observations(observations, ["temperature_c"]).select(*PLACE_HOUR, F.nanvl(temperature, F.lit(None)).alias("temperature_c")), "hours")
     missing = hours.where(temperature.isNull()).select(F.struct(*PLACE).alias("place"), "timestamp")
     given = hours.where(temperature.isNotNull()).select(F.struct(*PLACE).alias("donor"), "timestamp", "temperature_c")
     near = near_places(missing.select("place.*").distinct(), given.select("donor.*").distinct(), max_km)
