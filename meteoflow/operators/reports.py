@@ -249,7 +249,7 @@ def longest_streaks(latest: DataFrame, condition: Column, length_name: str) -> D
 
 def rainy_streaks(observations: DataFrame) -> DataFrame:
     """Per place, the longest run of consecutive rainy hours in the deduplicated series."""
-    return longest_streaks(latest_observations(observations), F.col("is_rainy_hour"), "longest_rain_hours")
+    return longest_streaks(latest_observations(observations, ["is_rainy_hour"]), F.col("is_rainy_hour"), "longest_rain_hours")
 
 
 # Lower bound (°C of apparent temperature) of the 'extreme caution' comfort band.
@@ -263,7 +263,7 @@ def heat_streaks(observations: DataFrame) -> DataFrame:
     run. Heat waves are planned around their length, which daily means hide.
     """
     hot = F.col("apparent_temperature_c") >= HEAT_STREAK_THRESHOLD
-    return longest_streaks(latest_observations(observations), hot, "longest_heat_hours")
+    return longest_streaks(latest_observations(observations, ["apparent_temperature_c"]), hot, "longest_heat_hours")
 
 
 def monthly_summary(observations: DataFrame) -> DataFrame:
