@@ -21,7 +21,7 @@ BLOCK_DAYS = 30  # time that a task looks at together
 def _heat_streaks(observations: DataFrame) -> DataFrame:
     """Every heat streak, with the country stored for its first hour."""
     apparent = F.col("apparent_temperature_c")
-    hot = latest_observations(observations).where((apparent >= HEAT_STREAK_THRESHOLD) & ~F.isnan(apparent))
+    hot = latest_observations(observations, ["country", "apparent_temperature_c"]).where((apparent >= HEAT_STREAK_THRESHOLD) & ~F.isnan(apparent))
     order = Window.partitionBy(*PLACE).orderBy("timestamp")
     at = ntz_epoch_micros(F.col("timestamp"))
     # Hours that follow each other keep the same distance to their number.
@@ -87,7 +87,7 @@ def wettest_day_window(observations: DataFrame) -> DataFrame:
     each with the first day of the next, so that a long series is spread over tasks.
     """
     rain = F.coalesce(micro(F.col("precipitation")), F.lit(0).cast("decimal(18,6)"))
-    hours = latest_observations(observations).select(*PLACE, "timestamp", ntz_epoch_micros(F.col("timestamp")).alias("at"), rain.alias("rain"))
+    hours = latest_observations(observations, ["precipitation"]).select(*PLACE, "timestamp", ntz_epoch_micros(F.col("timestamp")).alias("at"), rain.alias("rain"))
     block = lambda at: F.floor(at / F.lit(BLOCK_DAYS * DAY))
     dealt = hours.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("at")), block(F.col("at") - DAY + 1)))))
     day = Window.partitionBy(*PLACE, "block").orderBy("at").rangeBetween(0, DAY - 1)
