@@ -5,6 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow import entrypoints as E
 from meteoflow.plans import load
 from meteoflow.sinks import versions
 from meteoflow.sinks.tables import append_observations
@@ -95,3 +96,33 @@ def test_many_partial_rewrites_are_gathered(spark, scratch, monkeypatch):
         replace_table(spark, target, change, partition_by="day", only_written_partitions=True)
     assert ids(spark, target) == [200 + k for k in range(40)]
     assert len(versions._current(spark, target)[1]) <= 4
+
+
+def test_a_table_that_begins_as_another_leaves_it_alone(spark, scratch):
+    source, target = f"{scratch}/source", f"{scratch}/table"
+    spark.range(6).withColumn("day", F.col("id") % 3).write.parquet(source)
+    versions.begin_as(spark, target, source)
+    assert ids(spark, target) == list(range(6)) and not glob.glob(f"{target}.versions/*/*.parquet")
+    change = lambda: read_current(spark, target).where("day = 1").selectExpr("id * 10 AS id", "day")
+    replace_table(spark, target, change, partition_by="day", only_written_partitions=True)
+    versions.add_rows(spark, target, spark.range(7, 8).withColumn("day", F.lit(1)), partition_by="day")
+    assert ids(spark, target) == [0, 2, 3, 5, 7, 10, 40] and ids(spark, source) == list(range(6))
+
+
+def test_no_rows_are_appended_to_the_folders_of_another_table(spark, scratch):
+    source, target = f"{scratch}/source", f"{scratch}/table"
+    spark.range(3).write.parquet(source)
+    versions.begin_as(spark, target, source)
+    with pytest.raises(ValueError, match="shares the rows"):
+        versions.append_path(spark, target)
+    with pytest.raises(ValueError, match="already"):
+        versions.begin_as(spark, target, source)
+
+
+@pytest.mark.parametrize("job", [E.upsert_observations])
+def test_jobs_on_the_stored_table_do_not_copy_it_first(spark, data_dir, monkeypatch, job):
+    begun = []
+    monkeypatch.setattr(E, "begin_as", lambda spark, path, source: (versions.begin_as(spark, path, source), begun.append(path)))
+    job(spark, f"{data_dir}/sf0.001")
+    (table,) = begun
+    assert not glob.glob(f"{table}/**/*.parquet", recursive=True)
