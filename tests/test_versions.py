@@ -119,7 +119,7 @@ def test_no_rows_are_appended_to_the_folders_of_another_table(spark, scratch):
         versions.begin_as(spark, target, source)
 
 
-@pytest.mark.parametrize("job", [E.upsert_observations, E.unify_city_names, E.reclassify_categories])
+@pytest.mark.parametrize("job", [E.upsert_observations, E.unify_city_names, E.reclassify_categories, E.backfill_missing_hours])
 def test_jobs_on_the_stored_table_do_not_copy_it_first(spark, data_dir, monkeypatch, job):
     begun = []
     monkeypatch.setattr(E, "begin_as", lambda spark, path, source: (versions.begin_as(spark, path, source), begun.append(path)))
