@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions.labels import heat_index_category
 from meteoflow.functions.ordering import first_per_key, newest_first
-from meteoflow.operators.dedup import TIE_COLUMNS
+from meteoflow.operators.dedup import TIE_COLUMNS, dealt
 from meteoflow.operators.forecast import flatten_bodies
 from meteoflow.operators.geocoding import located_responses
 from meteoflow.operators.reports import digest_all_days
@@ -203,10 +203,13 @@ def start_latest_observations(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the newest row per place and hour; an older row never replaces a newer one."""
+    """Keep the newest row per place and hour; an older row never replaces a newer one.
+
+    Rows are dealt by place and hour before they are sorted, so that no task sorts a whole large file.
+    """
     stream = read_landed_stream(spark, observations_path, OBSERVATIONS, max_files_per_trigger)
     order = [newest_first(F.col("ingested_at")), *TIE_COLUMNS]
-    latest = first_per_key(stream.select(*OBSERVATION_COLUMNS), PLACE_HOUR, order)
+    latest = first_per_key(dealt(stream, PLACE_HOUR), PLACE_HOUR, order)
     return _start_keyed(latest, PLACE_HOUR, table_path, checkpoint, available_now)
 
 

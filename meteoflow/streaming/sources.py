@@ -59,12 +59,22 @@ class KeyedBatchSink:
         if whole:
             before = read_keyed_table(batch.sparkSession, self.path, self.keys, batch.schema, before=batch_id)
             both = batch.withColumn("_age", F.lit(0)).unionByName(before.withColumn("_age", F.lit(1)))
-            batch = stage(first_per_key(both, self.keys, ["_age"]).drop("_age"), "whole")
+            batch = stage(first_per_key(_dealt(both, self.keys), self.keys, ["_age"]).drop("_age"), "whole")
         batch.write.mode("overwrite").parquet(folder)
         if whole:
             touch(batch.sparkSession, f"{folder}/{WHOLE}")
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with each key's in one task.
+
+    Few rows share a key here, so picking among them before a shuffle would only sort whole
+    files. Windows take -0.0 for 0.0 and would shuffle again if fractional keys were used.
+    """
+    types = dict(rows.dtypes)
+    return rows.repartition(*([k for k in keys if types[k] not in ("double", "float")] or keys))
+
+
 def _last_whole(spark: SparkSession, path: str, before: int) -> int:
     """The latest micro-batch below `before` whose folder holds the whole table; 0 if there is none."""
     batches = [int(name.partition("=")[2]) for name in children(spark, path) if name.startswith(f"{BATCH_COLUMN}=")]
@@ -79,7 +89,7 @@ def read_keyed_table(
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     rows = spark.read.schema(full).parquet(path)
     rows = rows.where((F.col(BATCH_COLUMN) >= _last_whole(spark, path, before)) & (F.col(BATCH_COLUMN) < before))
-    newest = first_per_key(rows, list(keys), [largest_first(F.col(BATCH_COLUMN))])
+    newest = first_per_key(_dealt(rows, keys), list(keys), [largest_first(F.col(BATCH_COLUMN))])
     return newest.select(*schema.fieldNames())
 
 

@@ -6,8 +6,10 @@ from datetime import date, datetime, timezone
 import pytest
 
 from meteoflow.operators import dedup, history, quality
-from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE_HOUR
 from meteoflow.sources.tables import Warehouse
+from meteoflow.streaming import jobs
+from meteoflow.streaming.sources import KeyedBatchSink, read_keyed_table, run_available
 from tests.test_maintained_events import table
 from tests.test_plans import plan
 
@@ -44,3 +46,24 @@ def test_ties_among_needed_columns_are_settled_as_among_all(spark):
 def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, job):
     text = plan(job(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
     assert text.count("Exchange ") == 1 and "Sort" not in text.partition("Exchange ")[2]
+
+
+@pytest.mark.parametrize("start", [jobs.start_latest_observations])
+def test_streamed_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, scratch, monkeypatch, start):
+    plans = []
+    monkeypatch.setattr(jobs, "_start_keyed", lambda rows, *_: plans.append(plan(rows)))
+    start(spark, f"{data_dir}/sf0.001/observations.parquet", f"{scratch}/table", f"{scratch}/checkpoint")
+    assert plans[0].count("Exchange ") == 1 and "Sort" not in plans[0].partition("Exchange ")[2]
+
+
+def test_a_maintained_table_is_read_with_one_shuffle_and_no_sort_before(spark, data_dir, scratch):
+    rows = Warehouse(spark, f"{data_dir}/sf0.001").observations()
+    KeyedBatchSink(f"{scratch}/table", PLACE_HOUR)(dedup.latest_observations(rows), 0)
+    text = plan(read_keyed_table(spark, f"{scratch}/table", PLACE_HOUR, OBSERVATIONS))
+    assert text.count("Exchange ") == 1 and "Sort" not in text.partition("Exchange ")[2]
+
+
+def test_zeros_of_either_sign_are_one_place(spark, scratch):
+    table(spark, OBSERVATIONS, [ROW | {"latitude": zero, "temperature_c": t} for zero, t in ((0.0, 1.0), (-0.0, 2.0))]).repartition(2).write.parquet(f"{scratch}/rows")
+    run_available(jobs.start_latest_observations(spark, f"{scratch}/rows", f"{scratch}/table", f"{scratch}/checkpoint"))
+    assert [r.temperature_c for r in read_keyed_table(spark, f"{scratch}/table", PLACE_HOUR, OBSERVATIONS).collect()] == [1.0]
