@@ -48,7 +48,7 @@ def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, jo
     assert text.count("Exchange ") == 1 and "Sort" not in text.partition("Exchange ")[2]
 
 
-@pytest.mark.parametrize("start", [jobs.start_latest_observations])
+@pytest.mark.parametrize("start", [jobs.start_latest_observations, jobs.start_rain_hours])
 def test_streamed_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, scratch, monkeypatch, start):
     plans = []
     monkeypatch.setattr(jobs, "_start_keyed", lambda rows, *_: plans.append(plan(rows)))
