@@ -1,11 +1,12 @@
 """Rows dealt over tasks by city and day: one shuffle, and every value as stored."""
 
 import math
+import re
 from datetime import date, datetime, timezone
 
 import pytest
 
-from meteoflow.operators import dedup, history, quality
+from meteoflow.operators import dedup, history, quality, reports
 from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE_HOUR
 from meteoflow.sources.tables import Warehouse
 from meteoflow.streaming import jobs
@@ -48,6 +49,15 @@ def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, jo
     assert text.count("Exchange ") == 1 and "Sort" not in text.partition("Exchange ")[2]
 
 
+@pytest.mark.parametrize("job", [
+    reports.monthly_summary,
+])
+def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(spark, data_dir, job):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < dedup.PARTS
+    text = plan(job(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
+    assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
+
+
 @pytest.mark.parametrize("start", [jobs.start_latest_observations, jobs.start_rain_hours])
 def test_streamed_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, scratch, monkeypatch, start):
     plans = []
