@@ -8,6 +8,7 @@ from meteoflow.operators import quality, reports
 from meteoflow.plans import load
 from meteoflow.plans.reporting import load_and_report, refresh_reports
 from meteoflow.sinks import versions
+from meteoflow.sinks.files import exists
 from meteoflow.sinks.tables import append_observations, publish_observations_batch
 from meteoflow.sinks.versions import read_set
 from meteoflow.sources.tables import Warehouse, read_stored_or_empty, scan_observations
@@ -34,6 +35,15 @@ def test_reports_equal_those_on_the_loaded_table(spark, data_dir, scratch):
     assert sorted(load_and_report(spark, root, *paths).collect()) == sorted(result)
 
 
+def test_the_stored_rows_are_not_copied_to_report_on_them(spark, data_dir, scratch, monkeypatch):
+    root = f"{data_dir}/odd"
+    rows = Warehouse(spark, root).observations().count() + E.hourly_weather_load(spark, root).count()
+    monkeypatch.setattr(E, "_run_folder", lambda *_: scratch)
+    assert E.load_and_report(spark, root).count() == 7
+    assert not exists(spark, f"{scratch}/observations")
+    assert scan_observations(spark, f"{scratch}/observations").count() == rows
+
+
 def test_readers_keep_the_old_reports_until_all_are_written(spark, data_dir, scratch, monkeypatch):
     observations = Warehouse(spark, f"{data_dir}/odd").observations()
     refresh_reports(observations.limit(0), f"{scratch}/reports")
