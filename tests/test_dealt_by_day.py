@@ -50,7 +50,7 @@ def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, jo
 
 
 @pytest.mark.parametrize("job", [
-    reports.monthly_summary,
+    reports.monthly_summary, reports.rainy_streaks,
 ])
 def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(spark, data_dir, job):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) < dedup.PARTS
