@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from meteoflow.operators import dedup, history, quality, reports, spells
+from meteoflow.operators import climate, dedup, history, quality, reports, spells
 from meteoflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, PLACE_HOUR
 from meteoflow.sources.tables import Warehouse
 from meteoflow.streaming import jobs
@@ -50,7 +50,7 @@ def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, jo
 
 
 @pytest.mark.parametrize("job", [
-    reports.monthly_summary, reports.rainy_streaks, spells.heat_streak_history,
+    reports.monthly_summary, reports.rainy_streaks, spells.heat_streak_history, climate.climate_rollup,
 ])
 def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(spark, data_dir, job):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) < dedup.PARTS
