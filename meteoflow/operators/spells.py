@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.ordering import first_per_key
 from meteoflow.functions.parse import MICROS_PER_HOUR, ntz_epoch_micros
 from meteoflow.functions.rounding import exact_sum, micro, rounded
-from meteoflow.operators.dedup import latest_observations
+from meteoflow.operators.dedup import PARTS, latest_observations
 from meteoflow.operators.reports import HEAT_STREAK_THRESHOLD
 from meteoflow.schemas import PLACE
 from meteoflow.sinks.work import stage
@@ -89,7 +89,7 @@ def wettest_day_window(observations: DataFrame) -> DataFrame:
     rain = F.coalesce(micro(F.col("precipitation")), F.lit(0).cast("decimal(18,6)"))
     hours = latest_observations(observations, ["precipitation"]).select(*PLACE, "timestamp", ntz_epoch_micros(F.col("timestamp")).alias("at"), rain.alias("rain"))
     block = lambda at: F.floor(at / F.lit(BLOCK_DAYS * DAY))
-    dealt = hours.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("at")), block(F.col("at") - DAY + 1)))))
+    dealt = hours.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("at")), block(F.col("at") - DAY + 1))))).repartition(PARTS, "city", "block")
     day = Window.partitionBy(*PLACE, "block").orderBy("at").rangeBetween(0, DAY - 1)
     sums = dealt.withColumns({"total": F.sum("rain").over(day), "hours_stored": F.count(F.lit(1)).over(day)})
     starts = sums.where(F.col("block") == block(F.col("at"))).select(

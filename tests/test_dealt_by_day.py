@@ -50,7 +50,7 @@ def test_stored_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, jo
 
 
 @pytest.mark.parametrize("job", [
-    reports.monthly_summary, reports.rainy_streaks, spells.heat_streak_history, climate.climate_rollup,
+    reports.monthly_summary, reports.rainy_streaks, spells.heat_streak_history, climate.climate_rollup, spells.wettest_day_window,
 ])
 def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(spark, data_dir, job):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) < dedup.PARTS
@@ -58,6 +58,11 @@ def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(
     assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
 
 
+def test_blocks_of_hours_are_dealt_into_many_parts(spark, data_dir):
+    text = plan(spells.wettest_day_window(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
+    assert re.search(rf"hashpartitioning\(city#\d+, block#\d+L?, {dedup.PARTS}\)", text)
+
+
 @pytest.mark.parametrize("start", [jobs.start_latest_observations, jobs.start_rain_hours])
 def test_streamed_rows_are_shuffled_once_and_not_sorted_before(spark, data_dir, scratch, monkeypatch, start):
     plans = []
