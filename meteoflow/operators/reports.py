@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.ordering import first_per_key, largest_first
 from meteoflow.functions.parse import MICROS_PER_HOUR, ntz_epoch_micros
 from meteoflow.functions.rounding import exact_count, exact_sum, micro, rounded, rounded_mean, rounded_pct
-from meteoflow.operators.dedup import latest_observations
+from meteoflow.operators.dedup import dealt_by_city, latest_observations
 from meteoflow.schemas import PLACE, PLACE_HOUR
 from meteoflow.vocab import HEAT_INDEX_BANDS
 
@@ -228,14 +228,15 @@ def longest_streaks(latest: DataFrame, condition: Column, length_name: str) -> D
     A new run begins with each qualifying hour whose predecessor doesn't qualify or lies
     at any other distance than one hour; the running number of beginnings names the runs.
     Other hours fall in a null island of length 0, which keeps places without any run in
-    the result (length 0, start null). The window is partitioned by place and both
-    aggregations reuse that partitioning. `latest` must hold at most one row per place
+    the result (length 0, start null). Hours are dealt by city once, which the window and
+    both aggregations reuse. `latest` must hold at most one row per place
     and hour, so a window partition is bounded by the covered time span.
     """
     met = F.coalesce(condition, F.lit(False))
     order = Window.partitionBy(*PLACE).orderBy("timestamp")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hours = latest.select(*PLACE, "timestamp", met.alias("_met"), ntz_epoch_micros(F.col("timestamp")).alias("_at"))
+    hours = dealt_by_city(hours)
     follows = F.lag("_met").over(order) & (F.col("_at") - F.lag("_at").over(order) == MICROS_PER_HOUR)
     begun = hours.withColumn("_new", (F.col("_met") & ~F.coalesce(follows, F.lit(False))).cast("int"))
     islands = begun.withColumn("_island", F.when(F.col("_met"), F.sum("_new").over(upto)))

@@ -58,6 +58,13 @@ def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(
     assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
 
 
+@pytest.mark.parametrize("job", [reports.rainy_streaks])
+def test_hours_of_a_place_are_dealt_into_many_parts_once(spark, data_dir, job):
+    text = plan(job(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
+    assert re.search(rf"hashpartitioning\(city#\d+, {dedup.PARTS}\)", text)
+    assert text.count("Exchange ") == 2  # of stored rows, and of the hours picked from them
+
+
 def test_blocks_of_hours_are_dealt_into_many_parts(spark, data_dir):
     text = plan(spells.wettest_day_window(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
     assert re.search(rf"hashpartitioning\(city#\d+, block#\d+L?, {dedup.PARTS}\)", text)
