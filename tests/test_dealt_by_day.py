@@ -58,6 +58,13 @@ def test_a_session_with_few_shuffle_partitions_still_deals_rows_into_many_parts(
     assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
 
 
+def test_a_session_with_many_shuffle_partitions_does_not_sort_files_before_the_shuffle(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * dedup.PARTS)
+    text = plan(climate.climate_rollup(Warehouse(session, f"{data_dir}/sf0.001").observations()))
+    assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
+
+
 @pytest.mark.parametrize("job", [reports.rainy_streaks])
 def test_hours_of_a_place_are_dealt_into_many_parts_once(spark, data_dir, job):
     text = plan(job(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
