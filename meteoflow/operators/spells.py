@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.ordering import first_per_key
 from meteoflow.functions.parse import MICROS_PER_HOUR, ntz_epoch_micros
 from meteoflow.functions.rounding import exact_sum, micro, rounded
-from meteoflow.operators.dedup import PARTS, latest_observations
+from meteoflow.operators.dedup import PARTS, dealt_by_city, latest_observations
 from meteoflow.operators.reports import HEAT_STREAK_THRESHOLD
 from meteoflow.schemas import PLACE
 from meteoflow.sinks.work import stage
@@ -25,7 +25,7 @@ def _heat_streaks(observations: DataFrame) -> DataFrame:
     order = Window.partitionBy(*PLACE).orderBy("timestamp")
     at = ntz_epoch_micros(F.col("timestamp"))
     # Hours that follow each other keep the same distance to their number.
-    streaks = hot.withColumn("streak", at - F.row_number().over(order) * F.lit(MICROS_PER_HOUR)).groupBy(*PLACE, "streak")
+    streaks = dealt_by_city(hot).withColumn("streak", at - F.row_number().over(order) * F.lit(MICROS_PER_HOUR)).groupBy(*PLACE, "streak")
     return streaks.agg(
         F.min("timestamp").alias("streak_start"), F.max("timestamp").alias("streak_end"), F.count(F.lit(1)).alias("hours"),
         F.max(apparent).alias("peak_apparent_c"), F.min_by("timestamp", F.struct(-apparent, "timestamp")).alias("peak_at"),

@@ -65,7 +65,7 @@ def test_a_session_with_many_shuffle_partitions_does_not_sort_files_before_the_s
     assert re.search(rf"hashpartitioning\(city#\d+, day#\d+, {dedup.PARTS}\)", text)
 
 
-@pytest.mark.parametrize("job", [reports.rainy_streaks])
+@pytest.mark.parametrize("job", [reports.rainy_streaks, spells.heat_streak_history])
 def test_hours_of_a_place_are_dealt_into_many_parts_once(spark, data_dir, job):
     text = plan(job(Warehouse(spark, f"{data_dir}/sf0.001").observations()))
     assert re.search(rf"hashpartitioning\(city#\d+, {dedup.PARTS}\)", text)
